@@ -60,12 +60,14 @@ def collapse_changes(changes: DataFrame, key: str = "_id", order: str = "updated
     """
     value_cols = [c for c in changes.columns if c != key]
     distinct = changes.dropDuplicates()
-    per_order = distinct.groupBy(F.col(key), _order_micros(order).alias("_o")).agg(
+    per_order = distinct.groupBy(F.col(key), F.col(order).alias("_o")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.first(F.struct(*[F.col(c) for c in value_cols])).alias("_row"),
     )
+    # Ordering value for max_by: rows with a value rank above the null one, then by value.
+    rank = F.struct(F.col("_o").isNotNull().alias("has"), F.col("_o").alias("o"))
     best = per_order.groupBy(key).agg(
-        F.max_by(F.struct("_n", "_row"), F.col("_o")).alias("_best")
+        F.max_by(F.struct("_n", "_row"), rank).alias("_best")
     )
     collapsed = best.select(
         F.col(key), *[F.col(f"_best._row.{c}").alias(c) for c in value_cols]
