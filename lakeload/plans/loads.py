@@ -161,6 +161,11 @@ def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: st
     """
     exists = tables.table_exists(spark, name)
     target = spark.table(name) if exists else None
+    leftovers = tables.unfinished_versions(spark, name) if exists else []
+    if leftovers:
+        # A run stopped after staging and before the switch: its folder was never read, the
+        # table still holds its earlier rows, and this run starts again from them.
+        print(f"{name}: {len(leftovers)} unfinished earlier run(s) found; they are ignored")
     if target is not None:
         source_rows = merge.conform(source_rows, target.columns, target.schema)
     changes, mark = prepare_changes(target, source_rows, key, cursor_column, inclusive, order)
@@ -171,6 +176,8 @@ def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: st
         changes.printSchema()
     report = UpsertReport(mark, n_changes)
     merged = changes if target is None else merge.upsert(target, changes, key, n_changes)
+    if not partition_by and target is not None:
+        partition_by = tuple(tables.partition_columns(spark, name))
     tables.overwrite_table(merged, name, partition_by, replace_schema=target is None)
     cols = target.columns if target is not None else changes.columns
     return _ordered(spark.table(name), cols), report

@@ -137,3 +137,22 @@ def relational_upsert(spark: SparkSession, src: RelationalSource, name: str, key
         out, _ = loads.upsert_table(spark, name, changed, key, None, order=cursor_column,
                                     show=show)
     return out
+
+
+# Reference SQL (DuckDB) for the loads above, over the source tables registered as views.
+MOVIE_LINKS_SQL = "SELECT * FROM movie_links"
+MOVIE_META_SQL = "SELECT * FROM movie_meta"
+MOVIE_META_WITHOUT_BUDGET_SQL = "SELECT * EXCLUDE (budget) FROM movie_meta"
+MOVIE_META_NOT_ADULT_SQL = "SELECT * FROM movie_meta WHERE adult = false"
+MOVIE_META_DROPPED_SQL = "SELECT * EXCLUDE (genres, budget) FROM movie_meta"
+VIEWERS_WITHOUT_EMAIL_SQL = "SELECT * EXCLUDE (email) FROM viewers"
+VIEWERS_CHANGE_CAPTURE_SQL = """WITH target AS (
+  SELECT viewer_id, email, display_name, country, 'unknown' AS plan, created_at, updated_at,
+         marketing_opt_in
+  FROM viewers WHERE updated_at < TIMESTAMP '2024-01-01 00:00:00'
+), changed AS (
+  SELECT * FROM viewers WHERE updated_at > (SELECT max(updated_at) FROM target)
+)
+SELECT * FROM changed
+UNION ALL
+SELECT * FROM target WHERE viewer_id NOT IN (SELECT viewer_id FROM changed)"""

@@ -345,3 +345,91 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
         spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.dropTempView(empty_view)
     spark.catalog.refreshTable(name)
+
+
+def append_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
+    """Append rows to a partitioned catalog table; new partitions are registered."""
+    table_cols = [c.name for c in spark.catalog.listColumns(name)]
+    rows.select(*table_cols).write.insertInto(name, overwrite=False)
+    spark.catalog.refreshTable(name)
+
+
+def partition_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes of data files per partition folder (relative path) below a table folder."""
+    fs, hpath = _hadoop_fs(spark, path)
+    it = fs.listFiles(hpath, True)
+    root = hpath.toString().rstrip("/")
+    sizes: dict[str, int] = {}
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        name = p.getName()
+        if name.startswith(("_", ".")):
+            continue
+        rel = p.getParent().toString()[len(root):].strip("/")
+        sizes[rel] = sizes.get(rel, 0) + st.getLen()
+    return sizes
+
+
+def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 * 1024 * 1024
+                  ) -> str:
+    """Rewrite a partitioned catalog table so each partition is one file, or files of at least
+    ``target_file_bytes`` where it is larger; rows and types are unchanged.
+
+    File counts per partition come from the file listing (one number per partition, so the map
+    is bounded by the partition count); rows are clustered by partition and a hash bucket below
+    that count. The new layout goes to a fresh version folder and the table switches to it when
+    it is complete, so readers keep the old files until then.
+    """
+    parts = partition_columns(spark, name)
+    location = table_location(spark, name)
+    sizes = partition_sizes(spark, location)
+    df = spark.table(name)
+    counts = []
+    for rel, size in sizes.items():
+        values = {}
+        for piece in rel.split("/"):
+            if "=" in piece:
+                k, v = piece.split("=", 1)
+                values[k] = None if v == "__HIVE_DEFAULT_PARTITION__" else v
+        files = max(1, size // target_file_bytes)
+        counts.append(tuple(values.get(c) for c in parts) + (int(files),))
+    schema = ", ".join(f"`{c}` string" for c in parts) + ", _files int"
+    plan = spark.createDataFrame(counts, schema)
+    typed = plan.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in parts], "_files")
+    on = [df[c].eqNullSafe(typed[c]) for c in parts]
+    joined = df.join(F.broadcast(typed), on, "left").select(df["*"], typed["_files"])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]),
+                  F.coalesce(F.col("_files"), F.lit(1)))
+    shaped = joined.repartition(*[F.col(c) for c in parts], salt).drop("_files")
+    path = new_version_path(spark, name)
+    shaped.write.mode("overwrite").partitionBy(*parts).parquet(path)
+    _mark_committed(spark, path)
+    register_version(spark, name, path, _partition_columns_last(df.schema, tuple(parts)),
+                     tuple(parts))
+    return path
+
+
+def unfinished_versions(spark: SparkSession, name: str) -> list[str]:
+    """Version folders of a table left by a run that stopped before switching the table to
+    them: uncommitted ones, and committed ones newer than the table's current folder."""
+    db, _, table = name.rpartition(".")
+    base = f"{lake_root(spark)}/{db or 'default'}.db/{table}"
+    current = table_location(spark, name).rstrip("/") if table_exists(spark, name) else None
+    out = []
+    fs, _ = _hadoop_fs(spark, base)
+    cur_time = None
+    if current:
+        cfs, cpath = _hadoop_fs(spark, current)
+        if cfs.exists(cpath):
+            cur_time = cfs.getFileStatus(cpath).getModificationTime()
+    for d in list_dirs(spark, base):
+        if not os.path.basename(d).startswith("v-") or (current and d.rstrip("/").endswith(
+                current.rsplit("/", 1)[-1])):
+            continue
+        committed = path_exists(spark, f"{d}/_LAKELOAD_COMMITTED")
+        dfs, dpath = _hadoop_fs(spark, d)
+        newer = cur_time is None or dfs.getFileStatus(dpath).getModificationTime() > cur_time
+        if not committed or newer:
+            out.append(d)
+    return out
