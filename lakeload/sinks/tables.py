@@ -348,7 +348,9 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
 
 
 def append_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
-    """Append rows to a partitioned catalog table; new partitions are registered."""
+    """Append rows to a catalog table (new partitions are registered), then refresh this
+    session's view of it: a micro-batch writes through its own session, and the job's session
+    must not keep listing the table's earlier files."""
     table_cols = [c.name for c in spark.catalog.listColumns(name)]
     rows.select(*table_cols).write.insertInto(name, overwrite=False)
     spark.catalog.refreshTable(name)
