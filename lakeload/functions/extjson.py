@@ -2,12 +2,19 @@
 
 Documents arrive as text, one JSON object per row, in the shapes a document-database export
 writes (``{"$oid": ...}``, ``{"$date": ...}``, ``{"$numberDecimal": ...}``) and with shapes that
-drifted over time. Everything here is a built-in Spark expression over the VARIANT type, so it
-stays inside whole-stage code generation and runs wherever the rows are; there is no Python UDF.
+drifted over time. Everything here is a built-in Spark expression, evaluated in the tasks next
+to the data; there is no Python UDF.
+
+Two readers share the same rules. The VARIANT reader (``parse_document`` and the ``as_*``
+functions) sees each value's JSON kind and serves the profiling jobs that need kinds. The text
+reader (``parse_raw`` and the ``raw_*`` functions) parses each document once into text fields
+and is the fast path for unwrapping whole collections.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -187,3 +194,200 @@ def status_update_columns(v: Column) -> list[Column]:
         field(v, "status").isNotNull().alias("has_status"),
         field(v, "updated_at").isNotNull().alias("has_updated_at"),
     ]
+
+
+# --------------------------------------------------------------------------------------------
+# Fast path: one streaming JSON parse per document into text fields.
+#
+# ``from_json`` with text-typed fields returns a JSON string's value, or the compact JSON text
+# of any other value (objects, arrays, numbers), in a single Jackson pass per document. The
+# wrapped forms (``{"$oid"}``, ``{"$date"}``, ``{"$numberDecimal"}``) are then read from those
+# short texts with built-in string and JSON functions, all inside generated code.
+
+_RAW_FIELDS = ["_id", "Date", "viewer", "viewer_id", "movie_id", "kind", "amount", "currency",
+               "status", "device", "note", "updated_at"]
+RAW_DOC_SCHEMA = StructType(
+    [StructField(f, StringType()) for f in _RAW_FIELDS]
+    + [StructField("tags", ArrayType(StringType())), StructField("_corrupt", StringType())]
+)
+_JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def parse_raw(text: Column | str) -> Column:
+    """Struct of a document's top-level fields as text (``RAW_DOC_SCHEMA``); ``_corrupt`` is
+    set when the text is not valid JSON."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(text, RAW_DOC_SCHEMA, _JSON_OPTIONS)
+
+
+def raw_is_object(text: Column, raw: Column) -> Column:
+    """The document text is a JSON object that parsed."""
+    return F.ltrim(text).startswith("{") & raw.isNotNull() & raw["_corrupt"].isNull()
+
+
+def _is_wrapped(t: Column) -> Column:
+    return t.startswith("{")
+
+
+def _parse_member(t: Column, name: str) -> Column:
+    """Text of member ``name`` of the JSON object text ``t`` (string value or compact JSON)."""
+    return F.from_json(t, StructType([StructField(name, StringType())]))[name]
+
+
+def _simple(t: Column, pattern: str) -> Column:
+    """Group 1 of ``pattern`` in ``t``, or null when it does not match."""
+    return F.nullif(F.regexp_extract(t, pattern, 1), F.lit(""))
+
+
+# Compact wrapper texts as exports write them; other shapes take the JSON-parse fallback.
+_OID = r'^\{"\$oid":"([^"\\]*)"\}$'
+_DATE_ISO = r'^\{"\$date":"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:?\d{2}))"\}$'
+_DATE_TEXT = r'^\{"\$date":"[^"\\]*"\}$'
+_DATE_MILLIS = r'^\{"\$date":\{"\$numberLong":"(-?[0-9]+)"\}\}$'
+_DECIMAL_WRAPPED = r'^\{"\$numberDecimal":"([^"\\]*)"\}$'
+
+
+def raw_identifier(t: Column) -> Column:
+    return (F.when(~_is_wrapped(t), t)
+            .when(t.rlike(_OID), F.regexp_extract(t, _OID, 1))
+            .otherwise(_parse_member(t, "$oid")))
+
+
+def raw_long(t: Column) -> Column:
+    """A JSON integer or digit text as a long (both arrive as digit text); else null."""
+    return F.when(t.rlike(_DIGITS), t.try_cast(LongType()))
+
+
+def raw_amount(t: Column, precision: int = 12, scale: int = 2) -> Column:
+    dtype = DecimalType(precision, scale)
+    inner = (F.when(t.rlike(_DECIMAL_WRAPPED), F.regexp_extract(t, _DECIMAL_WRAPPED, 1))
+             .otherwise(_parse_member(t, "$numberDecimal")))
+    return (F.when(_is_wrapped(t), F.when(inner.rlike(_DECIMAL_TEXT), inner.try_cast(dtype)))
+            .when(t.rlike(_NUMBER_TEXT), t.try_cast(dtype)))
+
+
+def _instant_general(t: Column) -> Column:
+    date = _parse_member(t, "$date")
+    millis = F.when(_is_wrapped(date), _parse_member(date, "$numberLong"))
+    return (F.when(date.rlike(_ISO_INSTANT), F.try_to_timestamp(date))
+            .when(millis.rlike(_SIGNED_DIGITS), F.timestamp_millis(millis.try_cast(LongType()))))
+
+
+def raw_instant(t: Column) -> Column:
+    """Instant of a date field given as text (see :func:`as_instant` for the accepted forms)."""
+    return (
+        F.when(t.rlike(_DATE_ISO), F.try_to_timestamp(F.regexp_extract(t, _DATE_ISO, 1)))
+        .when(t.rlike(_DATE_MILLIS),
+              F.timestamp_millis(F.regexp_extract(t, _DATE_MILLIS, 1).try_cast(LongType())))
+        .when(t.rlike(_DATE_TEXT), F.lit(None))
+        .when(_is_wrapped(t), _instant_general(t))
+        .when(t.rlike(_PLAIN_UTC),
+              F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+        .cast(TimestampType())
+    )
+
+
+_VIEWER_ID = r'^\{"id":(?:"([0-9]+)"|([0-9]+))[,}]'
+_FIRST_ID = r'^\{"id":'
+_DEVICE_TYPE = r'^\{"type":"([^"\\]*)"[,}]'
+
+
+def raw_viewer_id(t: Column) -> Column:
+    """``id`` of a viewer object text as a long (digit text or integer); else null."""
+    digits = F.coalesce(_simple(t, _VIEWER_ID),
+                        F.nullif(F.regexp_extract(t, _VIEWER_ID, 2), F.lit("")))
+    return (F.when(~_is_wrapped(t), F.lit(None).cast(LongType()))
+            .when(t.rlike(_VIEWER_ID), digits.try_cast(LongType()))
+            .when(t.rlike(_FIRST_ID), F.lit(None).cast(LongType()))
+            .otherwise(raw_long(_parse_member(t, "id"))))
+
+
+def raw_device_type(t: Column) -> Column:
+    return (F.when(~_is_wrapped(t), F.lit(None).cast(StringType()))
+            .when(t.rlike(_DEVICE_TYPE), F.regexp_extract(t, _DEVICE_TYPE, 1))
+            .otherwise(_parse_member(t, "type")))
+
+
+def raw_text(t: Column) -> Column:
+    """Text fields are kept exactly as given."""
+    return t
+
+
+def unwrap_raw_columns(raw: Column) -> list[Column]:
+    """The typed transaction columns from ``parse_raw`` output, named as ``UNWRAPPED_COLUMNS``."""
+    return [
+        raw_identifier(raw["_id"]).alias("_id"),
+        raw_instant(raw["Date"]).alias("Date"),
+        F.coalesce(raw_viewer_id(raw["viewer"]), raw_long(raw["viewer_id"])).alias("viewer_id"),
+        raw_long(raw["movie_id"]).alias("movie_id"),
+        raw["kind"].alias("kind"),
+        raw_amount(raw["amount"]).alias("amount"),
+        raw["currency"].alias("currency"),
+        raw["status"].alias("status"),
+        raw["tags"].alias("tags"),
+        raw_device_type(raw["device"]).alias("device_type"),
+        raw["note"].alias("note"),
+        raw_instant(raw["updated_at"]).alias("updated_at"),
+    ]
+
+
+def _obj(*fields: str) -> StructType:
+    return StructType([StructField(f, StringType()) for f in fields])
+
+
+# The wrapped forms, read by a second parse whose fields are typed as objects. A field holding
+# plain text there comes back null (partial results), and the text parse above supplies it.
+WRAPPED_DOC_SCHEMA = StructType([
+    StructField("_id", _obj("$oid")),
+    StructField("Date", _obj("$date")),
+    StructField("viewer", _obj("id")),
+    StructField("amount", _obj("$numberDecimal")),
+    StructField("device", _obj("type")),
+    StructField("updated_at", _obj("$date")),
+])
+_NUMBER_LONG_TEXT = r'^\{"\$numberLong":"(-?[0-9]+)"\}$'
+
+
+def parse_wrapped(text: Column | str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    return F.from_json(text, WRAPPED_DOC_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def _instant_from(date_text: Column, plain: Column) -> Column:
+    millis = F.regexp_extract(date_text, _NUMBER_LONG_TEXT, 1)
+    return (
+        F.when(date_text.rlike(_ISO_INSTANT), F.try_to_timestamp(date_text))
+        .when(date_text.rlike(_NUMBER_LONG_TEXT), F.timestamp_millis(millis.try_cast(LongType())))
+        .when(plain.rlike(_PLAIN_UTC),
+              F.try_to_timestamp(F.concat(plain, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+        .cast(TimestampType())
+    )
+
+
+def unwrap_two_pass(raw: Column, wrapped: Column) -> list[Column]:
+    """Typed columns from the text parse ``raw`` and the object parse ``wrapped``."""
+    amount_text = raw["amount"]
+    dec = wrapped["amount"]["$numberDecimal"]
+    dtype = DecimalType(12, 2)
+    return [
+        F.coalesce(wrapped["_id"]["$oid"],
+                   F.when(~_is_wrapped(raw["_id"]), raw["_id"])).alias("_id"),
+        _instant_from(wrapped["Date"]["$date"], raw["Date"]).alias("Date"),
+        F.coalesce(raw_long(wrapped["viewer"]["id"]), raw_long(raw["viewer_id"])).alias("viewer_id"),
+        raw_long(raw["movie_id"]).alias("movie_id"),
+        raw["kind"].alias("kind"),
+        F.when(_is_wrapped(amount_text), F.when(dec.rlike(_DECIMAL_TEXT), dec.try_cast(dtype)))
+        .when(amount_text.rlike(_NUMBER_TEXT), amount_text.try_cast(dtype)).alias("amount"),
+        raw["currency"].alias("currency"),
+        raw["status"].alias("status"),
+        raw["tags"].alias("tags"),
+        wrapped["device"]["type"].alias("device_type"),
+        raw["note"].alias("note"),
+        _instant_from(wrapped["updated_at"]["$date"], raw["updated_at"]).alias("updated_at"),
+    ]

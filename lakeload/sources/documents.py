@@ -58,12 +58,19 @@ def unwrap(docs: DataFrame, doc_column: str = "doc", keep_doc: bool = False) ->
     """Typed transaction rows from document text: one row per text that is a JSON object.
 
     Repeats are kept. ``keep_doc`` also keeps the raw text (for tie-breaks and reports).
+
+    Each document is parsed once, by a single streaming JSON pass into text fields; the parse
+    sits in a generator so the object filter and the column expressions share it instead of
+    parsing again (see :func:`lakeload.functions.extjson.parse_raw`).
     """
-    parsed = with_parsed(docs, doc_column)
-    cols = extjson.unwrap_columns(F.col("_v"))
+    parsed = docs.select(
+        F.col(doc_column).alias("_doc"),
+        F.inline(F.array(F.struct(extjson.parse_raw(F.col(doc_column)).alias("_r")))),
+    )
+    cols = extjson.unwrap_raw_columns(F.col("_r"))
     if keep_doc:
-        cols = cols + [F.col(doc_column).alias("doc")]
-    return parsed.where(F.col("_v").isNotNull()).select(*cols)
+        cols = cols + [F.col("_doc").alias("doc")]
+    return parsed.where(extjson.raw_is_object(F.col("_doc"), F.col("_r"))).select(*cols)
 
 
 def count_unparsed(docs: DataFrame, doc_column: str = "doc") -> Column:

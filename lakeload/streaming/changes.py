@@ -90,22 +90,27 @@ def event_facts(events: DataFrame) -> DataFrame:
     full document that is a JSON object); ``deletes``: it removes the document; otherwise it is
     a partial update carrying ``status`` / ``updated_at`` in ``updated_fields``.
     """
-    full = extjson.parse_document(F.col("full_doc"))
-    upd = extjson.parse_document(F.col("updated_fields"))
-    doc = F.struct(*extjson.unwrap_columns(full))
+    parsed = events.select(
+        *EVENT_COLUMNS,
+        F.inline(F.array(F.struct(
+            extjson.parse_raw(F.col("full_doc")).alias("_r"),
+            extjson.parse_document(F.col("updated_fields")).alias("_u"),
+        ))),
+    )
+    has_full = extjson.raw_is_object(F.col("full_doc"), F.col("_r"))
+    doc = F.struct(*extjson.unwrap_raw_columns(F.col("_r")))
     is_delete = F.col("operation") == "delete"
-    has_full = full.isNotNull()
     anchor = is_delete | (F.col("operation").isin(*ANCHOR_OPS) & has_full) | (
         (F.col("operation") == "update") & has_full)
     partial = (F.col("operation") == "update") & ~has_full
-    return events.select(
+    return parsed.select(
         *EVENT_COLUMNS,
         commit_order().alias("seq"),
         anchor.alias("anchor"),
         is_delete.alias("deletes"),
         partial.alias("partial"),
         F.when(has_full & ~is_delete, doc).alias("doc"),
-        *extjson.status_update_columns(upd),
+        *extjson.status_update_columns(F.col("_u")),
     )
 
 

@@ -46,7 +46,8 @@ def test_shapes(spark):
     assert d["Date"] is None and d["amount"] == Decimal("12.50") and d["viewer_id"] is None
     assert d["note"] == "Crème 東京"
     e = got[None]
-    assert e["kind"] is None and e["currency"] == " usd "
+    # Text fields keep the value's text, whatever its JSON kind.
+    assert e["kind"] == "7" and e["currency"] == " usd "
 
 
 def test_calendar_is_utc_in_any_zone(spark):
