@@ -47,16 +47,14 @@ def exact_repeats(rows: DataFrame, text: str = "doc") -> DataFrame:
     return rows.groupBy(text).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
 
 
-def collapse_changes(changes: DataFrame, key: str = "_id", order: str = "updated_at"
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Collapse a change set to one row per key before a merge.
-
-    Exact repeats count once; per key the row with the greatest ``order`` remains (null lowest).
-    Returns ``(collapsed, ambiguous)``: ``ambiguous`` lists keys where distinct rows tie at the
-    greatest ``order``, which must stop the merge (see :func:`require_unambiguous`).
-
-    Two aggregations, both with map-side partial aggregation: distinct rows per
-    ``(key, order)``, then the greatest ``order`` per key.
+def collapse_with_ties(changes: DataFrame, key: str = "_id", order: str = "updated_at"
+                       ) -> DataFrame:
+    """One row per key, with ``_tied``: how many distinct rows tie at the greatest ``order``.
+
+    Exact repeats count once; per key the row with the greatest ``order`` remains (null
+    lowest). Two aggregations, both with map-side partial aggregation: distinct rows per
+    ``(key, order)``, then the greatest ``order`` per key. A caller can materialise this once
+    and take both the collapsed rows and the ambiguous keys from it (:func:`split_collapsed`).
     """
     value_cols = [c for c in changes.columns if c != key]
     distinct = changes.dropDuplicates()
@@ -66,15 +64,28 @@ def collapse_changes(changes: DataFrame, key: str = "_id", order: str = "updated
     )
     # Ordering value for max_by: rows with a value rank above the null one, then by value.
     rank = F.struct(F.col("_o").isNotNull().alias("has"), F.col("_o").alias("o"))
-    best = per_order.groupBy(key).agg(
-        F.max_by(F.struct("_n", "_row"), rank).alias("_best")
-    )
-    collapsed = best.select(
-        F.col(key), *[F.col(f"_best._row.{c}").alias(c) for c in value_cols]
-    ).select(*changes.columns)
-    ambiguous = best.where(F.col("_best._n") > 1).select(
-        F.col(key), F.col("_best._n").alias("tied_rows"))
-    return collapsed, ambiguous
+    best = per_order.groupBy(key).agg(F.max_by(F.struct("_n", "_row"), rank).alias("_best"))
+    return best.select(
+        F.col(key), *[F.col(f"_best._row.{c}").alias(c) for c in value_cols],
+        F.col("_best._n").alias("_tied"),
+    ).select(*changes.columns, "_tied")
+
+
+def split_collapsed(flat: DataFrame, key: str = "_id") -> tuple[DataFrame, DataFrame]:
+    """``(collapsed, ambiguous)`` from the output of :func:`collapse_with_ties`."""
+    columns = [c for c in flat.columns if c != "_tied"]
+    ambiguous = flat.where(F.col("_tied") > 1).select(F.col(key), F.col("_tied").alias("tied_rows"))
+    return flat.select(*columns), ambiguous
+
+
+def collapse_changes(changes: DataFrame, key: str = "_id", order: str = "updated_at"
+                     ) -> tuple[DataFrame, DataFrame]:
+    """Collapse a change set to one row per key before a merge.
+
+    Returns ``(collapsed, ambiguous)``: ``ambiguous`` lists keys where distinct rows tie at the
+    greatest ``order``, which must stop the merge (see :func:`require_unambiguous`).
+    """
+    return split_collapsed(collapse_with_ties(changes, key, order), key)
 
 
 def require_unambiguous(ambiguous: DataFrame, key: str = "_id", sample: int = 5) -> None:

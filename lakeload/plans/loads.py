@@ -143,10 +143,11 @@ def prepare_changes(target: DataFrame | None, source_rows: DataFrame, key: str,
         mark = (cursor.high_water_mark(target, cursor_column) if target is not None
                 else cursor.Mark(source_rows.schema[cursor_column].dataType, None))
         selected = cursor.changed_since(source_rows, cursor_column, mark, inclusive)
-    collapsed, ambiguous = dedup.collapse_changes(selected, key, order)
+    # Staged once with the tie counts: the ambiguity check and the merge read the same copy.
+    staged = _stage(dedup.collapse_with_ties(selected, key, order), "staging/changes")
+    collapsed, ambiguous = dedup.split_collapsed(staged, key)
     dedup.require_unambiguous(ambiguous, key)
-    staged = _stage(collapsed, "staging/changes")
-    return staged, mark
+    return collapsed, mark
 
 
 def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: str,

@@ -238,7 +238,13 @@ class ApplyTables:
     snapshot: str = "bronze.transaction_snapshot"
     history: str = "bronze.transaction_change_history"
     intervals: str | None = None
-    buckets: int = 64
+    buckets: int | None = None
+
+    def bucket_count(self, start_rows: int) -> int:
+        """Buckets of about a million documents each (at most 4096), unless set."""
+        if self.buckets:
+            return self.buckets
+        return max(1, min(4096, -(-start_rows // 1_000_000)))
 
 
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -247,6 +253,12 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 def init_apply_tables(spark: SparkSession, start: DataFrame, t: ApplyTables) -> None:
     """Write the start snapshot, the initial state and an empty history, if not there yet."""
+    if not t.buckets:
+        existing = spark.table(t.snapshot) if tables.table_exists(spark, t.snapshot) else None
+        if existing is not None:
+            t.buckets = (existing.agg(F.max("bucket")).first()[0] or 0) + 1
+        else:
+            t.buckets = t.bucket_count(start.count())
     if not tables.table_exists(spark, t.snapshot):
         snap = _bucketed(start.select(*DOC_COLUMNS), "_id", t.buckets)
         tables.overwrite_table(snap, t.snapshot, ("bucket",), replace_schema=True)
