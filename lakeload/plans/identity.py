@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeload.functions import text
 from lakeload.operators import graph
@@ -24,7 +25,7 @@ def movie_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.with_sizes(comps, "movie_id", "component_id", "component_size")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc_casefold(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation then lower case, Arrow-batched; null stays null."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).lower())
