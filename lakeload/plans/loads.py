@@ -92,6 +92,11 @@ def document_full_load(spark: SparkSession, docs: DataFrame, name: str = BRONZE_
     lists columns to remove (the key and cursors are protected). Repeats are copied, not
     deduplicated. Returns the table read back.
     """
+    if tables.table_exists(spark, name):
+        leftovers = tables.unfinished_versions(spark, name)
+        if leftovers:
+            # A stopped run's folder was never switched in; readers never saw it.
+            print(f"{name}: {len(leftovers)} unfinished earlier load(s) found; they are ignored")
     rows = unwrapped_batch(docs, calendar, drop, show)
     parts = ("year", "month") if calendar else ()
     if calendar and not drop:
