@@ -344,7 +344,7 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
                   f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {empty_view}")
         spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.dropTempView(empty_view)
-    spark.catalog.refreshTable(name)
+    refresh(spark, name, staged)
 
 
 def append_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -353,7 +353,17 @@ def append_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
     must not keep listing the table's earlier files."""
     table_cols = [c.name for c in spark.catalog.listColumns(name)]
     rows.select(*table_cols).write.insertInto(name, overwrite=False)
-    spark.catalog.refreshTable(name)
+    refresh(spark, name, rows)
+
+
+def refresh(spark: SparkSession, name: str, *frames: DataFrame) -> None:
+    """Drop cached file listings of ``name`` in this session and in the sessions of ``frames``
+    (a micro-batch's rows belong to a session of their own)."""
+    sessions = {id(spark): spark}
+    for f in frames:
+        sessions.setdefault(id(f.sparkSession), f.sparkSession)
+    for s in sessions.values():
+        s.catalog.refreshTable(name)
 
 
 def partition_sizes(spark: SparkSession, path: str) -> dict[str, int]:

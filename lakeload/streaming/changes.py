@@ -337,6 +337,10 @@ def run_apply(spark: SparkSession, start: DataFrame, landing: str, checkpoint: s
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    # The batches wrote through their own sessions; list the tables' files afresh here.
+    for name in (t.state, t.history, t.intervals):
+        if name:
+            spark.catalog.refreshTable(name)
     return spark.table(t.state).select(*DOC_COLUMNS)
 
 
