@@ -252,15 +252,19 @@ def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def init_apply_tables(spark: SparkSession, start: DataFrame, t: ApplyTables) -> None:
-    """Write the start snapshot, the initial state and an empty history, if not there yet."""
-    if not t.buckets:
-        existing = spark.table(t.snapshot) if tables.table_exists(spark, t.snapshot) else None
-        if existing is not None:
-            t.buckets = (existing.agg(F.max("bucket")).first()[0] or 0) + 1
-        else:
-            t.buckets = t.bucket_count(start.count())
-    if not tables.table_exists(spark, t.snapshot):
-        snap = _bucketed(start.select(*DOC_COLUMNS), "_id", t.buckets)
+    """Write the start snapshot, the initial state and an empty history, if not there yet.
+
+    The start rows are computed once and staged; the bucket count (when not given) comes from
+    the staged copy's row count, which Parquet answers from its footers.
+    """
+    if tables.table_exists(spark, t.snapshot):
+        if not t.buckets:
+            t.buckets = (spark.table(t.snapshot).agg(F.max("bucket")).first()[0] or 0) + 1
+    else:
+        staged = _stage_rows(start.select(*DOC_COLUMNS), "staging/start")
+        if not t.buckets:
+            t.buckets = t.bucket_count(staged.count())
+        snap = _bucketed(staged, "_id", t.buckets)
         tables.overwrite_table(snap, t.snapshot, ("bucket",), replace_schema=True)
     if not tables.table_exists(spark, t.state):
         tables.overwrite_table(spark.table(t.snapshot), t.state, ("bucket",), replace_schema=True)
