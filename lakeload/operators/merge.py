@@ -20,13 +20,33 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest change set (rows) whose keys are broadcast to every task. About 64 bytes per key,
-# so this bounds the broadcast near 128 MB whatever the size of the target.
+# Bounds for broadcasting a side built from the change set: its row count (known from the
+# staged change set) times an estimated row width must stay under the byte bound, and the row
+# count under the row bound, whatever the size of the target.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
+
+_WIDTH = {"string": 48, "binary": 48, "decimal": 16, "timestamp": 8, "timestamp_ntz": 8,
+          "date": 4, "bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8,
+          "float": 4, "boolean": 1}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough width of one row, from the column types (variable-width types at a typical size)."""
+    total = 16
+    for f in df.schema.fields:
+        name = f.dataType.simpleString().split("(")[0]
+        total += _WIDTH.get(name, 128)
+    return total
 
 
 def _side(df: DataFrame, rows: int | None, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if rows is not None and rows <= max_rows else df
+    """``df`` with a broadcast hint when its size is known and under both bounds."""
+    if rows is None or rows > max_rows:
+        return df
+    if rows * estimated_row_bytes(df) > BROADCAST_MAX_BYTES:
+        return df
+    return F.broadcast(df)
 
 
 def conform(changes: DataFrame, target_columns: list[str], target_schema=None) -> DataFrame:
