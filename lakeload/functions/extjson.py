@@ -13,7 +13,6 @@ and is the fast path for unwrapping whole collections.
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -112,29 +111,6 @@ def as_text(v: Column) -> Column:
     return _text(v)
 
 
-def as_long(v: Column) -> Column:
-    """A JSON integer, or text of decimal digits, as a long; anything else is null."""
-    txt = _text(v)
-    return (
-        F.when(_is_integer_kind(v), F.try_variant_get(v, "$", "bigint"))
-        .when(txt.rlike(_DIGITS), txt.try_cast(LongType()))
-    )
-
-
-def as_amount(v: Column, precision: int = 12, scale: int = 2) -> Column:
-    """A JSON number, numeric text or ``{"$numberDecimal": text}`` as a decimal; else null."""
-    dtype = DecimalType(precision, scale)
-    head = F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-    txt = _text(v)
-    dec_txt = _text(field(v, "$numberDecimal"))
-    return (
-        F.when(head.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT"),
-               F.try_variant_get(v, "$", dtype.simpleString()))
-        .when(txt.rlike(_DECIMAL_TEXT), txt.try_cast(dtype))
-        .when(head == "OBJECT", F.when(dec_txt.rlike(_DECIMAL_TEXT), dec_txt.try_cast(dtype)))
-    )
-
-
 def as_instant(v: Column) -> Column:
     """A UTC instant from ``{"$date": ISO text}``, ``{"$date": {"$numberLong": ms}}`` or
     zone-less ``YYYY-MM-DD HH:MM:SS`` text read as UTC; anything else is null.
@@ -161,31 +137,6 @@ def as_identifier(v: Column) -> Column:
     return F.coalesce(_text(field(v, "$oid")), _text(v))
 
 
-def as_string_array(v: Column) -> Column:
-    """A JSON array as ``array<string>``; any other kind is null."""
-    head = F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
-    return F.when(head == "ARRAY", F.try_variant_get(v, "$", "array<string>"))
-
-
-def unwrap_columns(v: Column) -> list[Column]:
-    """The typed transaction columns of a parsed document, named as ``UNWRAPPED_COLUMNS``."""
-    viewer = field(v, "viewer")
-    return [
-        as_identifier(field(v, "_id")).alias("_id"),
-        as_instant(field(v, "Date")).alias("Date"),
-        F.coalesce(as_long(field(viewer, "id")), as_long(field(v, "viewer_id"))).alias("viewer_id"),
-        as_long(field(v, "movie_id")).alias("movie_id"),
-        as_text(field(v, "kind")).alias("kind"),
-        as_amount(field(v, "amount")).alias("amount"),
-        as_text(field(v, "currency")).alias("currency"),
-        as_text(field(v, "status")).alias("status"),
-        as_string_array(field(v, "tags")).alias("tags"),
-        as_text(field(v, "device", "type")).alias("device_type"),
-        as_text(field(v, "note")).alias("note"),
-        as_instant(field(v, "updated_at")).alias("updated_at"),
-    ]
-
-
 def status_update_columns(v: Column) -> list[Column]:
     """Fields a partial update may carry: ``status`` text and ``updated_at`` instant."""
     return [
@@ -314,11 +265,6 @@ def raw_device_type(t: Column) -> Column:
             .otherwise(_parse_member(t, "type")))
 
 
-def raw_text(t: Column) -> Column:
-    """Text fields are kept exactly as given."""
-    return t
-
-
 def unwrap_raw_columns(raw: Column) -> list[Column]:
     """The typed transaction columns from ``parse_raw`` output, named as ``UNWRAPPED_COLUMNS``."""
     return [
@@ -337,57 +283,3 @@ def unwrap_raw_columns(raw: Column) -> list[Column]:
     ]
 
 
-def _obj(*fields: str) -> StructType:
-    return StructType([StructField(f, StringType()) for f in fields])
-
-
-# The wrapped forms, read by a second parse whose fields are typed as objects. A field holding
-# plain text there comes back null (partial results), and the text parse above supplies it.
-WRAPPED_DOC_SCHEMA = StructType([
-    StructField("_id", _obj("$oid")),
-    StructField("Date", _obj("$date")),
-    StructField("viewer", _obj("id")),
-    StructField("amount", _obj("$numberDecimal")),
-    StructField("device", _obj("type")),
-    StructField("updated_at", _obj("$date")),
-])
-_NUMBER_LONG_TEXT = r'^\{"\$numberLong":"(-?[0-9]+)"\}$'
-
-
-def parse_wrapped(text: Column | str) -> Column:
-    text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, WRAPPED_DOC_SCHEMA, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-
-
-def _instant_from(date_text: Column, plain: Column) -> Column:
-    millis = F.regexp_extract(date_text, _NUMBER_LONG_TEXT, 1)
-    return (
-        F.when(date_text.rlike(_ISO_INSTANT), F.try_to_timestamp(date_text))
-        .when(date_text.rlike(_NUMBER_LONG_TEXT), F.timestamp_millis(millis.try_cast(LongType())))
-        .when(plain.rlike(_PLAIN_UTC),
-              F.try_to_timestamp(F.concat(plain, F.lit("+00:00")), F.lit("yyyy-MM-dd HH:mm:ssXXX")))
-        .cast(TimestampType())
-    )
-
-
-def unwrap_two_pass(raw: Column, wrapped: Column) -> list[Column]:
-    """Typed columns from the text parse ``raw`` and the object parse ``wrapped``."""
-    amount_text = raw["amount"]
-    dec = wrapped["amount"]["$numberDecimal"]
-    dtype = DecimalType(12, 2)
-    return [
-        F.coalesce(wrapped["_id"]["$oid"],
-                   F.when(~_is_wrapped(raw["_id"]), raw["_id"])).alias("_id"),
-        _instant_from(wrapped["Date"]["$date"], raw["Date"]).alias("Date"),
-        F.coalesce(raw_long(wrapped["viewer"]["id"]), raw_long(raw["viewer_id"])).alias("viewer_id"),
-        raw_long(raw["movie_id"]).alias("movie_id"),
-        raw["kind"].alias("kind"),
-        F.when(_is_wrapped(amount_text), F.when(dec.rlike(_DECIMAL_TEXT), dec.try_cast(dtype)))
-        .when(amount_text.rlike(_NUMBER_TEXT), amount_text.try_cast(dtype)).alias("amount"),
-        raw["currency"].alias("currency"),
-        raw["status"].alias("status"),
-        raw["tags"].alias("tags"),
-        wrapped["device"]["type"].alias("device_type"),
-        raw["note"].alias("note"),
-        _instant_from(wrapped["updated_at"]["$date"], raw["updated_at"]).alias("updated_at"),
-    ]

@@ -19,6 +19,3 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), _KEY, "inner").drop(_KEY)
 
 
-def null_safe_key(*cols: str):
-    """A struct usable as a join or grouping key that treats null as an ordinary value."""
-    return F.struct(*[F.col(c) for c in cols])

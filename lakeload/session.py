@@ -35,10 +35,6 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}/{uuid.uuid4().hex}"
 
 
-def run_id() -> str:
-    return uuid.uuid4().hex
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table ``<name>.parquet`` inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from dataclasses import dataclass, field
+
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,21 +37,6 @@ def lake_root(spark: SparkSession) -> str:
     return (root or f"{shared_root(spark)}/lake").rstrip("/")
 
 
-@dataclass(frozen=True)
-class TableRef:
-    """A raw-layer table, addressed by catalog name or by path."""
-
-    name: str | None = None
-    path: str | None = None
-    partition_by: tuple[str, ...] = field(default=())
-
-    @property
-    def database(self) -> str | None:
-        if self.name and "." in self.name:
-            return self.name.split(".", 1)[0]
-        return None
-
-
 def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -251,18 +236,6 @@ def _mark_committed(spark: SparkSession, path: str) -> None:
     write_marker(spark, f"{path}/_LAKELOAD_COMMITTED", {"version": os.path.basename(path)})
 
 
-def uncommitted_versions(spark: SparkSession, name: str) -> list[str]:
-    """Version folders of a table that a stopped run left without a commit marker.
-
-    They are never read; this lists them so an operator can see a half-finished earlier run.
-    """
-    db, _, table = name.rpartition(".")
-    base = f"{lake_root(spark)}/{db or 'default'}.db/{table}"
-    return [d for d in list_dirs(spark, base)
-            if os.path.basename(d).startswith("v-")
-            and not path_exists(spark, f"{d}/_LAKELOAD_COMMITTED")]
-
-
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Data files below a table folder (hidden and marker files excluded)."""
     fs, hpath = _hadoop_fs(spark, path)
