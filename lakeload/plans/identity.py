@@ -48,3 +48,43 @@ def viewer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         graph.star_edges(keyed, "viewer_id", "person"))
     comps = graph.connected_components(v.select("viewer_id"), edges, node="viewer_id")
     return graph.with_sizes(comps, "viewer_id", "cluster_id", "cluster_size")
+
+
+def _components_sql(nodes: str, memberships: str) -> str:
+    """Reference SQL (DuckDB): connected components of ``nodes(node)`` linked through shared
+    keys of ``memberships(node, k)``, by a recursive walk over the links."""
+    return f"""WITH RECURSIVE nodes AS ({nodes}), mem AS ({memberships}),
+links AS (
+  SELECT DISTINCT a.node AS src, b.node AS dst FROM mem a JOIN mem b ON a.k = b.k AND a.node <> b.node
+), walk(node, reach) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT w.node, l.dst FROM walk w JOIN links l ON w.reach = l.src
+), comp AS (SELECT node, min(reach) AS component FROM walk GROUP BY node)
+SELECT node, component, count(*) OVER (PARTITION BY component) AS size FROM comp"""
+
+
+_IMDB_NORM_SQL = """CASE WHEN regexp_matches(
+    CASE WHEN regexp_matches(lower(trim(imdb_id)), '^[0-9]{7,8}$') THEN 'tt' || lower(trim(imdb_id))
+         ELSE lower(trim(imdb_id)) END, '^tt[0-9]{7,8}$')
+  THEN CASE WHEN regexp_matches(lower(trim(imdb_id)), '^[0-9]{7,8}$') THEN 'tt' || lower(trim(imdb_id))
+            ELSE lower(trim(imdb_id)) END END"""
+
+MOVIE_LINK_COMPONENTS_SQL = _components_sql(
+    "SELECT movie_id AS node FROM movie_links",
+    f"SELECT movie_id AS node, 'i' || ({_IMDB_NORM_SQL}) AS k FROM movie_links "
+    f"WHERE ({_IMDB_NORM_SQL}) IS NOT NULL "
+    "UNION ALL SELECT movie_id, 't' || CAST(tmdb_id AS VARCHAR) FROM movie_links WHERE tmdb_id IS NOT NULL",
+).replace("SELECT node, component, count(*)",
+          "SELECT node AS movie_id, component AS component_id, count(*)").replace(
+    "AS size FROM comp", "AS component_size FROM comp")
+
+VIEWER_IDENTITY_CLUSTERS_SQL = _components_sql(
+    "SELECT viewer_id AS node FROM viewers",
+    "SELECT viewer_id AS node, 'e' || lower(trim(email)) AS k FROM viewers "
+    "WHERE email IS NOT NULL AND lower(trim(email)) <> '' "
+    "UNION ALL SELECT viewer_id, 'p' || lower(nfc_normalize(trim(display_name))) || chr(1) || upper(trim(country)) "
+    "FROM viewers WHERE display_name IS NOT NULL AND country IS NOT NULL",
+).replace("SELECT node, component, count(*)",
+          "SELECT node AS viewer_id, component AS cluster_id, count(*)").replace(
+    "AS size FROM comp", "AS cluster_size FROM comp")
