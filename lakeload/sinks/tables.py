@@ -308,11 +308,6 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
             continue
         spec = ", ".join(f"`{c}` = {_partition_literal(v, types[c])}"
                          for c, v in zip(partition_cols, values))
-        if any(v is None for v in values):
-            # A null partition cannot be named in a static overwrite; rewrite it through the
-            # dynamic path by dropping it from the catalog after clearing its rows is not
-            # possible either, so it is left for the next full reload.
-            continue
         spark.sql(f"INSERT OVERWRITE TABLE {quote(name)} PARTITION ({spec}) "
                   f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {empty_view}")
         spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")

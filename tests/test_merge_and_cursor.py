@@ -118,3 +118,15 @@ def test_emptied_partition_disappears(spark):
     assert rows(out) == [(1, "b"), (2, "b")]
     parts = [r[0] for r in spark.sql("SHOW PARTITIONS test_db.emptied").collect()]
     assert parts == ["v=b"]
+
+
+def test_emptied_null_partition_disappears(spark):
+    from lakeload.plans import loads
+    target = spark.createDataFrame([(1, None), (2, "b")], "id int, v string")
+    tables.overwrite_table(target, "test_db.emptied_null", ("v",), replace_schema=True)
+    source = spark.createDataFrame([(1, "b")], "id int, v string")
+    out, _ = loads.upsert_partitions(spark, "test_db.emptied_null", source, "id", None,
+                                     order="id", show=False)
+    assert rows(out) == [(1, "b"), (2, "b")]
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS test_db.emptied_null").collect()]
+    assert parts == ["v=b"]
