@@ -25,12 +25,14 @@ def _order_micros(c: str) -> Column:
 def latest_version(rows: DataFrame, key: str = "_id", order: str = "updated_at",
                    tie: str = "doc", copies: str | None = "copies") -> DataFrame:
     """One row per ``key``: greatest ``order`` (null lowest); among rows tied there, the one
-    whose ``tie`` text sorts first by code point. ``copies`` counts all rows of the key.
+    whose ``tie`` text sorts first by code point. ``copies`` counts all rows of the key. The
+    ``tie`` column itself is not returned.
 
     Implemented as ``min_by`` over a composite ordering value, an aggregate with partial
     aggregation, so heavy keys are pre-reduced in every task.
     """
-    value_cols = [c for c in rows.columns if c not in (key,)]
+    # The tie text travels once, inside the ordering value; it is not part of the result row.
+    value_cols = [c for c in rows.columns if c not in (key, tie)]
     rank = F.struct((-_order_micros(order)).alias("o"), F.col(tie).alias("t"))
     aggs = [F.min_by(F.struct(*[F.col(c) for c in value_cols]), rank).alias("_best")]
     if copies:
