@@ -102,3 +102,18 @@ def repetition_coverage(docs: DataFrame, max_ngram: dict[int, float] | None = No
 
     rows = docs.select(docs["doc_id"].cast("long"), docs["text"].cast("string"))
     return rows.mapInArrow(scan, schema)
+
+
+def keep_good(docs: DataFrame, max_ngram: dict[int, float] | None = None,
+              max_line: float = MAX_LINE_COVERAGE, max_symbols: float = MAX_SYMBOLS_PER_WORD) -> DataFrame:
+    """The rows of ``docs`` that :func:`repetition_coverage` keeps, with all their columns."""
+    limits = dict(max_ngram or MAX_NGRAM_COVERAGE)
+    text = docs.columns.index("text")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in ts.slices(batch.column(text)):
+                kept = measure(data, offsets, limits, max_line, max_symbols)["kept"]
+                yield batch.slice(a, b - a).filter(pa.array(kept))
+
+    return docs.mapInArrow(sift, docs.schema)

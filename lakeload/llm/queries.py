@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import license_scan, piece_codec, pseudonyms, quality_rules, simhash_dedup, toxicity
+from lakeload.llm import (
+    license_scan,
+    packing,
+    passage_dedup,
+    piece_codec,
+    pseudonyms,
+    quality_rules,
+    simhash_dedup,
+    toxicity,
+)
 from lakeload.session import read_parquet_table
 
 PSEUDONYM_KEY = "lakeload.pseudonym.key"
@@ -61,3 +70,18 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices carried by each document."""
     return license_scan.scan_licenses(read_parquet_table(spark, data_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from each document because the passage stands earlier in the corpus, and a
+    digest of the words that stay, joined by single spaces."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = passage_dedup.remove_repeated_passages(docs)
+    plain = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(plain, 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies after packing the corpus into 1,024-token windows."""
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=False)

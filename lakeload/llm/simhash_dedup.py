@@ -94,10 +94,10 @@ def close_links(fps: DataFrame, distance: int = MAX_DISTANCE, blocks: int = BLOC
     those whose chains of steps of at most ``distance`` bits meet."""
     keyed = fps.select("fp", F.explode(block_keys(F.col("fp"), blocks, distance)).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = keyed.join(shared, "key", "left_semi").select("fp").distinct()
+    near = keyed.join(shared.hint("merge"), "key", "left_semi").select("fp").distinct()
     at = near.select("fp", F.explode(centres(F.col("fp"), (distance + 1) // 2)).alias("centre"))
     first = at.groupBy("centre").agg(F.min("fp").alias("root"), F.count(F.lit(1)).alias("n"))
-    linked = at.join(first.where("n > 1"), "centre").where("fp <> root")
+    linked = at.join(first.where("n > 1").hint("merge"), "centre").where("fp <> root")
     # With an odd distance, two values around one centre may be a bit too far apart.
     close = F.bit_count(F.col("fp").bitwiseXOR(F.col("root"))) <= distance
     return linked.where(close).select(F.col("fp").alias("src"), F.col("root").alias("dst")).distinct()
@@ -121,9 +121,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     links = close_links(prints.select("fp").distinct(), distance, blocks)
     groups = connected_components(None, links)
     # Fingerprints without a link are components of their own.
-    member = distinct.join(groups, distinct["fp"] == groups["node"], "left").select(
+    member = distinct.join(groups.hint("merge"), distinct["fp"] == groups["node"], "left").select(
         "fp", "smallest", F.coalesce("component", "fp").alias("group"))
     smallest = member.groupBy("group").agg(F.min("smallest").alias("component_id"))
-    named = member.join(smallest, "group").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    named = member.join(smallest.hint("merge"), "group").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
