@@ -7,7 +7,7 @@ so all tasks name alike without exchanging a dictionary. Whether a symbol ends a
 on the few words around it only: inside two equal passages the symbols are the same.
 
 Spark then exchanges names. Symbol borders that no other passage shares rule out the windows filed
-under them (see :mod:`lakeload.llm.shared_runs`). The windows that remain get a 128-bit name for their
+under them (see :mod:`lakeload.llm.shared_runs`). The windows that remain get a 96-bit name for their
 whole word sequence; per name the first place in the corpus stays and all others are removed.
 """
 
@@ -25,22 +25,26 @@ from lakeload.llm import textscan as ts
 
 WINDOW_WORDS = 20
 # Words on either side that decide whether a symbol ends at a place, and the longest symbol.
-CONTEXT, LONGEST = 6, 4
+CONTEXT, LONGEST = 5, 4
 
 
 def symbol_borders(names: np.ndarray, prefix: np.ndarray) -> np.ndarray:
-    """Mask over words: true where a symbol begins after all rounds."""
+    """Mask over words: true where a symbol begins after all rounds.
+
+    The first round looks at two words on either side of a place, the second joins symbols of one
+    word and the third those of up to two: with the words that end them, ``CONTEXT`` in all.
+    """
     n = len(names)
     border = np.ones(n, dtype=bool)
     if n < 2:
         return border
     same = np.append(False, names[1:] == names[:-1])
     border[same & ~np.append(False, same[:-1]) & ~np.append(same[1:], False)] = False
-    for turn in (1, 2):
+    for turn, most in enumerate((1, 2)):
         start = np.flatnonzero(border)
         end = np.append(start[1:], n)
         half = ts.mix(ts.span_hash(prefix, start, end) + ts.U64(turn)) >> ts.U64(63)
-        short = end - start <= LONGEST // 2
+        short = end - start <= most
         pair = short[:-1] & short[1:] & (half[:-1] == 0) & (half[1:] == 1)
         border[start[1:][pair]] = False
     return border
@@ -91,13 +95,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ``docs`` with the new ``text``, and ``n_words`` and ``n_removed`` (taking the place of columns of
     those names, in any case). White space stays as it was between the words that are kept.
 
-    A null or empty text has no words and stays. A null ``doc_id`` comes after all others. Rows that
-    share a ``doc_id`` count as versions of one document: a window that is first in one of them stays
-    at that place in all. An empty table gives no rows.
+    A null or empty text has no words and stays. A null ``doc_id`` comes after all others. Equal
+    rows get equal results; if texts differ under one ``doc_id``, either may keep what they share. An empty table gives no rows.
     """
     if window < 2 * CONTEXT + LONGEST:
         raise ValueError(f"a window has at least {2 * CONTEXT + LONGEST} words")
-    texts = sr.texts_of(docs)
+    texts = sr.texts_of(docs, ("n_words", "n_removed"))
     lone = sr.lone_runs(texts, lambda data, offsets: passage_runs(data, offsets, window))
 
     def windows(data: np.ndarray, offsets: np.ndarray, lists: pa.Array, a: int, b: int
@@ -112,22 +115,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 at, text = windows(data, offsets, batch.column(2), a, b)
                 start, end, first = ts.words(data, offsets)
-                whole = [ts.rolling(_word_names(data, start, end, base), window, base)[at]
-                         for base in (ts.BASE_A, ts.BASE_B)]
+                one, two = (ts.rolling(_word_names(data, start, end, base), window, base)[at]
+                            for base in (ts.BASE_A, ts.BASE_B))
+                doc, start = ids[a + text], (at - first[text]).astype(np.int32)
+                new = sr.first_of_each(one, doc, start)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(w.view(np.int64)) for w in whole), pa.array(ids[a + text]),
-                     pa.array((at - first[text]).astype(np.int32))], names=["one", "two", "doc", "start"])
-
-    marked = texts.join(lone.hint("merge"), "doc", "left").select("doc", "text", "lone")
-    named = marked.mapInArrow(name, "one long, two long, doc long, start int")
-    first_places = named.groupBy("one", "two").agg(F.min(F.struct("doc", "start")).alias("place"))
-    stay = first_places.groupBy("place.doc").agg(F.collect_list("place.start").alias("stay"))
-
-    rest = [c for c in docs.columns if c.lower() not in ("text", "n_words", "n_removed")]
-    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(sr.LAST_ID)).alias("doc"),
-                        F.col("text").cast("string").alias("text"),
-                        F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest"))
-    joined = whole.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").select(
+                    [pa.array(one[new].view(np.int64)), pa.array((two[new] >> ts.U64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(doc[new]), pa.array(start[new])], names=["one", "two", "doc", "start"])
+
+    # Both passes read the same columns, so Spark shuffles the texts once.
+    marked = texts.join(lone.hint("merge"), "doc", "left").select("doc", "text", "lone", "rest")
+    named = marked.mapInArrow(name, "one long, two int, doc long, start int")
+    # Within a slice of documents each name came once, so a document has one start for a name.
+    first_places = named.groupBy("one", "two").agg(F.min("doc").alias("doc"), F.min_by("start", "doc").alias("start"))
+    stay = first_places.groupBy("doc").agg(F.collect_list("start").alias("stay"))
+    joined = texts.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").select(
         "text", "lone", "stay", "rest")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +152,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     schema = joined.select("rest", "text", F.lit(0).cast("long").alias("n_words"),
                            F.lit(0).cast("long").alias("n_removed")).schema
     done = joined.mapInArrow(cut, schema)
+    rest = texts.schema["rest"].dataType.names
     kept = [F.col(f"rest.`{c}`") if c in rest else F.col("text") for c in docs.columns
             if c in rest or c.lower() == "text"]
     return done.select(*kept, "n_words", "n_removed")

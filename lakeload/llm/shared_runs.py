@@ -70,10 +70,13 @@ def runs_of(pieces: np.ndarray, width: int, window: int, first: np.ndarray) -> R
     return Runs(key, text[begin], start, size, doubled)
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """``(doc, text)``: the columns that the passes work on; a null id sorts behind all others."""
+def texts_of(docs: DataFrame, leave: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc, text, rest)``: what the passes work on. A null id sorts behind all others; ``rest``
+    holds the other columns but those to ``leave`` out."""
+    rest = [c for c in docs.columns if c.lower() not in ("text", *leave)]
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+                       F.col("text").cast("string").alias("text"),
+                       F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest"))
 
 
 def lone_runs(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[Runs, np.ndarray]]
@@ -84,15 +87,16 @@ def lone_runs(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[R
             ids = batch.column(0).to_numpy()
             for a, _, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 runs, first = find(data, offsets)
+                # A run that holds its hash twice is never alone; its start is given as -1.
+                start = np.where(runs.doubled, -1, runs.start - first[runs.text]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(runs.key.view(np.int64)), pa.array(ids[a + runs.text]),
-                     pa.array((runs.start - first[runs.text]).astype(np.int32)), pa.array(runs.doubled)],
-                    names=["key", "doc", "start", "doubled"])
+                    [pa.array(runs.key.view(np.int64)), pa.array(ids[a + runs.text]), pa.array(start)],
+                    names=["key", "doc", "start"])
 
-    rows = texts.mapInArrow(scan, "key long, doc long, start int, doubled boolean")
+    rows = texts.select("doc", "text").mapInArrow(scan, "key long, doc long, start int")
     alone = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.max("doubled").alias("doubled"),
-        F.min("doc").alias("doc"), F.min("start").alias("start")).where("n = 1 and not doubled")
+        F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("start").alias("start")
+    ).where("n = 1 and start >= 0")
     return alone.groupBy("doc").agg(F.collect_list("start").alias("lone"))
 
 
@@ -107,3 +111,10 @@ def without(runs: Runs, first: np.ndarray, row: np.ndarray, start: np.ndarray) -
     """The runs that are not among the listed lone ones."""
     keep = ~np.isin(runs.start, first[row] + start)
     return Runs(runs.key[keep], runs.text[keep], runs.start[keep], runs.size[keep], runs.doubled[keep])
+
+
+def first_of_each(names: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Indices of the first place, by document and then start, of every name."""
+    placed = np.arange(len(names)) if (docs[1:] >= docs[:-1]).all() else np.lexsort((at, docs))
+    order = placed[np.argsort(names[placed], kind="stable")]
+    return order[np.append(np.ones(min(len(order), 1), bool), names[order[1:]] != names[order[:-1]])]
