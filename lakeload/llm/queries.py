@@ -15,6 +15,7 @@ from lakeload.llm import (
     pseudonyms,
     quality_rules,
     simhash_dedup,
+    suffix_dedup,
     toxicity,
 )
 from lakeload.session import read_parquet_table
@@ -85,3 +86,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies after packing the corpus into 1,024-token windows."""
     docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"), with_ids=False)
+
+
+def document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes removed from each document because the same 100 bytes stand earlier in the corpus, and a
+    digest of the bytes that stay."""
+    kept = suffix_dedup.remove_repeated_strings(read_parquet_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))

@@ -115,6 +115,7 @@ def without(runs: Runs, first: np.ndarray, row: np.ndarray, start: np.ndarray) -
 
 def first_of_each(names: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Indices of the first place, by document and then start, of every name."""
-    placed = np.arange(len(names)) if (docs[1:] >= docs[:-1]).all() else np.lexsort((at, docs))
+    placed = ((docs[1:] > docs[:-1]) | (docs[1:] == docs[:-1]) & (at[1:] >= at[:-1])).all()
+    placed = np.arange(len(names)) if placed else np.lexsort((at, docs))
     order = placed[np.argsort(names[placed], kind="stable")]
     return order[np.append(np.ones(min(len(order), 1), bool), names[order[1:]] != names[order[:-1]])]
