@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import (
+    knn_join,
     license_scan,
     packing,
     passage_dedup,
@@ -93,3 +94,13 @@ def document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     digest of the bytes that stay."""
     kept = suffix_dedup.remove_repeated_strings(read_parquet_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty best matches of every twentieth embedding among all others, by inner product of the
+    components in 64ths, rounded down."""
+    rows = read_parquet_table(spark, data_dir, "embeddings")
+    x = F.col("embedding").cast("array<double>")
+    finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    whole = F.transform(x, lambda v: F.floor(v * 64).cast("long"))
+    return knn_join.top_k(rows.where(finite).select("vec_id", whole.alias("vector")), every=20, k=20)

@@ -103,7 +103,7 @@ def lone_runs(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[R
 def listed(column: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
     """``(row, value)`` of the items of a list column's rows from ``a`` to ``b``; null is empty."""
     part = column.slice(a, b - a)
-    lengths = np.array([len(x) if x.is_valid else 0 for x in part], dtype=np.int64)
+    lengths = part.value_lengths().fill_null(0).to_numpy()
     return np.repeat(np.arange(b - a), lengths), part.flatten().to_numpy(zero_copy_only=False)
 
 

@@ -8,8 +8,8 @@ Strings of ``length`` bytes that stand earlier in the corpus are found in three
 2. Texts that may overlap in part are gathered in shards of a few megabytes. Each shard gets a suffix
    array, by Larsson and Sadakane's refinement of unsorted groups with doubled lengths, and the common
    prefixes of neighbours by Kasai's rule. Suffixes with ``length`` bytes in common are equal strings.
-3. Runs that very many texts share in part fill several shards. Their strings, sorted within each
-   shard, are merged by ranges, each string's range being found by binary search.
+3. Runs that very many texts share in part fill several shards. The names of their strings are cut
+   into ranges, and within a range each shard's sorted names are merged by binary search.
 """
 
 from __future__ import annotations
@@ -19,16 +19,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm import shared_runs as sr
 from lakeload.llm import textscan as ts
-from lakeload.session import shared_root
 
 LENGTH = 100
 PIECE = 16
-SHARD_RUNS = 20000  # of about 150 bytes each
+SHARD_RUNS = 6000  # of about 150 bytes each
+SHARD_BYTES = 4 << 20  # of the corpus, a part of which reaches the shard
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -93,8 +93,12 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[sr.Ru
 
 
 def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
-    """Strings of a shard's texts that stand earlier in it, as places (``one`` null), and for runs
-    spread over several shards the first place of each string with its name."""
+    """Stretches of a shard's strings that stand earlier in it (``one`` is null), and for runs spread
+    over several shards the first place of each string with its name."""
+    # Equal rows of the corpus bring the same run more than once.
+    places = np.lexsort((table["start"].to_numpy(), table["doc"].to_numpy()))
+    doc, start = table["doc"].to_numpy()[places], table["start"].to_numpy()[places]
+    table = table.take(places[np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))])
     raw, offsets = ts.text_buffer(table["text"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
     size = table["size"].to_numpy()
     # Texts are set apart by zeros; bytes count from one.
@@ -109,16 +113,45 @@ def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
     doc = table["doc"].to_numpy()[text]
     start = table["start"].to_numpy()[text] + at - begin[text]
     first = sr.first_of_each(group_of[at].astype(ts.U64), doc, start)
-    again = np.ones(len(at), dtype=bool)
-    again[first] = False
-    again = np.flatnonzero(again)
+    again = np.ones(len(at) + 1, dtype=bool)
+    again[first] = again[-1] = False
+    follows = np.append(False, text[1:] == text[:-1])
+    head = np.flatnonzero(again[:-1] & ~(follows & np.append(False, again[:-2])))
+    rank = np.cumsum(again)
+    count = np.diff(np.append(rank[head], rank[-1] + 1))
     spread = first[table["parts"].to_numpy()[text[first]] > 1]
     names = [ts.rolling(symbols, length, base)[at[spread]] for base in (ts.BASE_A, ts.BASE_B)]
-    place = np.concatenate([again, spread])
-    none = pa.nulls(len(again), pa.int64())
-    return pa.table({"doc": doc[place], "start": start[place].astype(np.int32),
-                     **{k: pa.chunked_array([none, pa.array(v.view(np.int64))])
-                        for k, v in zip(("one", "two"), names)}})
+    place = np.concatenate([head, spread])
+    none = pa.nulls(len(head), pa.int64())
+    return pa.table({
+        "doc": doc[place], "start": start[place].astype(np.int32),
+        "size": np.append(count, np.ones(len(spread))).astype(np.int32),
+        **{k: pa.chunked_array([none, pa.array(v.view(np.int64))]) for k, v in zip(("one", "two"), names)},
+        "shard": np.full(len(place), table["shard"][0].as_py(), dtype=np.int32)})
+
+
+def merge_shards(table: pa.Table) -> pa.Table:
+    """Stretches as they are, and of the strings that several shards hold all places but the first."""
+    named = table["one"].is_valid().to_numpy()
+    doc, start, size = (table[c].to_numpy() for c in ("doc", "start", "size"))
+    out = [np.flatnonzero(~named)]
+    where = np.flatnonzero(named)
+    one, two, shard = (table[c].fill_null(0).to_numpy() for c in ("one", "two", "shard"))
+    key = ts.mix(one.view(ts.U64) + ts.mix(two.view(ts.U64)))
+    known = np.zeros(0, dtype=np.int64)  # the first place of each string so far, by name
+    for one_shard in ts.distinct(shard[where]):
+        new = where[shard[where] == one_shard]
+        new = new[np.argsort(key[new])]
+        at = np.searchsorted(key[known], key[new])
+        there = np.append(key[known], 0)[at] == key[new]
+        there &= at < len(known)
+        old, both = known[at[there]], new[there]
+        later = (doc[both] > doc[old]) | (doc[both] == doc[old]) & (start[both] > start[old])
+        out.append(np.where(later, both, old))
+        known[at[there]] = np.where(later, old, both)
+        known = np.insert(known, at[~there], new[~there])
+    rows = np.concatenate(out)
+    return pa.table({"doc": doc[rows], "start": start[rows], "size": size[rows]})
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -135,8 +168,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
     """
     if length < 2 * PIECE:
         raise ValueError(f"strings have at least {2 * PIECE} bytes")
-    shared_root(docs.sparkSession)
     texts = sr.texts_of(docs.select("doc_id", "text"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = ceil((n_bytes + 1) / SHARD_BYTES)
     lone = sr.lone_runs(texts, lambda data, offsets: byte_runs(data, offsets, length))
     marked = texts.join(lone.hint("merge"), "doc", "left").select("doc", "text", "lone", "rest")
 
@@ -162,13 +196,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
     named = marked.mapInArrow(name, "key long, one long, two long, doc long, start int, size int, doubled boolean")
     first_runs = named.groupBy("key", "one", "two").agg(
         F.min("doc").alias("doc"), F.min_by("start", "doc").alias("start"), F.first("size").alias("size"),
-        F.max("doubled").alias("doubled")).checkpoint()
+        F.max("doubled").alias("doubled"))
 
     # Runs filed together with others of a different text, or repeating themselves, are compared.
     kinds = first_runs.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("doubled").alias("any"))
     unsure = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key").select(
         "doc", "start", "size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
-    shards = max(ceil(unsure.count() / shard_runs), 1)
     part = F.when(F.col("parts") > 1, F.pmod("one", "parts")).otherwise(0)
     parts = unsure.select("doc", F.struct("start", "size", "parts", F.pmod(
         F.xxhash64("key", part), F.lit(shards)).cast("int").alias("shard")).alias("run"))
@@ -178,7 +211,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
         for batch in batches:
             for a, b, data, offsets in ts.slices(batch.column(1)):
                 lists = batch.column(2).slice(a, b - a)
-                row = np.repeat(np.arange(b - a), np.array([len(x) for x in lists]))
+                row = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
                 start, size, spread, shard = (f.to_numpy() for f in lists.flatten().flatten())
                 span = size.astype(np.int64) + length - 1
                 raw = data[ts.gather(offsets[row] + start, span)]
@@ -189,16 +222,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                     [pa.array(shard), pa.array(ids), pa.array(start), pa.array(size), pa.array(spread),
                      text.cast(pa.binary())], names=["shard", "doc", "start", "size", "parts", "text"])
 
-    # Equal rows would bring their runs twice; one of them is enough.
-    fetched = texts.join(wanted.hint("merge"), "doc").select("doc", "text", "runs", "rest").mapInArrow(
+    fetched = texts.join(wanted.hint("merge"), "doc", "left").select("doc", "text", "runs", "rest").mapInArrow(
         fetch, "shard int, doc long, start int, size int, parts int, text binary")
     compared = fetched.groupBy("shard").applyInArrow(
-        lambda table: repeated_in_shard(table, length), "doc long, start int, one long, two long").checkpoint()
-    # Strings of runs spread over shards: sorted ranges, in which only the first place stays.
-    spread = compared.where("one is not null").repartitionByRange("one", "two").withColumn(
-        "n", F.row_number().over(Window.partitionBy("one", "two").orderBy("doc", "start"))).where("n > 1")
-    again = compared.where("one is null").select("doc", "start").unionByName(spread.select("doc", "start"))
-    gone = again.groupBy("doc").agg(F.collect_list("start").alias("gone"))
+        lambda table: repeated_in_shard(table, length),
+        "doc long, start int, size int, one long, two long, shard int")
+    # Names are spread evenly, so equal ranges hold about as many; stretches go anywhere.
+    ranged = F.floor((F.coalesce("one", F.xxhash64("doc", "start")) / F.lit(2.0**64) + 0.5) * shards)
+    merged = compared.groupBy(ranged.alias("range")).applyInArrow(merge_shards, "doc long, start int, size int")
+    gone = merged.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("gone"))
     stay = first_runs.groupBy("doc").agg(F.collect_list("start").alias("stay"))
     joined = texts.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").join(
         gone.hint("merge"), "doc", "left").select("text", "lone", "stay", "gone", "rest")
@@ -209,8 +241,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                 runs = candidates(data, offsets, batch.column(1), a, b)
                 row, place = sr.listed(batch.column(2), a, b)
                 whole = ~np.isin(runs.start, offsets[row] + place)
-                row, place = sr.listed(batch.column(3), a, b)
-                at = np.concatenate([ts.gather(runs.start[whole], runs.size[whole]), offsets[row] + place])
+                lists = batch.column(3).slice(a, b - a)
+                row = np.repeat(np.arange(b - a), lists.value_lengths().fill_null(0).to_numpy())
+                place, size = (f.to_numpy() for f in lists.flatten().flatten())
+                at = np.concatenate([ts.gather(runs.start[whole], runs.size[whole]),
+                                     ts.gather(offsets[row] + place, size)])
                 removed = ts.covered(at, length, len(data))
                 opening = removed & ~np.append(False, removed[:-1])[:len(removed)]
                 border = offsets[:-1][np.diff(offsets) > 0]
