@@ -117,5 +117,7 @@ def first_of_each(names: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.nda
     """Indices of the first place, by document and then start, of every name."""
     placed = ((docs[1:] > docs[:-1]) | (docs[1:] == docs[:-1]) & (at[1:] >= at[:-1])).all()
     placed = np.arange(len(names)) if placed else np.lexsort((at, docs))
-    order = placed[np.argsort(names[placed], kind="stable")]
-    return order[np.append(np.ones(min(len(order), 1), bool), names[order[1:]] != names[order[:-1]])]
+    order = np.argsort(names[placed])
+    found = names[placed[order]]
+    head = np.flatnonzero(np.append(np.ones(min(len(order), 1), bool), found[1:] != found[:-1]))
+    return placed[np.minimum.reduceat(order, head)] if len(head) else placed

@@ -38,7 +38,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     key = np.zeros(n, dtype=ts.U64)
     for i in range(7):
         key = key << ts.U64(9) | padded[i:i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     rank = np.full(n + 1, -1, dtype=np.int64)  # where a suffix's group begins; none sorts first
     place, found = np.arange(n), key[order]
     seen = 7
@@ -54,7 +54,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         # Sort what is still tied by the group of the suffix that many symbols on.
         suffix = order[place]
         found = (rank[suffix] << 32) + rank[np.minimum(suffix + seen, n)] + 1
-        again = np.argsort(found, kind="stable")
+        again = np.argsort(found)
         order[place], found = suffix[again], found[again]
         seen *= 2
     return order
@@ -194,14 +194,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                      pa.array(runs.doubled[new])], names=["key", "one", "two", "doc", "start", "size", "doubled"])
 
     named = marked.mapInArrow(name, "key long, one long, two long, doc long, start int, size int, doubled boolean")
+    # One value per run, whole in each of its uses, so Spark computes and shuffles the runs once.
     first_runs = named.groupBy("key", "one", "two").agg(
-        F.min("doc").alias("doc"), F.min_by("start", "doc").alias("start"), F.first("size").alias("size"),
-        F.max("doubled").alias("doubled"))
+        F.min(F.struct("doc", "start", "size", "doubled")).alias("run"))
 
     # Runs filed together with others of a different text, or repeating themselves, are compared.
-    kinds = first_runs.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("doubled").alias("any"))
+    kinds = first_runs.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("run.doubled").alias("any"))
     unsure = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key").select(
-        "doc", "start", "size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
+        "run.doc", "run.start", "run.size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
     part = F.when(F.col("parts") > 1, F.pmod("one", "parts")).otherwise(0)
     parts = unsure.select("doc", F.struct("start", "size", "parts", F.pmod(
         F.xxhash64("key", part), F.lit(shards)).cast("int").alias("shard")).alias("run"))
@@ -231,7 +231,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
     ranged = F.floor((F.coalesce("one", F.xxhash64("doc", "start")) / F.lit(2.0**64) + 0.5) * shards)
     merged = compared.groupBy(ranged.alias("range")).applyInArrow(merge_shards, "doc long, start int, size int")
     gone = merged.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("gone"))
-    stay = first_runs.groupBy("doc").agg(F.collect_list("start").alias("stay"))
+    stay = first_runs.groupBy("run.doc").agg(F.collect_list("run.start").alias("stay"))
     joined = texts.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").join(
         gone.hint("merge"), "doc", "left").select("text", "lone", "stay", "gone", "rest")
 

@@ -159,13 +159,16 @@ def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``(any, later)`` masks: the key occurs more than once; it also occurs at a smaller index."""
-    order = np.argsort(keys, kind="stable")
+    if not len(keys):
+        return np.zeros(0, bool), np.zeros(0, bool)
+    order = np.argsort(keys)
     ranked = keys[order]
-    same = np.zeros(len(keys) + 1, dtype=bool)
-    same[1:-1] = ranked[1:] == ranked[:-1]
-    twice, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    twice[order] = same[:-1] | same[1:]
-    later[order] = same[:-1]
+    head = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    twice, later = np.empty(len(keys), bool), np.empty(len(keys), bool)
+    several = np.diff(np.append(head, len(keys))) > 1
+    twice[order] = np.repeat(several, np.diff(np.append(head, len(keys))))
+    later[:] = twice
+    later[np.minimum.reduceat(order, head)] = False
     return twice, later
 
 
