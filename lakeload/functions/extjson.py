@@ -56,7 +56,6 @@ BRONZE_COLUMNS = [
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
 # Zone-less text that exports wrote for some documents; it is meant as UTC.
 _PLAIN_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_DIGITS = r"^[0-9]+$"
 _SIGNED_DIGITS = r"^-?[0-9]+$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -64,7 +63,13 @@ _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 def parse_document(text: Column | str) -> Column:
     """VARIANT of a document's text, or null when it is not a JSON object."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    return F.when(is_object(text), F.try_parse_json(text))
+
+
+def is_object(text: Column) -> Column:
+    """The text is one JSON object: white space around it is allowed, other text is not."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
 
 
 def _path(parts: list[str]) -> str:
@@ -158,8 +163,7 @@ def status_update_columns(v: Column) -> list[Column]:
 _RAW_FIELDS = ["_id", "Date", "viewer", "viewer_id", "movie_id", "kind", "amount", "currency",
                "status", "device", "note", "updated_at"]
 RAW_DOC_SCHEMA = StructType(
-    [StructField(f, StringType()) for f in _RAW_FIELDS]
-    + [StructField("tags", ArrayType(StringType())), StructField("_corrupt", StringType())]
+    [StructField(f, StringType()) for f in [*_RAW_FIELDS, "tags", "_corrupt"]]
 )
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -179,7 +183,7 @@ def parse_raw(text: Column | str) -> Column:
 
 def raw_is_object(text: Column, raw: Column) -> Column:
     """The document text is a JSON object that parsed."""
-    return F.ltrim(text).startswith("{") & raw.isNotNull() & raw["_corrupt"].isNull()
+    return is_object(text) & raw.isNotNull() & raw["_corrupt"].isNull()
 
 
 def _is_wrapped(t: Column) -> Column:
@@ -212,7 +216,7 @@ def raw_identifier(t: Column) -> Column:
 
 def raw_long(t: Column) -> Column:
     """A JSON integer or digit text as a long (both arrive as digit text); else null."""
-    return F.when(t.rlike(_DIGITS), t.try_cast(LongType()))
+    return F.when(t.rlike(_SIGNED_DIGITS), t.try_cast(LongType()))
 
 
 def raw_amount(t: Column, precision: int = 12, scale: int = 2) -> Column:
@@ -244,7 +248,7 @@ def raw_instant(t: Column) -> Column:
     )
 
 
-_VIEWER_ID = r'^\{"id":(?:"([0-9]+)"|([0-9]+))[,}]'
+_VIEWER_ID = r'^\{"id":(?:"(-?[0-9]+)"|(-?[0-9]+))[,}]'
 _FIRST_ID = r'^\{"id":'
 _DEVICE_TYPE = r'^\{"type":"([^"\\]*)"[,}]'
 
@@ -276,7 +280,7 @@ def unwrap_raw_columns(raw: Column) -> list[Column]:
         raw_amount(raw["amount"]).alias("amount"),
         raw["currency"].alias("currency"),
         raw["status"].alias("status"),
-        raw["tags"].alias("tags"),
+        F.when(raw["tags"].startswith("["), F.from_json(raw["tags"], ArrayType(StringType()))).alias("tags"),
         raw_device_type(raw["device"]).alias("device_type"),
         raw["note"].alias("note"),
         raw_instant(raw["updated_at"]).alias("updated_at"),

@@ -10,18 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MIN_LONG = -(2**63)
-
-
 class AmbiguousMergeError(RuntimeError):
     """Several different source rows would update the same key; the merge must not run."""
 
 
-def _order_micros(c: str) -> Column:
-    """An ordering value where null sorts below every real timestamp."""
-    return F.coalesce(F.unix_micros(F.col(c)), F.lit(_MIN_LONG))
-
-
 def latest_version(rows: DataFrame, key: str = "_id", order: str = "updated_at",
                    tie: str = "doc", copies: str | None = "copies") -> DataFrame:
     """One row per ``key``: greatest ``order`` (null lowest); among rows tied there, the one
@@ -33,7 +25,8 @@ def latest_version(rows: DataFrame, key: str = "_id", order: str = "updated_at",
     """
     # The tie text travels once, inside the ordering value; it is not part of the result row.
     value_cols = [c for c in rows.columns if c not in (key, tie)]
-    rank = F.struct((-_order_micros(order)).alias("o"), F.col(tie).alias("t"))
+    rank = F.struct(F.col(order).isNull().alias("none"), (-F.unix_micros(F.col(order))).alias("o"),
+                    F.col(tie).alias("t"))
     aggs = [F.min_by(F.struct(*[F.col(c) for c in value_cols]), rank).alias("_best")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
@@ -44,11 +37,6 @@ def latest_version(rows: DataFrame, key: str = "_id", order: str = "updated_at",
     return out.select(*cols)
 
 
-def exact_repeats(rows: DataFrame, text: str = "doc") -> DataFrame:
-    """Texts that occur in two or more rows, with their number of copies."""
-    return rows.groupBy(text).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
-
-
 def collapse_with_ties(changes: DataFrame, key: str = "_id", order: str = "updated_at"
                        ) -> DataFrame:
     """One row per key, with ``_tied``: how many distinct rows tie at the greatest ``order``.

@@ -165,6 +165,7 @@ def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: st
     switched to it only after that write succeeded; a missing target is created, with its
     database. Returns the table read back and a report of the run.
     """
+    tables.finish_switch(spark, name)
     exists = tables.table_exists(spark, name)
     target = spark.table(name) if exists else None
     leftovers = tables.unfinished_versions(spark, name) if exists else []

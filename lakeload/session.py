@@ -22,6 +22,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            # Executors and the driver see different local folders.
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="lakeload-")
         spark.conf.set(_CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)

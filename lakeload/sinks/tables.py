@@ -133,11 +133,22 @@ def register_version(spark: SparkSession, name: str, path: str, schema: StructTy
                      partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Point catalog table ``name`` at the version folder ``path``.
 
-    The earlier definition is dropped first; being external, its files stay where they are.
+    An unpartitioned table with the same columns only changes its location, in one step. Otherwise
+    the earlier definition is dropped first; being external, its files stay where they are. What is
+    to be registered is noted beside the versions, so :func:`finish_switch` can complete a switch
+    that was stopped in between.
     """
     db = name.split(".", 1)[0] if "." in name else None
     if db:
         ensure_database(spark, db)
+    if not partition_by and table_exists(spark, name) and not partition_columns(spark, name) and (
+            [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]):
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+        return
+    note = _switch_note(spark, name)
+    write_marker(spark, note, {"path": path, "schema": schema.json(), "partition_by": list(partition_by),
+                               "fmt": fmt})
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(
@@ -147,6 +158,26 @@ def register_version(spark: SparkSession, name: str, path: str, schema: StructTy
     if partition_by:
         spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
+    write_marker(spark, note, {})
+
+
+def _switch_note(spark: SparkSession, name: str) -> str:
+    db, _, table = name.rpartition(".")
+    return f"{lake_root(spark)}/{db or 'default'}.db/{table}/_LAKELOAD_SWITCH"
+
+
+def finish_switch(spark: SparkSession, name: str) -> bool:
+    """Complete a switch of table ``name`` that an earlier run began and did not end.
+
+    Loads call this first: a table that is missing, or lists no partitions yet, gets the complete
+    version that was being registered.
+    """
+    left = read_marker(spark, _switch_note(spark, name))
+    if not left:
+        return False
+    register_version(spark, name, left["path"], StructType.fromJson(json.loads(left["schema"])),
+                     tuple(left["partition_by"]), left["fmt"])
+    return True
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -172,6 +203,7 @@ def overwrite_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()
     db = name.split(".", 1)[0] if "." in name else None
     if db:
         ensure_database(spark, db)
+    finish_switch(spark, name)
     if table_exists(spark, name) and not replace_schema:
         problems = compare_schemas(spark.table(name).schema, df.schema)
         if problems:
