@@ -190,7 +190,7 @@ def _is_wrapped(t: Column) -> Column:
     return t.startswith("{")
 
 
-def _parse_member(t: Column, name: str) -> Column:
+def raw_member(t: Column, name: str) -> Column:
     """Text of member ``name`` of the JSON object text ``t`` (string value or compact JSON)."""
     return F.from_json(t, StructType([StructField(name, StringType())]))[name]
 
@@ -211,7 +211,7 @@ _DECIMAL_WRAPPED = r'^\{"\$numberDecimal":"([^"\\]*)"\}$'
 def raw_identifier(t: Column) -> Column:
     return (F.when(~_is_wrapped(t), t)
             .when(t.rlike(_OID), F.regexp_extract(t, _OID, 1))
-            .otherwise(_parse_member(t, "$oid")))
+            .otherwise(raw_member(t, "$oid")))
 
 
 def raw_long(t: Column) -> Column:
@@ -222,14 +222,14 @@ def raw_long(t: Column) -> Column:
 def raw_amount(t: Column, precision: int = 12, scale: int = 2) -> Column:
     dtype = DecimalType(precision, scale)
     inner = (F.when(t.rlike(_DECIMAL_WRAPPED), F.regexp_extract(t, _DECIMAL_WRAPPED, 1))
-             .otherwise(_parse_member(t, "$numberDecimal")))
+             .otherwise(raw_member(t, "$numberDecimal")))
     return (F.when(_is_wrapped(t), F.when(inner.rlike(_DECIMAL_TEXT), inner.try_cast(dtype)))
             .when(t.rlike(_NUMBER_TEXT), t.try_cast(dtype)))
 
 
 def _instant_general(t: Column) -> Column:
-    date = _parse_member(t, "$date")
-    millis = F.when(_is_wrapped(date), _parse_member(date, "$numberLong"))
+    date = raw_member(t, "$date")
+    millis = F.when(_is_wrapped(date), raw_member(date, "$numberLong"))
     return (F.when(date.rlike(_ISO_INSTANT), F.try_to_timestamp(date))
             .when(millis.rlike(_SIGNED_DIGITS), F.timestamp_millis(millis.try_cast(LongType()))))
 
@@ -260,13 +260,13 @@ def raw_viewer_id(t: Column) -> Column:
     return (F.when(~_is_wrapped(t), F.lit(None).cast(LongType()))
             .when(t.rlike(_VIEWER_ID), digits.try_cast(LongType()))
             .when(t.rlike(_FIRST_ID), F.lit(None).cast(LongType()))
-            .otherwise(raw_long(_parse_member(t, "id"))))
+            .otherwise(raw_long(raw_member(t, "id"))))
 
 
 def raw_device_type(t: Column) -> Column:
     return (F.when(~_is_wrapped(t), F.lit(None).cast(StringType()))
             .when(t.rlike(_DEVICE_TYPE), F.regexp_extract(t, _DEVICE_TYPE, 1))
-            .otherwise(_parse_member(t, "type")))
+            .otherwise(raw_member(t, "type")))
 
 
 def unwrap_raw_columns(raw: Column) -> list[Column]:

@@ -40,7 +40,7 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return total
 
 
-def _side(df: DataFrame, rows: int | None, max_rows: int) -> DataFrame:
+def small_side(df: DataFrame, rows: int | None, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its size is known and under both bounds."""
     if rows is None or rows > max_rows:
         return df
@@ -77,18 +77,29 @@ def merge_parts(target: DataFrame, changes: DataFrame, key: str,
     """Split a merge into kept, updated and inserted rows (see the module notes)."""
     changes = conform(changes, target.columns, target.schema)
     keys = changes.select(key).where(F.col(key).isNotNull()).distinct()
-    small_changes = _side(changes, change_rows, broadcast_max_rows)
-    small_keys = _side(keys, change_rows, broadcast_max_rows)
+    small_changes = small_side(changes, change_rows, broadcast_max_rows)
+    small_keys = small_side(keys, change_rows, broadcast_max_rows)
     kept = target.join(small_keys, on=key, how="left_anti")
     updated = target.select(key).join(small_changes, on=key, how="inner").select(*target.columns)
     # Keys of the change set that the target holds: found by streaming the target past the
     # broadcast change keys, so the target is not shuffled; bounded by the change set's size.
     matched_keys = target.select(key).join(small_keys, on=key, how="left_semi").distinct()
-    inserted = changes.join(_side(matched_keys, change_rows, broadcast_max_rows),
+    inserted = changes.join(small_side(matched_keys, change_rows, broadcast_max_rows),
                             on=key, how="left_anti").select(*target.columns)
     return MergeParts(kept, updated, inserted)
 
 
+def replacements(changes: DataFrame, matched: DataFrame, key: str) -> DataFrame:
+    """The change rows as a merge writes them: once for each matched target row, or once if new.
+
+    ``matched`` holds the key of every target row that a change meets, so it is no larger than what
+    the merge rewrites.
+    """
+    copies = matched.groupBy(key).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    repeated = F.explode(F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1))))
+    return changes.join(copies, key, "left").withColumn("_copy", repeated).select(*changes.columns)
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: str, change_rows: int | None = None
            ) -> DataFrame:
     """The merged rows of ``changes`` into ``target`` on ``key``."""

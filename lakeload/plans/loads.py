@@ -22,7 +22,7 @@ from lakeload.operators import columns, cursor, dedup, merge
 from lakeload.plans import inputs
 from lakeload.session import run_dir
 from lakeload.sinks import tables
-from lakeload.sources import documents
+from lakeload.sources import documents, inference
 from lakeload.sources.relational import KeyRanges, RelationalSource
 
 log = logging.getLogger(__name__)
@@ -59,10 +59,10 @@ def relational_full_load(spark: SparkSession, source: RelationalSource, path: st
 
 def relational_full_load_table(spark: SparkSession, source: RelationalSource, name: str,
                                partition_by: tuple[str, ...] = (), drop: tuple[str, ...] = (),
-                               files: int | None = None, replace_schema: bool = True,
-                               show: bool = True) -> DataFrame:
+                               files: int | None = None, ranges: KeyRanges | None = None,
+                               replace_schema: bool = True, show: bool = True) -> DataFrame:
     """Copy a whole relational table to catalog table ``name``; returns it read back."""
-    df = source.read(spark)
+    df = source.read(spark, ranges)
     columns.inspect_batch(df, show=show)
     df = columns.drop_columns(df, drop)
     tables.overwrite_table(df, name, partition_by, files, replace_schema=replace_schema)
@@ -110,6 +110,25 @@ def document_full_load(spark: SparkSession, docs: DataFrame, name: str = BRONZE_
     return _ordered(spark.table(name), order)
 
 
+def collection_full_load(spark: SparkSession, docs: DataFrame, collection: str,
+                         calendar: str | None = None, drop: tuple[str, ...] = (),
+                         files: int | None = None, show: bool = True) -> DataFrame:
+    """Load a collection of any shape into ``bronze.<collection>``, replacing its contents.
+
+    Columns and types are inferred from all documents (see :mod:`lakeload.sources.inference`).
+    ``calendar`` and ``drop`` work as in :func:`document_full_load`, with ``_id`` protected.
+    Returns the table read back.
+    """
+    rows = inference.read_inferred(docs)
+    columns.inspect_batch(rows, show=show)
+    if calendar:
+        rows = columns.add_calendar(rows, calendar)
+    rows = columns.drop_columns(rows, drop, protected=("_id",))
+    name = f"bronze.{collection}"
+    tables.overwrite_table(rows, name, ("year", "month") if calendar else (), files, replace_schema=True)
+    return _ordered(spark.table(name), rows.columns)
+
+
 # --------------------------------------------------------------------------------------------
 # Incremental upserts
 
@@ -157,13 +176,13 @@ def prepare_changes(target: DataFrame | None, source_rows: DataFrame, key: str,
 
 def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: str,
                  cursor_column: str | None, inclusive: bool = True, order: str = "updated_at",
-                 partition_by: tuple[str, ...] = (), show: bool = True
+                 partition_by: tuple[str, ...] = (), files: int | None = None, show: bool = True
                  ) -> tuple[DataFrame, UpsertReport]:
     """Merge the source rows past the target's mark into catalog table ``name``.
 
     The merged table is written to a new version folder (the staged copy) and the catalog entry
     switched to it only after that write succeeded; a missing target is created, with its
-    database. Returns the table read back and a report of the run.
+    database. An unpartitioned table is written as ``files`` files if given. Returns the table read back and a report of the run.
     """
     tables.finish_switch(spark, name)
     exists = tables.table_exists(spark, name)
@@ -185,7 +204,7 @@ def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: st
     merged = changes if target is None else merge.upsert(target, changes, key, n_changes)
     if not partition_by and target is not None:
         partition_by = tuple(tables.partition_columns(spark, name))
-    tables.overwrite_table(merged, name, partition_by, replace_schema=target is None)
+    tables.overwrite_table(merged, name, partition_by, files, replace_schema=target is None)
     cols = target.columns if target is not None else changes.columns
     return _ordered(spark.table(name), cols), report
 
@@ -204,16 +223,17 @@ def merge_outcome(target: DataFrame, changes: DataFrame, key: str, n_changes: in
 
 def upsert_partitions(spark: SparkSession, name: str, source_rows: DataFrame, key: str,
                       cursor_column: str | None, inclusive: bool = True,
-                      order: str = "updated_at", max_files_per_partition: int = 8,
+                      order: str = "updated_at", max_files_per_partition: int | None = None,
                       show: bool = True) -> tuple[DataFrame, UpsertReport]:
     """Merge into a partitioned catalog table, rewriting only the partitions the run touches.
 
     Affected partitions are those of the incoming rows and those holding a matched target row.
-    Their new contents (unmatched target rows plus the incoming rows that land there) are staged
-    first, then swapped in with a dynamic partition overwrite; untouched partitions keep their
-    files. An affected partition left without rows is emptied and dropped, so a row that moved
-    to another month appears only in its new partition. Each rewritten partition gets at most
-    ``max_files_per_partition`` files.
+    One scan of the target's keys finds the latter; the rows themselves are read from the affected
+    partitions alone. Their new contents (unmatched target rows plus the incoming rows that land
+    there) are staged first, then swapped in with a dynamic partition overwrite; untouched
+    partitions keep their files. An affected partition left without rows is removed, so a row that
+    moved to another month appears only in its new partition. Each rewritten partition gets at most
+    ``max_files_per_partition`` files if given, else as many as its size asks for.
     """
     target = spark.table(name)
     parts_cols = tables.partition_columns(spark, name)
@@ -222,17 +242,16 @@ def upsert_partitions(spark: SparkSession, name: str, source_rows: DataFrame, ke
     n_changes = changes.count()
     if show:
         print(f"upsert into {name}: mark={mark.value if mark else None} change rows={n_changes}")
-    parts = merge.merge_parts(target, changes, key, n_changes)
-    matched_parts = parts.updated.select(*parts_cols)
-    matched_old = target.join(
-        merge._side(changes.select(key).distinct(), n_changes, merge.BROADCAST_MAX_ROWS),
-        key, "left_semi").select(*parts_cols)
-    affected = changes.select(*parts_cols).unionByName(matched_old).unionByName(matched_parts).distinct()
+    keys = merge.small_side(changes.select(key).distinct(), n_changes)
+    matched = _stage(target.select(*dict.fromkeys([key, *parts_cols])).join(keys, key, "left_semi"),
+                     "staging/matched")
     # One row per partition, so the list is bounded by the partition count of the table.
-    affected_rows = affected.collect()
-    kept_in_affected = parts.kept.join(F.broadcast(affected), [
-        parts.kept[c].eqNullSafe(affected[c]) for c in parts_cols], "left_semi")
-    new_rows = kept_in_affected.unionByName(parts.updated).unionByName(parts.inserted)
+    affected_rows = changes.select(*parts_cols).unionByName(
+        matched.select(*parts_cols)).distinct().collect()
+    if not affected_rows:
+        return _ordered(target, target.columns), UpsertReport(mark, n_changes)
+    kept = target.where(tables.in_partitions(parts_cols, affected_rows)).join(keys, key, "left_anti")
+    new_rows = kept.select(*target.columns).unionByName(merge.replacements(changes, matched, key))
     staged = _stage(new_rows.select(*target.columns), "staging/partitions")
     tables.replace_partitions(spark, name, staged, affected_rows, parts_cols,
                               max_files_per_partition)

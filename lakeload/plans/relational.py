@@ -116,26 +116,28 @@ def overwrite_partitioned_reload(spark: SparkSession, data_dir: str) -> DataFram
 
 def relational_upsert(spark: SparkSession, src: RelationalSource, name: str, key: str,
                       cursor_column: str, partition_by: tuple[str, ...] = (),
+                      ranges: KeyRanges | None = None, files: int | None = None,
                       show: bool = True) -> DataFrame:
     """Merge source rows changed strictly after the target's newest ``cursor_column``.
 
     The mark is collected from the target and handed to the source as a typed literal, so a
     JDBC source filters in its own ``WHERE`` clause and only changed rows travel. With
-    ``partition_by`` only the partitions the change touches are rewritten.
+    ``partition_by`` only the partitions the change touches are rewritten. ``ranges`` reads the
+    source in parallel, and ``files`` bounds the files written, per partition if there are any.
     """
     target = spark.table(name)
     mark = cursor.high_water_mark(target, cursor_column)
     if mark.is_null:
-        changed = src.read(spark)
+        changed = src.read(spark, ranges)
     else:
-        changed = src.read_where(spark, F.col(cursor_column) > mark.literal())
+        changed = src.read_where(spark, F.col(cursor_column) > mark.literal(), ranges)
     changed = merge.conform(changed, target.columns, target.schema)
     if partition_by:
         out, _ = loads.upsert_partitions(spark, name, changed, key, None, order=cursor_column,
-                                         show=show)
+                                         max_files_per_partition=files, show=show)
     else:
         out, _ = loads.upsert_table(spark, name, changed, key, None, order=cursor_column,
-                                    show=show)
+                                    files=files, show=show)
     return out
 
 

@@ -7,6 +7,9 @@ therefore see the earlier contents or the new ones, never a half-written mix, an
 stops before the switch leaves the table as it was. Earlier version folders are kept; they are
 never deleted by this library.
 
+Partitions are found by listing the version folder, not kept one by one in the catalog. So changing
+the location of a partitioned table switches all its partitions in one step.
+
 Plain Parquet has no transaction log, so a single writer per table is assumed. With a table
 format such as Delta the same functions can pass ``fmt="delta"`` and use its atomic overwrite.
 """
@@ -16,15 +19,18 @@ from __future__ import annotations
 import json
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeload.session import shared_root
 
 LAKE_ROOT_KEY = "lakeload.lake.root"
+# Whether a new table keeps a catalog entry, with a location of its own, for each partition.
+CATALOG_PARTITIONS_KEY = "spark.sql.hive.manageFilesourcePartitions"
 
 
 class SchemaMismatchError(ValueError):
@@ -79,14 +85,16 @@ def _files_layout(df: DataFrame, partition_by: tuple[str, ...], files: int | Non
     * ``files``: exactly that many tasks (and files, for an unpartitioned table), rows spread
       evenly by a round-robin shuffle; every task writes a file even when it holds no rows only
       if Spark needs it, so ``files`` is honoured for non-empty inputs.
-    * partitioned writes: rows are clustered by the partition columns plus a hash bucket of the
-      whole row, so each partition is written by at most ``max_files_per_partition`` tasks; a
-      partition that holds a third of all rows still spreads over that many tasks.
+    * partitioned writes: rows are clustered by the partition columns, and adaptive execution
+      splits partitions that are large and joins small ones, by their measured size. With
+      ``max_files_per_partition``, at most that many tasks write a partition, by row hash.
     """
     if partition_by:
-        buckets = max_files_per_partition or 8
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-        return df.repartition(*[F.col(c) for c in partition_by], salt)
+        keys = [F.col(c) for c in partition_by]
+        if not max_files_per_partition:
+            return df.hint("rebalance", *keys)
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(max_files_per_partition))
+        return df.repartition(*keys, salt)
     if files:
         return df.repartition(files)
     return df
@@ -97,7 +105,8 @@ def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                  fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write rows to one folder (replacing it), partitioned if asked."""
     shaped = _files_layout(df, tuple(partition_by), files, max_files_per_partition)
-    writer = shaped.write.format(fmt).mode(mode)
+    # Static overwrite replaces the whole folder, including partitions the new rows lack.
+    writer = shaped.write.format(fmt).mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -109,9 +118,6 @@ def overwrite_path(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
 
     ``df`` must not read from ``path`` itself: Spark clears the folder before it writes.
     """
-    spark = df.sparkSession
-    # Static overwrite replaces the whole folder, including partitions the new rows lack.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     write_folder(df, path, tuple(partition_by), files, fmt=fmt)
 
 
@@ -124,24 +130,31 @@ def read_path(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.load(path)
 
 
-def new_version_path(spark: SparkSession, name: str) -> str:
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where the versions of a catalog table lie."""
     db, _, table = name.rpartition(".")
-    return f"{lake_root(spark)}/{db or 'default'}.db/{table}/v-{uuid.uuid4().hex}"
+    return f"{lake_root(spark)}/{db or 'default'}.db/{table}"
+
+
+def new_version_path(spark: SparkSession, name: str) -> str:
+    return f"{table_folder(spark, name)}/v-{uuid.uuid4().hex}"
 
 
 def register_version(spark: SparkSession, name: str, path: str, schema: StructType,
                      partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Point catalog table ``name`` at the version folder ``path``.
 
-    An unpartitioned table with the same columns only changes its location, in one step. Otherwise
-    the earlier definition is dropped first; being external, its files stay where they are. What is
-    to be registered is noted beside the versions, so :func:`finish_switch` can complete a switch
-    that was stopped in between.
+    A table with the same columns and partition columns only changes its location, in one step. If
+    they differ, the earlier definition is dropped first; being external, its files stay where they
+    are. What is to be registered is noted beside the versions, so :func:`finish_switch` can complete
+    a switch that was stopped in between.
     """
     db = name.split(".", 1)[0] if "." in name else None
     if db:
         ensure_database(spark, db)
-    if not partition_by and table_exists(spark, name) and not partition_columns(spark, name) and (
+    schema = _partition_columns_last(schema, partition_by)
+    if table_exists(spark, name) and partition_columns(spark, name) == list(partition_by) and (
+            not lists_partitions(spark, name)) and (
             [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in schema]):
         spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
@@ -151,26 +164,28 @@ def register_version(spark: SparkSession, name: str, path: str, schema: StructTy
                                "fmt": fmt})
     spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {quote(name)} ({_ddl_columns(schema)}) USING {fmt}{parts} "
-        f"LOCATION '{path}'"
-    )
-    if partition_by:
-        spark.sql(f"ALTER TABLE {quote(name)} RECOVER PARTITIONS")
+    before = spark.conf.get(CATALOG_PARTITIONS_KEY)
+    spark.conf.set(CATALOG_PARTITIONS_KEY, "false")
+    try:
+        spark.sql(
+            f"CREATE TABLE {quote(name)} ({_ddl_columns(schema)}) USING {fmt}{parts} "
+            f"LOCATION '{path}'"
+        )
+    finally:
+        spark.conf.set(CATALOG_PARTITIONS_KEY, before)
     spark.catalog.refreshTable(name)
     write_marker(spark, note, {})
 
 
 def _switch_note(spark: SparkSession, name: str) -> str:
-    db, _, table = name.rpartition(".")
-    return f"{lake_root(spark)}/{db or 'default'}.db/{table}/_LAKELOAD_SWITCH"
+    return f"{table_folder(spark, name)}/_LAKELOAD_SWITCH"
 
 
 def finish_switch(spark: SparkSession, name: str) -> bool:
     """Complete a switch of table ``name`` that an earlier run began and did not end.
 
-    Loads call this first: a table that is missing, or lists no partitions yet, gets the complete
-    version that was being registered.
+    Loads call this first: a table that is missing gets the complete version that was being
+    registered.
     """
     left = read_marker(spark, _switch_note(spark, name))
     if not left:
@@ -300,6 +315,31 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in cols if c.isPartition]
 
 
+def lists_partitions(spark: SparkSession, name: str) -> bool:
+    """The catalog keeps an entry for each partition of the table, as for tables made elsewhere."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(name)}").collect()
+    return any(r["col_name"] == "Partition Provider" for r in rows)
+
+
+def in_partitions(columns: list[str], rows: list) -> Column:
+    """A filter of literals that keeps the partitions in ``rows``, so scans skip all others."""
+    if not rows:
+        return F.lit(False)
+    *outer, inner = columns
+    groups: dict[tuple, list] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[c] for c in outer), []).append(row[inner])
+    wanted = []
+    for values, last in groups.items():
+        one = F.col(inner).isin([v for v in last if v is not None])
+        if None in last:
+            one = one | F.col(inner).isNull()
+        for c, v in zip(outer, values):
+            one = one & (F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+        wanted.append(one)
+    return reduce(or_, wanted)
+
+
 def _partition_literal(value, dtype: str) -> str:
     if value is None:
         return "NULL"
@@ -311,11 +351,11 @@ def _partition_literal(value, dtype: str) -> str:
 
 
 def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affected: list,
-                       partition_cols: list[str], max_files_per_partition: int = 8) -> None:
+                       partition_cols: list[str], max_files_per_partition: int | None = None) -> None:
     """Swap staged rows into a partitioned catalog table, partition by partition.
 
     Partitions present in ``staged`` replace their current contents (dynamic overwrite); the
-    other ``affected`` partitions end up empty and are dropped from the table. Partitions not
+    other ``affected`` partitions end up empty, which removes them from the table. Partitions not
     named anywhere keep their files. ``staged`` must not read from the table itself.
     """
     table_cols = [c.name for c in spark.catalog.listColumns(name)]
@@ -332,6 +372,7 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
     present = {tuple(r[c] for c in partition_cols)
                for r in staged.select(*partition_cols).distinct().collect()}
     data_cols = [c for c in table_cols if c not in partition_cols]
+    listed = lists_partitions(spark, name)
     empty_view = f"_empty_{uuid.uuid4().hex}"
     staged.select(*data_cols).limit(0).createOrReplaceTempView(empty_view)
     for row in affected:
@@ -342,7 +383,8 @@ def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affect
                          for c, v in zip(partition_cols, values))
         spark.sql(f"INSERT OVERWRITE TABLE {quote(name)} PARTITION ({spec}) "
                   f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {empty_view}")
-        spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
+        if listed:
+            spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.dropTempView(empty_view)
     refresh(spark, name, staged)
 
@@ -425,8 +467,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 *
 def unfinished_versions(spark: SparkSession, name: str) -> list[str]:
     """Version folders of a table left by a run that stopped before switching the table to
     them: uncommitted ones, and committed ones newer than the table's current folder."""
-    db, _, table = name.rpartition(".")
-    base = f"{lake_root(spark)}/{db or 'default'}.db/{table}"
+    base = table_folder(spark, name)
     current = table_location(spark, name).rstrip("/") if table_exists(spark, name) else None
     out = []
     fs, _ = _hadoop_fs(spark, base)

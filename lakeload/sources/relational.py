@@ -82,8 +82,8 @@ class RelationalSource:
             out = out.unionByName(p)
         return out
 
-    def read_where(self, spark: SparkSession, condition) -> DataFrame:
+    def read_where(self, spark: SparkSession, condition, ranges: KeyRanges | None = None) -> DataFrame:
         """Rows matching ``condition`` (a Column of literals), filtered at the source: a JDBC
         read receives it in its ``WHERE`` clause, a Parquet export skips row groups."""
-        return self.read(spark).where(condition)
+        return self.read(spark, ranges).where(condition)
 

@@ -255,15 +255,17 @@ def init_apply_tables(spark: SparkSession, start: DataFrame, t: ApplyTables) ->
     """Write the start snapshot, the initial state and an empty history, if not there yet.
 
     The start rows are computed once and staged; the bucket count (when not given) comes from
-    the staged copy's row count, which Parquet answers from its footers.
+    the staged copy's row count, which Parquet answers from its footers. It is noted beside the
+    snapshot's versions, so that later runs hash documents into the same buckets.
     """
+    note = f"{tables.table_folder(spark, t.snapshot)}/_LAKELOAD_BUCKETS"
     if tables.table_exists(spark, t.snapshot):
-        if not t.buckets:
-            t.buckets = (spark.table(t.snapshot).agg(F.max("bucket")).first()[0] or 0) + 1
+        t.buckets = tables.read_marker(spark, note)["buckets"]
     else:
         staged = _stage_rows(start.select(*DOC_COLUMNS), "staging/start")
         if not t.buckets:
             t.buckets = t.bucket_count(staged.count())
+        tables.write_marker(spark, note, {"buckets": t.buckets})
         snap = _bucketed(staged, "_id", t.buckets)
         tables.overwrite_table(snap, t.snapshot, ("bucket",), replace_schema=True)
     if not tables.table_exists(spark, t.state):

@@ -116,8 +116,7 @@ def test_emptied_partition_disappears(spark):
     out, _ = loads.upsert_partitions(spark, "test_db.emptied", source, "id", None, order="id",
                                      show=False)
     assert rows(out) == [(1, "b"), (2, "b")]
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS test_db.emptied").collect()]
-    assert parts == ["v=b"]
+    assert list(tables.partition_sizes(spark, tables.table_location(spark, "test_db.emptied"))) == ["v=b"]
 
 
 def test_emptied_null_partition_disappears(spark):
@@ -128,5 +127,4 @@ def test_emptied_null_partition_disappears(spark):
     out, _ = loads.upsert_partitions(spark, "test_db.emptied_null", source, "id", None,
                                      order="id", show=False)
     assert rows(out) == [(1, "b"), (2, "b")]
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS test_db.emptied_null").collect()]
-    assert parts == ["v=b"]
+    assert list(tables.partition_sizes(spark, tables.table_location(spark, "test_db.emptied_null"))) == ["v=b"]

@@ -30,10 +30,11 @@ def test_missing_change_time_ranks_lowest(spark):
 
 
 @pytest.mark.parametrize("parts", [(), ("p",)])
-@pytest.mark.parametrize("stop", ["DROP", "CREATE TABLE", "ALTER"])
-def test_stopped_switch_is_finished_by_the_next_load(spark, monkeypatch, parts, stop):
+@pytest.mark.parametrize("stop, wider", [("ALTER", False), ("DROP", True), ("CREATE TABLE", True)])
+def test_stopped_switch_is_finished_by_the_next_load(spark, monkeypatch, parts, stop, wider):
     name = f"test_db.stopped_{len(parts)}_{stop[:2].lower()}"
     old, new = (spark.range(n).selectExpr("id", "id % 3 AS p") for n in (5, 8))
+    new = new.selectExpr("id", "p", "0 AS more") if wider else new
     tables.overwrite_table(old, name, parts)
     run = type(spark).sql
 
@@ -44,13 +45,16 @@ def test_stopped_switch_is_finished_by_the_next_load(spark, monkeypatch, parts,
 
     monkeypatch.setattr(type(spark), "sql", stopping)
     try:
-        tables.overwrite_table(new, name, parts)
+        tables.overwrite_table(new, name, parts, replace_schema=True)
     except KeyboardInterrupt:
         pass
     monkeypatch.undo()
+    if not wider:
+        # With the same columns the old rows stay readable until the new ones replace them.
+        assert spark.table(name).count() == 5
     tables.finish_switch(spark, name)
-    assert spark.table(name).count() in ((5, 8) if not parts else (8,))
-    tables.overwrite_table(new, name, parts)
+    assert spark.table(name).count() == (8 if wider else 5)
+    tables.overwrite_table(new, name, parts, replace_schema=True)
     assert spark.table(name).count() == 8
 
 
