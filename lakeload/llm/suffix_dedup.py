@@ -194,8 +194,9 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                      pa.array(runs.doubled[new])], names=["key", "one", "two", "doc", "start", "size", "doubled"])
 
     named = marked.mapInArrow(name, "key long, one long, two long, doc long, start int, size int, doubled boolean")
-    # One value per run, whole in each of its uses, so Spark computes and shuffles the runs once.
-    first_runs = named.groupBy("key", "one", "two").agg(
+    # One value per run, whole in each of its uses, so Spark computes and shuffles the runs once. A join
+    # on the key would filter nulls in some uses alone; filtering here keeps them equal.
+    first_runs = named.where("key IS NOT NULL").groupBy("key", "one", "two").agg(
         F.min(F.struct("doc", "start", "size", "doubled")).alias("run"))
 
     # Runs filed together with others of a different text, or repeating themselves, are compared.
