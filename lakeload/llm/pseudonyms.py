@@ -22,6 +22,19 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 KINDS = ("email", "token", "iban", "date", "ip", "phone", "ssn", "card")
 _DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Characters of an account number by country, its check digits included.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27,
+    "BR": 29, "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28,
+    "EE": 20, "EG": 29, "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23,
+    "GL": 18, "GR": 27, "GT": 28, "HN": 28, "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26,
+    "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21,
+    "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28,
+    "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22,
+    "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25,
+    "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30}
+# How card numbers are usually grouped in print.
+CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5], [4, 6, 4])
 _FIRST_DAY, _LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 PATTERN = re.compile(r"""
@@ -122,15 +135,21 @@ def replacement(kind: str, text: str, key: bytes, back: bool = False) -> str | N
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "date":
         iso = text[4] == "-"
-        form = "%Y-%m-%d" if iso else f"%d{text[2]}%m{text[5]}%Y"
+        # The month leads where the second number can only be a day.
+        month_first = not iso and int(text[3:5]) > 12
+        form = "%Y-%m-%d" if iso else "{2}{0}{3}{1}%Y".format(text[2], text[5], *(
+            ("%m", "%d") if month_first else ("%d", "%m")))
         try:
             day = dt.datetime.strptime(text, form).toordinal()
         except ValueError:
             return None
         if not _FIRST_DAY <= day <= _LAST_DAY:
             return None
-        day = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, kind, back) + _FIRST_DAY
-        return dt.date.fromordinal(day).strftime(form)
+        while True:
+            day = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, kind, back) + _FIRST_DAY
+            # So that the pseudonym is read in the same order again.
+            if not month_first or dt.date.fromordinal(day).day > 12:
+                return dt.date.fromordinal(day).strftime(form)
     if kind == "iban":
         if _iban_rest(plain) != 1:
             return None
@@ -150,20 +169,45 @@ def replacement(kind: str, text: str, key: bytes, back: bool = False) -> str | N
         plain[keep:], [_DIGITS] * (len(plain) - keep), key, kind, back))
 
 
-def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
-    """The text with every valid value replaced, and the number of replacements by kind."""
-    found: dict[str, int] = {}
+def parts_to_try(kind: str, text: str) -> list[tuple[int, int]]:
+    """Spans of a match that can be the value, likely ones first: numbers behind or before it, such as
+    a card's expiry date, may have been taken for a part of it."""
+    spans = [(0, len(text))]
+    if kind == "iban":
+        ends = [i + 1 for i, c in enumerate(text) if c.isalnum()]
+        length = IBAN_LENGTHS.get(text[:2], len(ends))
+        spans += [(0, ends[length - 1])] if length < len(ends) else []
+    if kind == "card":
+        groups = [m.span() for m in re.finditer("[0-9]+", text)]
+        sizes = [b - a for a, b in groups]
+        inner = [(sizes[i:j] not in CARD_GROUPS and j - i > 1, i, -j) for i in range(len(groups))
+                 for j in range(i + 1, len(groups) + 1) if 13 <= sum(sizes[i:j]) <= 19]
+        spans += [(groups[i][0], groups[-j - 1][1]) for _, i, j in sorted(inner)]
+    return spans
 
-    def swap(m: re.Match) -> str:
-        kind = m.lastgroup
-        new = replacement(kind, m[kind], key, back)
-        if new is None:
-            return m[0]
-        found[kind] = found.get(kind, 0) + 1
-        return m[0][:m.start(kind) - m.start()] + new + m[0][m.end(kind) - m.start():]
 
+def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[str, int]]:
+    """The text with every valid value replaced, and the number of replacements by kind.
+
+    Where a match is not valid, its parts are tried, and the search goes on behind its first
+    character. ``back`` restores values; where other digits adjoin a number, its borders can be read
+    differently then.
+    """
+    found: dict[str, int] = {}
     # Every kind has a digit or an at sign; most texts have neither.
-    return (PATTERN.sub(swap, text) if _ANY.search(text) else text), found
+    match = PATTERN.search(text) if _ANY.search(text) else None
+    out, done = [], 0
+    while match:
+        kind, next_at = match.lastgroup, match.start() + 1
+        for a, b in parts_to_try(kind, match[kind]):
+            new = replacement(kind, match[kind][a:b], key, back)
+            if new is not None:
+                found[kind] = found.get(kind, 0) + 1
+                out += [text[done:match.start(kind) + a], new]
+                done = next_at = match.start(kind) + b
+                break
+        match = PATTERN.search(text, next_at)
+    return "".join([*out, text[done:]]), found
 
 
 _ANY = re.compile(r"[0-9@]")

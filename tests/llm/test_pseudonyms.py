@@ -44,6 +44,25 @@ def test_invalid_values_stay():
     assert ps.pseudonymise(text, KEY) == (text, {})
 
 
+def test_values_beside_other_numbers():
+    card, iban = "4111 1111 1111 1111", "AT611904300234573201"
+    for text, value in ((f"{card} 123", card), (f"{card} 12/26", card), (f"123 {card}", card),
+                        ("4111111111111111 123", "4111111111111111"), (f"{iban} BIC GIBAATWWXXX", iban),
+                        ("AT61 1904 3002 3457 3201 BIC", "AT61 1904 3002 3457 3201"),
+                        ("password: somebody@example.com", "somebody@example.com")):
+        new, found = ps.pseudonymise(text, KEY)
+        assert value not in new and sum(found.values()) == 1, text
+        assert len(new) == len(text)
+
+
+def test_dates_with_the_month_first():
+    for value in ("12/31/2023", "02/29/1984"):
+        new, found = ps.pseudonymise(f"born {value}.", KEY)
+        assert value not in new and found == {"date": 1}
+        assert ps.pseudonymise(new, KEY, back=True)[0] == f"born {value}."
+    assert ps.pseudonymise("02/30/2023 and 13/13/2023", KEY)[1] == {}
+
+
 def test_documents(spark):
     text = "Mail {email}, card {card}; born {date}; from {ip}. Call {phone}! SSN {ssn}, token = \"{token}\"".format(**VALUES)
     rows = [(1, text, "a"), (2, "again " + text, "b"), (2, None, None), (None, "", "c"), (4, "plain", "d")]
