@@ -13,6 +13,8 @@ window numbers begin, so deficits carry across blocks as they do across windows.
 from __future__ import annotations
 
 import base64
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -37,11 +39,12 @@ END_OF_DOCUMENT = 0
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _tokenizers: dict[str, tiktoken.Encoding] = {}
+_added: dict[str, dict[bytes, int]] = {}
 
 
 def tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a rank file (one base64 token and its id per line), loaded once
-    per worker; the strings of special tokens are plain text."""
+    per worker. It knows no added tokens, see :func:`added_tokens`."""
     if path not in _tokenizers:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(number) for token, number in map(bytes.split, lines)}
@@ -49,11 +52,34 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return _tokenizers[path]
 
 
+def added_tokens(path: str) -> dict[bytes, int]:
+    """Tokens that stand for a whole string wherever it occurs, such as the end of a text, with their
+    ids: from the JSON file of the same vocabulary beside the rank file, read once per worker."""
+    if path not in _added:
+        with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+            _added[path] = {t["content"].encode(): t["id"] for t in json.load(file)["added_tokens"]}
+    return _added[path]
+
+
+def added_spans(raw: bytes, offsets: np.ndarray, added: dict[bytes, int]) -> Iterator[tuple[int, int]]:
+    """Where added tokens stand in the texts of a buffer, from the left."""
+    if not any(token in raw for token in added):
+        return
+    pattern = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))))
+    match = pattern.search(raw)
+    while match:
+        a, b = match.span()
+        whole = offsets[np.searchsorted(offsets, a, side="right")] >= b
+        if whole:
+            yield a, b
+        match = pattern.search(raw, b if whole else a + 1)
+
+
 def token_ids(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts of a buffer, and the index of each text's first id.
 
     A byte-level tokenizer never joins a word with the space behind it. So the text is cut before
-    such spaces, and each distinct part is encoded once.
+    such spaces and around added tokens, and each distinct part is encoded once.
     """
     n = len(data)
     if not n:
@@ -65,6 +91,11 @@ def token_ids(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndar
     cut[1:] &= plain[:-1]
     cut[0] = False
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    raw, added = data.tobytes(), added_tokens(path)
+    for a, b in added_spans(raw, offsets, added):
+        cut[a:b] = False
+        cut[a] = True
+        cut[b:b + 1] = True
     start = np.flatnonzero(cut)
     end = np.append(start[1:], n)
     key = ts.span_hash(ts.prefix_hash(data), start, end)
@@ -73,9 +104,9 @@ def token_ids(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndar
     which = np.empty(len(key), dtype=np.int64)
     which[order] = np.cumsum(fresh) - 1
     where = order[fresh]
-    raw = data.tobytes()
     encode = tokenizer(path).encode_ordinary
-    ids = [encode(raw[a:b].decode()) for a, b in zip(start[where].tolist(), end[where].tolist())]
+    parts = [raw[a:b] for a, b in zip(start[where].tolist(), end[where].tolist())]
+    ids = [[added[part]] if part in added else encode(part.decode()) for part in parts]
     size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
     flat = np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=int(size.sum()))
     text = np.searchsorted(offsets, start, side="right") - 1
@@ -106,7 +137,8 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMEN
 
 
 def id_type(tokenizer_file: str) -> np.dtype:
-    return np.dtype("<u2" if tokenizer(tokenizer_file).n_vocab <= 1 << 16 else "<u4")
+    most = max(tokenizer(tokenizer_file).n_vocab - 1, *added_tokens(tokenizer_file).values(), 0)
+    return np.dtype("<u2" if most < 1 << 16 else "<u4")
 
 
 def fill_windows(lengths: list[int], sources: list[int], share: np.ndarray, credit: np.ndarray,

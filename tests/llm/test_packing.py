@@ -16,7 +16,6 @@ from lakeload.llm import packing, textscan
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 # The same vocabulary in another library's format, as the truth to compare with.
 TOOL = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-TOOL.encode_special_tokens = True
 
 
 def encode(text):
@@ -27,7 +26,8 @@ def encode(text):
 @given(st.lists(st.text(alphabet=st.one_of(st.sampled_from(" \n\té\xa0'sa1.　\x85\x1c"),
                                            st.characters(exclude_categories=["Cs"])), max_size=30), max_size=5))
 def test_ids_are_the_tokenizers(texts):
-    texts = texts + ["a  b é  c\xa0 d it's <|endoftext|> x"]
+    texts = texts + ["a  b é  c\xa0 d it's <|endoftext|> x", "<|endof", "text|>", "a  <|endoftext|><|endoftext|>\n b",
+                     "<|endoftext|>"]
     ids, first = packing.token_ids(*textscan.text_buffer(pa.array(texts, pa.string())), MODEL)
     assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [encode(t) for t in texts]
 
