@@ -27,10 +27,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near-duplicates."""
-    groups = simhash_dedup.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep exactly one row of each group of near-duplicates, one with the smallest id.
+
+    Ids can be missing or shared, so rows are told apart by a number of their own. It is written with
+    them, since it could differ each time it is computed.
+    """
+    path = f"{run_dir(spark, 'corpus')}/numbered"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row").groupBy("component_id").agg(
+        F.min(place).alias("first")).select("first._row")
+    return rows.join(first.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
