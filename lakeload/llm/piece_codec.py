@@ -2,11 +2,13 @@
 
 Encoding starts from single characters and always carries out the merge of the best-ranked pair
 on the agenda of a word. With dropout, each candidate merge is skipped when a keyed hash of the
-seed, the word, its variant and the place of the pair falls below the rate, so the same text is
-cut in varied ways, repeatably on any machine. Whatever the cut, the pieces join to the same text.
+seed, the document, the word's position and the pair's place in it falls below the rate, so every
+occurrence of a word is cut in its own way, repeatably on any machine. Whatever the cut, the pieces
+join to the same text.
 
-A task handles a few megabytes of text at a time: it encodes each distinct word and variant once,
-all words side by side in numpy, and copies the result to every occurrence.
+A task handles a few megabytes of text at a time, all words side by side in numpy. Each distinct word
+is encoded once without dropout, which also lists the merges that come up. Occurrences that skip none
+of them share that result; all others are merged each for itself.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from lakeload.llm import textscan as ts
 
 MARK = 0x2581  # the character that stands for a space in pieces
 NONE = np.int32(1 << 30)
-VARIANTS = 3
+MERGE_WORDS = 1 << 16  # merged side by side, which bounds the memory
 SLOT_BITS = 21
 
 
@@ -67,6 +69,16 @@ class PieceCodec:
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (keys.astype(ts.U64) * ts.U64(ts.BASE_A) >> ts.U64(64 - SLOT_BITS)).astype(np.int64)
 
+    @staticmethod
+    def _event(place: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Name of a candidate merge within its word."""
+        return ts.mix(place.astype(ts.U64) << ts.U64(40) ^ pair.astype(ts.U64))
+
+    @staticmethod
+    def _skipped(key: np.ndarray, event: np.ndarray, dropout: float) -> np.ndarray:
+        """Whether dropout skips a candidate merge in the occurrence that ``key`` names."""
+        return ts.mix(key + event) >> ts.U64(11) < ts.U64(round(dropout * 2.0 ** 53))
+
     def _agenda(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, place: np.ndarray,
                 dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of each pair; pairs that cannot merge, or are skipped, rank last."""
@@ -77,13 +89,21 @@ class PieceCodec:
         at[again] = np.minimum(np.searchsorted(self.pair_keys, want[again]), len(self.pair_keys) - 1)
         ok = (self.pair_keys[at] == want) & (left >= 0) & (right >= 0)
         if dropout > 0:
-            draw = ts.mix(key + ts.mix(place.astype(ts.U64) << ts.U64(24) ^ want.astype(ts.U64)))
-            ok &= (draw >> ts.U64(11)).astype(np.float64) / 2.0 ** 53 >= dropout
+            ok &= ~self._skipped(key, self._event(place, want), dropout)
         return np.where(ok, self.pair_rank[at], NONE), self.pair_piece[at]
 
-    def merge(self, symbols: np.ndarray, first: np.ndarray, keys: np.ndarray, dropout: float
-              ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge the symbols of many words; returns the pieces and their number per word."""
+    def merge(self, symbols: np.ndarray, first: np.ndarray, keys: np.ndarray, dropout: float,
+              events: list[tuple[np.ndarray, np.ndarray]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Merge the symbols of many words; returns the pieces and their number per word.
+
+        ``events`` takes up the word and name of every candidate merge that comes up."""
+        def note(at: np.ndarray, following: np.ndarray) -> None:
+            if events is not None:
+                able = rank[at] != NONE
+                at, following = at[able], following[able]
+                pair = symbols[at].astype(np.int64) << 20 | symbols[following]
+                events.append((word[at], self._event(place[at], pair)))
+
         symbols = symbols.astype(np.int32)
         word = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
         place = (np.arange(len(symbols)) - first[word]).astype(np.int32)
@@ -91,6 +111,7 @@ class PieceCodec:
         out_word, out_place, out_piece = [], [], []
         rank, piece = self._agenda(symbols, np.append(symbols[1:], symbols[:1]), keys[word], place, dropout)
         rank[np.append(word[1:] != word[:-1], True)] = NONE
+        note(np.arange(len(symbols) - 1), np.arange(1, len(symbols)))
         while len(symbols):
             last = np.append(word[1:] != word[:-1], True)
             begin = np.flatnonzero(np.append(True, last[:-1]))
@@ -126,6 +147,7 @@ class PieceCodec:
             rank[look], piece[look] = self._agenda(
                 symbols[look], symbols[following], keys[word[look]], place[look], dropout)
             rank[look[(word[following] != word[look]) | (following == look)]] = NONE
+            note(look, following)
         if not out_word:
             return np.zeros(0, np.int32), total
         word, place, piece = map(np.concatenate, (out_word, out_place, out_piece))
@@ -133,11 +155,10 @@ class PieceCodec:
         return piece[order].astype(np.int64), total
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, dropout: float = 0.0, seed: int = 0,
-               variants: int = VARIANTS, salt: np.ndarray | None = None
-               ) -> tuple[np.ndarray, np.ndarray]:
+               salt: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all texts of a buffer, and the index of each text's first id.
 
-        ``salt`` (a number per text) chooses the variants of its words.
+        The draws of dropout depend on the text's ``salt`` (a number) and content.
         """
         n = len(offsets) - 1
         points = np.frombuffer(bytes(data).decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.int64)
@@ -161,22 +182,49 @@ class PieceCodec:
         end = np.append(start[1:], len(symbol))
         text = np.searchsorted(first, start, side="right") - 1
         name = ts.span_hash(ts.prefix_hash(symbol), start, end)
-        draw = ts.mix(np.arange(len(start)).astype(ts.U64) - np.searchsorted(start, first)[text].astype(ts.U64)
-                      + (ts.mix(salt.astype(ts.U64))[text] if salt is not None else ts.U64(0)))
-        key = ts.mix(name + draw % ts.U64(variants if dropout > 0 else 1)
-                     + ts.mix(np.array([seed], dtype=np.int64).view(ts.U64)))
-        order = np.argsort(key)
-        fresh = np.append(True, key[order[1:]] != key[order[:-1]])
-        where, which = order[fresh], np.empty(len(key), dtype=np.int64)
+        order = np.argsort(name)
+        fresh = np.append(True, name[order[1:]] != name[order[:-1]])
+        where, which = order[fresh], np.empty(len(name), dtype=np.int64)
         which[order] = np.cumsum(fresh) - 1
-        size = (end - start)[where]
-        pieces, count = self.merge(symbol[ts.gather(start[where], size)],
-                                   np.append(0, np.cumsum(size)), key[where], dropout)
+        size = end - start
+        events: list[tuple[np.ndarray, np.ndarray]] = []
+        parts = [self.merge(symbol[ts.gather(start[where], size[where])], np.append(0, np.cumsum(size[where])),
+                            name[where], 0.0, events if dropout > 0 else None)]
+        if dropout > 0:
+            own = ts.span_hash(ts.prefix_hash(data), offsets[:-1], offsets[1:]) + ts.U64(seed % 2**64)
+            own = ts.mix(own + ts.mix(salt.astype(ts.U64))) if salt is not None else ts.mix(own)
+            position = np.arange(len(start)) - np.searchsorted(start, first)[text]
+            keys = ts.mix(own[text] + position.astype(ts.U64))
+            varied = np.flatnonzero(self._any_skipped(keys, which, len(where), events, dropout))
+            done = len(where)
+            for a in range(0, len(varied), MERGE_WORDS):
+                some = varied[a:a + MERGE_WORDS]
+                parts.append(self.merge(symbol[ts.gather(start[some], size[some])],
+                                        np.append(0, np.cumsum(size[some])), keys[some], dropout))
+                which[some] = done + np.arange(len(some))
+                done += len(some)
+        pieces, count = (np.concatenate(x) for x in zip(*parts))
         begin = np.cumsum(count) - count
         ids = pieces[ts.gather(begin[which], count[which])]
         per_text = np.bincount(text, weights=count[which], minlength=n).astype(np.int64)
         return self._with_bytes(ids, np.append(0, np.cumsum(per_text)))
 
+    def _any_skipped(self, keys: np.ndarray, which: np.ndarray, n: int,
+                     events: list[tuple[np.ndarray, np.ndarray]], dropout: float) -> np.ndarray:
+        """Mask over occurrences: true where a merge that comes up in the word is skipped."""
+        word, event = (np.concatenate(x) for x in zip(*events))
+        order = np.argsort(word, kind="stable")
+        event, count = event[order], np.bincount(word, minlength=n)
+        begin = np.cumsum(count) - count
+        skipped = np.zeros(len(keys), dtype=bool)
+        live, turn = np.flatnonzero(count[which] > 0), 0
+        while len(live):
+            hit = self._skipped(keys[live], event[begin[which[live]] + turn], dropout)
+            skipped[live[hit]] = True
+            turn += 1
+            live = live[~hit & (count[which[live]] > turn)]
+        return skipped
+
     def _with_bytes(self, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by the pieces of their UTF-8 bytes."""
         odd = np.flatnonzero(ids < 0)
@@ -214,13 +262,11 @@ def codec(model_file: str) -> PieceCodec:
     return _codecs[model_file]
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                     variants: int = VARIANTS) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``(doc_id, ids, n_ids, lossless)``: piece ids of every whole text.
 
     ``lossless`` tells that the ids decode to exactly the text. A null or empty text has no ids.
-    Rows with equal ``doc_id`` and text get equal ids; an empty table gives no rows. A word is cut
-    in at most ``variants`` ways.
+    Rows with equal ``doc_id`` and text get equal ids; an empty table gives no rows.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(model_file)
@@ -228,7 +274,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = 0.1, see
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 doc = batch.column(0).slice(a, b - a)
                 salt = doc.fill_null(0).to_numpy(zero_copy_only=False)
-                ids, first = tool.encode(data, offsets, dropout, seed, variants, salt)
+                ids, first = tool.encode(data, offsets, dropout, seed, salt)
                 back, at = tool.decode(ids, first)
                 same = at == offsets
                 wrong = np.append(0, np.cumsum(back != data)) if len(back) == len(data) else None

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from hypothesis import given, settings
@@ -44,6 +45,29 @@ def test_dropout_varies_and_repeats():
     assert len(plain) < len(one) < len(encode(texts, dropout=1.0)[0][0])
 
 
+def test_every_occurrence_draws_for_itself():
+    ids, first = piece_codec.codec(MODEL).encode(
+        *textscan.text_buffer(pa.array(["international"] * 2000)), dropout=0.1, salt=np.arange(2000))
+    cuts = {tuple(ids[a:b].tolist()) for a, b in zip(first, first[1:])}
+    assert len(cuts) > 50
+    whole = encode(["international"])[0][0]
+    share = np.mean([ids[a:b].tolist() == whole for a, b in zip(first, first[1:])])
+    assert 0.05 < share < 0.9
+    words = encode(["international " * 2000], dropout=0.1)[0][0]
+    assert len(words) > 2500
+
+
+def test_shared_cuts_are_those_of_a_run_of_its_own():
+    """Merging every occurrence for itself gives the same as sharing cuts without a skipped merge."""
+    tool = piece_codec.codec(MODEL)
+    text = "the cat sat on the international mat and the banana bandana " * 40
+    data, offsets = textscan.text_buffer(pa.array([text]))
+    shared = tool.encode(data, offsets, dropout=0.1)[0].tolist()
+    always = piece_codec.PieceCodec(MODEL)
+    always._any_skipped = lambda keys, *_: np.ones(len(keys), dtype=bool)
+    assert always.encode(data, offsets, dropout=0.1)[0].tolist() == shared
+
+
 def test_documents(spark):
     rows = [(1, "same text here"), (1, "same text here"), (None, "x"), (2, None), (3, "")]
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, ids int")
