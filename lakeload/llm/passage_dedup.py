@@ -96,7 +96,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     those names, in any case). White space stays as it was between the words that are kept.
 
     A null or empty text has no words and stays. A null ``doc_id`` comes after all others. Equal
-    rows get equal results; if texts differ under one ``doc_id``, either may keep what they share. An empty table gives no rows.
+    rows get equal results; if texts differ under one ``doc_id`` or have none, one of them keeps what they
+    share. An empty table gives no rows.
     """
     if window < 2 * CONTEXT + LONGEST:
         raise ValueError(f"a window has at least {2 * CONTEXT + LONGEST} words")
@@ -111,26 +112,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, rows = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 at, text = windows(data, offsets, batch.column(2), a, b)
                 start, end, first = ts.words(data, offsets)
                 one, two = (ts.rolling(_word_names(data, start, end, base), window, base)[at]
                             for base in (ts.BASE_A, ts.BASE_B))
-                doc, start = ids[a + text], (at - first[text]).astype(np.int32)
-                new = sr.first_of_each(one, doc, start)
+                start = (at - first[text]).astype(np.int32)
+                new = sr.first_of_each(one, sr.ranks(ids[a:b], rows[a:b])[text], start)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(one[new].view(np.int64)), pa.array((two[new] >> ts.U64(32)).astype(np.uint32).view(np.int32)),
-                     pa.array(doc[new]), pa.array(start[new])], names=["one", "two", "doc", "start"])
+                     pa.array(ids[a + text[new]]), pa.array(rows[a + text[new]]), pa.array(start[new])],
+                    names=["one", "two", "doc", "row", "start"])
 
     # Both passes read the same columns, so Spark shuffles the texts once.
-    marked = texts.join(lone.hint("merge"), "doc", "left").select("doc", "text", "lone", "rest")
-    named = marked.mapInArrow(name, "one long, two int, doc long, start int")
-    # Within a slice of documents each name came once, so a document has one start for a name.
-    first_places = named.groupBy("one", "two").agg(F.min("doc").alias("doc"), F.min_by("start", "doc").alias("start"))
-    stay = first_places.groupBy("doc").agg(F.collect_list("start").alias("stay"))
-    joined = texts.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").select(
-        "text", "lone", "stay", "rest")
+    marked = texts.join(lone.hint("merge"), "row", "left").select("doc", "text", "lone", "row", "rest")
+    named = marked.mapInArrow(name, "one long, two int, doc long, row long, start int")
+    first_places = named.groupBy("one", "two").agg(F.min(F.struct("doc", "row", "start")).alias("place"))
+    stay = first_places.groupBy("place.row").agg(F.collect_list("place.start").alias("stay"))
+    joined = texts.join(lone.hint("merge"), "row", "left").join(stay.hint("merge"), "row", "left").select(
+        "text", "lone", "stay", "rest", "doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

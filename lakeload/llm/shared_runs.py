@@ -71,17 +71,19 @@ def runs_of(pieces: np.ndarray, width: int, window: int, first: np.ndarray) -> R
 
 
 def texts_of(docs: DataFrame, leave: tuple[str, ...] = ()) -> DataFrame:
-    """``(doc, text, rest)``: what the passes work on. A null id sorts behind all others; ``rest``
-    holds the other columns but those to ``leave`` out."""
+    """``(doc, row, text, rest)``: what the passes work on. ``doc`` only decides which place is earlier; a
+    null id sorts behind all others. ``row`` names the row in lists and joins: a hash of id and text, so
+    it is the same in every pass, different texts without an id or under one id are told apart, and
+    equal rows share their results. ``rest`` holds the other columns but those to ``leave`` out."""
     rest = [c for c in docs.columns if c.lower() not in ("text", *leave)]
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc"),
-                       F.col("text").cast("string").alias("text"),
+    doc, text = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), F.col("text").cast("string")
+    return docs.select(doc.alias("doc"), F.xxhash64(doc, text).alias("row"), text.alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in rest]).alias("rest"))
 
 
 def lone_runs(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[Runs, np.ndarray]]
               ) -> DataFrame:
-    """``(doc, lone)``: per document the runs, by first window, whose hash no other run has."""
+    """``(row, lone)``: per row the runs, by first window, whose hash no other run has."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -91,13 +93,13 @@ def lone_runs(texts: DataFrame, find: Callable[[np.ndarray, np.ndarray], tuple[R
                 start = np.where(runs.doubled, -1, runs.start - first[runs.text]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(runs.key.view(np.int64)), pa.array(ids[a + runs.text]), pa.array(start)],
-                    names=["key", "doc", "start"])
+                    names=["key", "row", "start"])
 
-    rows = texts.select("doc", "text").mapInArrow(scan, "key long, doc long, start int")
+    rows = texts.select("row", "text").mapInArrow(scan, "key long, row long, start int")
     alone = rows.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc").alias("doc"), F.min("start").alias("start")
+        F.count(F.lit(1)).alias("n"), F.min("row").alias("row"), F.min("start").alias("start")
     ).where("n = 1 and start >= 0")
-    return alone.groupBy("doc").agg(F.collect_list("start").alias("lone"))
+    return alone.groupBy("row").agg(F.collect_list("start").alias("lone"))
 
 
 def listed(column: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +115,15 @@ def without(runs: Runs, first: np.ndarray, row: np.ndarray, start: np.ndarray) -
     return Runs(runs.key[keep], runs.text[keep], runs.start[keep], runs.size[keep], runs.doubled[keep])
 
 
+def ranks(docs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Numbers that order rows by document and, where documents share an id, by row; equal for equal rows."""
+    order = np.lexsort((rows, docs))
+    docs, rows = docs[order], rows[order]
+    out = np.zeros(len(order), dtype=np.int64)
+    out[order[1:]] = np.cumsum((docs[1:] != docs[:-1]) | (rows[1:] != rows[:-1]))
+    return out
+
+
 def first_of_each(names: np.ndarray, docs: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Indices of the first place, by document and then start, of every name."""
     placed = ((docs[1:] > docs[:-1]) | (docs[1:] == docs[:-1]) & (at[1:] >= at[:-1])).all()

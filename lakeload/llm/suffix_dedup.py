@@ -96,9 +96,11 @@ def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
     """Stretches of a shard's strings that stand earlier in it (``one`` is null), and for runs spread
     over several shards the first place of each string with its name."""
     # Equal rows of the corpus bring the same run more than once.
-    places = np.lexsort((table["start"].to_numpy(), table["doc"].to_numpy()))
-    doc, start = table["doc"].to_numpy()[places], table["start"].to_numpy()[places]
-    table = table.take(places[np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))])
+    doc, start = sr.ranks(table["doc"].to_numpy(), table["row"].to_numpy()), table["start"].to_numpy()
+    places = np.lexsort((start, doc))
+    doc, start = doc[places], start[places]
+    fresh = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] != start[:-1]))
+    table, rank_of = table.take(places[fresh]), doc[fresh]
     raw, offsets = ts.text_buffer(table["text"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
     size = table["size"].to_numpy()
     # Texts are set apart by zeros; bytes count from one.
@@ -110,9 +112,8 @@ def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
     text = np.repeat(np.arange(len(size)), size)
     group_of = np.empty(len(symbols), dtype=np.int64)
     group_of[order] = group
-    doc = table["doc"].to_numpy()[text]
     start = table["start"].to_numpy()[text] + at - begin[text]
-    first = sr.first_of_each(group_of[at].astype(ts.U64), doc, start)
+    first = sr.first_of_each(group_of[at].astype(ts.U64), rank_of[text], start)
     again = np.ones(len(at) + 1, dtype=bool)
     again[first] = again[-1] = False
     follows = np.append(False, text[1:] == text[:-1])
@@ -124,7 +125,8 @@ def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
     place = np.concatenate([head, spread])
     none = pa.nulls(len(head), pa.int64())
     return pa.table({
-        "doc": doc[place], "start": start[place].astype(np.int32),
+        "doc": table["doc"].to_numpy()[text[place]], "row": table["row"].to_numpy()[text[place]],
+        "start": start[place].astype(np.int32),
         "size": np.append(count, np.ones(len(spread))).astype(np.int32),
         **{k: pa.chunked_array([none, pa.array(v.view(np.int64))]) for k, v in zip(("one", "two"), names)},
         "shard": np.full(len(place), table["shard"][0].as_py(), dtype=np.int32)})
@@ -133,7 +135,8 @@ def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
 def merge_shards(table: pa.Table) -> pa.Table:
     """Stretches as they are, and of the strings that several shards hold all places but the first."""
     named = table["one"].is_valid().to_numpy()
-    doc, start, size = (table[c].to_numpy() for c in ("doc", "start", "size"))
+    row, start, size = (table[c].to_numpy() for c in ("row", "start", "size"))
+    doc = sr.ranks(table["doc"].to_numpy(), row)
     out = [np.flatnonzero(~named)]
     where = np.flatnonzero(named)
     one, two, shard = (table[c].fill_null(0).to_numpy() for c in ("one", "two", "shard"))
@@ -151,7 +154,7 @@ def merge_shards(table: pa.Table) -> pa.Table:
         known[at[there]] = np.where(later, old, both)
         known = np.insert(known, at[~there], new[~there])
     rows = np.concatenate(out)
-    return pa.table({"doc": doc[rows], "start": start[rows], "size": size[rows]})
+    return pa.table({"row": row[rows], "start": start[rows], "size": size[rows]})
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -163,8 +166,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
     inside a character; ``n_spans`` counts the longest removed stretches.
 
     Null and empty texts are empty. A null ``doc_id`` comes after all others. Equal rows get equal
-    results; if texts differ under one ``doc_id``, either may keep what they share. An empty table
-    gives no rows.
+    results; if texts differ under one ``doc_id`` or have none, one of them keeps what they share. An
+    empty table gives no rows.
     """
     if length < 2 * PIECE:
         raise ValueError(f"strings have at least {2 * PIECE} bytes")
@@ -172,7 +175,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = ceil((n_bytes + 1) / SHARD_BYTES)
     lone = sr.lone_runs(texts, lambda data, offsets: byte_runs(data, offsets, length))
-    marked = texts.join(lone.hint("merge"), "doc", "left").select("doc", "text", "lone", "rest")
+    marked = texts.join(lone.hint("merge"), "row", "left").select("doc", "text", "lone", "row", "rest")
 
     def candidates(data: np.ndarray, offsets: np.ndarray, lists: pa.Array, a: int, b: int) -> sr.Runs:
         runs, first = byte_runs(data, offsets, length)
@@ -180,33 +183,35 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            ids, rows = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 runs = candidates(data, offsets, batch.column(2), a, b)
                 end = runs.start + runs.size + length - 1
                 one, two = (ts.span_hash(ts.prefix_hash(data, base), runs.start, end, base)
                             for base in (ts.BASE_A, ts.BASE_B))
-                doc, start = ids[a + runs.text], runs.start - offsets[runs.text]
-                new = sr.first_of_each(one, doc, start)
+                start = runs.start - offsets[runs.text]
+                new = sr.first_of_each(one, sr.ranks(ids[a:b], rows[a:b])[runs.text], start)
+                text = a + runs.text[new]
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c[new].view(np.int64)) for c in (runs.key, one, two)), pa.array(doc[new]),
+                    [*(pa.array(c[new].view(np.int64)) for c in (runs.key, one, two)), pa.array(ids[text]), pa.array(rows[text]),
                      pa.array(start[new].astype(np.int32)), pa.array(runs.size[new].astype(np.int32)),
-                     pa.array(runs.doubled[new])], names=["key", "one", "two", "doc", "start", "size", "doubled"])
+                     pa.array(runs.doubled[new])], names=["key", "one", "two", "doc", "row", "start", "size", "doubled"])
 
-    named = marked.mapInArrow(name, "key long, one long, two long, doc long, start int, size int, doubled boolean")
+    named = marked.mapInArrow(
+        name, "key long, one long, two long, doc long, row long, start int, size int, doubled boolean")
     # One value per run, whole in each of its uses, so Spark computes and shuffles the runs once. A join
     # on the key would filter nulls in some uses alone; filtering here keeps them equal.
     first_runs = named.where("key IS NOT NULL").groupBy("key", "one", "two").agg(
-        F.min(F.struct("doc", "start", "size", "doubled")).alias("run"))
+        F.min(F.struct("doc", "row", "start", "size", "doubled")).alias("run"))
 
     # Runs filed together with others of a different text, or repeating themselves, are compared.
     kinds = first_runs.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("run.doubled").alias("any"))
     unsure = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key").select(
-        "run.doc", "run.start", "run.size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
+        "run.row", "run.start", "run.size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
     part = F.when(F.col("parts") > 1, F.pmod("one", "parts")).otherwise(0)
-    parts = unsure.select("doc", F.struct("start", "size", "parts", F.pmod(
+    parts = unsure.select("row", F.struct("start", "size", "parts", F.pmod(
         F.xxhash64("key", part), F.lit(shards)).cast("int").alias("shard")).alias("run"))
-    wanted = parts.groupBy("doc").agg(F.collect_list("run").alias("runs"))
+    wanted = parts.groupBy("row").agg(F.collect_list("run").alias("runs"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,23 +223,23 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                 raw = data[ts.gather(offsets[row] + start, span)]
                 text = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [
                     None, pa.py_buffer(np.append(0, np.cumsum(span))), pa.py_buffer(raw.tobytes())])
-                ids = batch.column(0).slice(a, b - a).to_numpy()[row]
+                ids, rows = (batch.column(c).slice(a, b - a).to_numpy()[row] for c in (0, 3))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard), pa.array(ids), pa.array(start), pa.array(size), pa.array(spread),
-                     text.cast(pa.binary())], names=["shard", "doc", "start", "size", "parts", "text"])
+                    [pa.array(shard), pa.array(ids), pa.array(rows), pa.array(start), pa.array(size), pa.array(spread),
+                     text.cast(pa.binary())], names=["shard", "doc", "row", "start", "size", "parts", "text"])
 
-    fetched = texts.join(wanted.hint("merge"), "doc", "left").select("doc", "text", "runs", "rest").mapInArrow(
-        fetch, "shard int, doc long, start int, size int, parts int, text binary")
+    fetched = texts.join(wanted.hint("merge"), "row", "left").select("doc", "text", "runs", "row", "rest").mapInArrow(
+        fetch, "shard int, doc long, row long, start int, size int, parts int, text binary")
     compared = fetched.groupBy("shard").applyInArrow(
         lambda table: repeated_in_shard(table, length),
-        "doc long, start int, size int, one long, two long, shard int")
+        "doc long, row long, start int, size int, one long, two long, shard int")
     # Names are spread evenly, so equal ranges hold about as many; stretches go anywhere.
-    ranged = F.floor((F.coalesce("one", F.xxhash64("doc", "start")) / F.lit(2.0**64) + 0.5) * shards)
-    merged = compared.groupBy(ranged.alias("range")).applyInArrow(merge_shards, "doc long, start int, size int")
-    gone = merged.groupBy("doc").agg(F.collect_list(F.struct("start", "size")).alias("gone"))
-    stay = first_runs.groupBy("run.doc").agg(F.collect_list("run.start").alias("stay"))
-    joined = texts.join(lone.hint("merge"), "doc", "left").join(stay.hint("merge"), "doc", "left").join(
-        gone.hint("merge"), "doc", "left").select("text", "lone", "stay", "gone", "rest")
+    ranged = F.floor((F.coalesce("one", F.xxhash64("row", "start")) / F.lit(2.0**64) + 0.5) * shards)
+    merged = compared.groupBy(ranged.alias("range")).applyInArrow(merge_shards, "row long, start int, size int")
+    gone = merged.groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("gone"))
+    stay = first_runs.groupBy("run.row").agg(F.collect_list("run.start").alias("stay"))
+    joined = texts.join(lone.hint("merge"), "row", "left").join(stay.hint("merge"), "row", "left").join(
+        gone.hint("merge"), "row", "left").select("text", "lone", "stay", "gone", "rest", "doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,3 +61,12 @@ def test_odd_rows(spark):
     got = {(r["doc_id"], r["n_removed"]) for r in pd.remove_repeated_passages(docs).collect()}
     assert got == {(1, 0), (None, 40), (2, 0)}
     assert pd.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids(spark):
+    """One of the texts without an id, or under one id, keeps the passage they share at one place."""
+    shared = " ".join(f"w{i}" for i in range(40))
+    for doc in (None, 4):
+        rows = [(doc, f"{name} {shared} {name}") for name in ("a", "b", "c")] + [(doc, f"{shared} d")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+        assert sorted(r["n_removed"] for r in pd.remove_repeated_passages(docs).collect()) == [0, 40, 40, 40]

@@ -68,3 +68,13 @@ def test_odd_rows(spark):
     got = sorted((r["doc_id"] or 0, r["n_removed"]) for r in sd.remove_repeated_strings(docs).collect())
     assert got == [(0, len(text)), (1, 0), (1, 0), (2, 0)]
     assert sd.remove_repeated_strings(docs.limit(0)).count() == 0
+
+
+def test_missing_and_shared_ids(spark):
+    """One of the texts without an id, or under one id, keeps the string they share at one place."""
+    shared = "".join(chr(97 + i * i % 23) + str(i) for i in range(60))
+    for doc in (None, 4):
+        rows = [(doc, f"{name}{shared}{name}") for name in "ABC"] + [(doc, f"{shared}D")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+        got = sorted(r["n_removed"] for r in sd.remove_repeated_strings(docs).collect())
+        assert got == [0] + [len(shared)] * 3
