@@ -3,9 +3,10 @@
 A few vectors serve as pivots; every vector belongs to the cell of its nearest pivot. Per cell a
 summary is kept: its size and its radius. For a query the summaries bound its scores with all vectors
 of a cell from both sides. Cells that surely hold enough good vectors give a least score, and only
-cells that can reach it get a copy of the query. Data vectors are never copied. A large cell, say one
-around a vector that a third of all rows share, is split into blocks. Each block finds the best of its
-own vectors, and the best of those are the result.
+cells that can reach it get a copy of the query. A large cell, say one around a vector that a third of
+all rows share, is split into blocks, and so are the queries that need a cell. A task compares one
+block of vectors with one block of queries, so its memory does not grow with the table. It finds the
+best of its own vectors, and the best of those are the result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 32
@@ -96,7 +97,6 @@ def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
     summary = {(r["d"], r["cell"]): (r["n"], r["far"]) for r in placed.groupBy("d", "cell").agg(
         F.count(F.lit(1)).alias("n"), F.max("far").alias("far")).collect()}
     blocks = {key: ceil(n / block_rows) for key, (n, _) in summary.items()}
-    most = max(blocks.values(), default=1)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,20 +116,35 @@ def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
                 least = low[np.arange(len(x)), ranked[np.arange(len(x)), last]]
                 least[~enough.any(axis=1)] = -np.inf
                 row, cell = np.nonzero(high >= least[:, None])
-                copies = np.array([blocks[d, c] for c in cells])[cell]
-                row, cell = np.repeat(row, copies), np.repeat(cells[cell], copies)
-                block = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
                 taken = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
-                    [*taken.columns, pa.array(np.full(len(row), d, np.int32)), pa.array(cell.astype(np.int32)),
-                     pa.array(block.astype(np.int32))], names=["query", "wanted", "size", "place", "part"])
-
-    queries = rows.where(F.col("id") % every == 0).mapInArrow(
-        spread, "query long, wanted array<long>, size int, place int, part int")
-    split = F.create_map(*[F.lit(x) for (d, c), n in blocks.items() for x in (d * pivots + c, n)]) if most > 1 else None
-    parts = F.lit(1) if split is None else split[F.col("d") * pivots + F.col("cell")]
-    data = placed.select("id", "vector", "d", "cell", F.pmod(F.xxhash64("id"), parts).cast("int").alias("block"))
-    best = data.groupBy("d", "cell", "block").cogroup(queries.groupBy("size", "place", "part")).applyInArrow(
+                    [*taken.columns, pa.array(np.full(len(row), d, np.int32)),
+                     pa.array(cells[cell].astype(np.int32))], names=["query", "wanted", "size", "place"])
+
+    spread_out = rows.where(F.col("id") % every == 0).mapInArrow(
+        spread, "query long, wanted array<long>, size int, place int")
+    query_blocks = {(r["size"], r["place"]): ceil(r["n"] / block_rows) for r in spread_out.groupBy(
+        "size", "place").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def number_of(per_cell: dict[tuple[int, int], int], d: str, cell: str) -> Column:
+        """The cell's number of blocks; one where none is listed."""
+        several = [F.lit(x) for (size, c), n in per_cell.items() if n > 1 for x in (size * pivots + c, n)]
+        return F.coalesce(F.create_map(*several)[F.col(d) * pivots + F.col(cell)], F.lit(1)) if several else F.lit(1)
+
+    def own(name: str, n: Column) -> Column:
+        return F.pmod(F.xxhash64(name), n).cast("int")
+
+    def each(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    # Every block of vectors meets every block of queries of its cell.
+    n_data, n_queries = number_of(blocks, "d", "cell"), number_of(query_blocks, "d", "cell")
+    data = placed.select("id", "vector", "d", "cell", own("id", n_data).alias("block"), each(n_queries).alias("turn"))
+    n_data, n_queries = number_of(blocks, "size", "place"), number_of(query_blocks, "size", "place")
+    queries = spread_out.select("query", "wanted", "size", "place", each(n_data).alias("part"),
+                                own("query", n_queries).alias("series"))
+    best = data.groupBy("d", "cell", "block", "turn").cogroup(
+        queries.groupBy("size", "place", "part", "series")).applyInArrow(
         lambda key, left, right: best_in_block(key, left, right, k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -24,3 +24,19 @@ def test_matches_all_products(spark):
             assert r["rank"] == len(got[r["query_id"]])
         assert got == want
     assert kj.top_k(docs.limit(0), every=10, k=7).count() == 0
+
+
+def test_tasks_get_bounded_blocks(spark, monkeypatch):
+    """Many queries with one common vector need the same cell."""
+    compare = kj.best_in_block
+
+    def bounded(key, data, queries, k):
+        if max(data.num_rows, queries.num_rows) > 200:
+            raise ValueError(f"{data.num_rows} vectors and {queries.num_rows} queries in one task")
+        return compare(key, data, queries, k)
+
+    monkeypatch.setattr(kj, "best_in_block", bounded)
+    docs = spark.range(1000).selectExpr("id AS vec_id", "array(3L, 4L) AS vector")
+    got = kj.top_k(docs, every=2, k=3, block_rows=100).collect()
+    assert len(got) == 1500
+    assert sorted(r["vec_id"] for r in got if r["query_id"] == 998) == [0, 1, 2]
