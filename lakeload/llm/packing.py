@@ -57,7 +57,11 @@ def added_tokens(path: str) -> dict[bytes, int]:
     ids: from the JSON file of the same vocabulary beside the rank file, read once per worker."""
     if path not in _added:
         with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
-            _added[path] = {t["content"].encode(): t["id"] for t in json.load(file)["added_tokens"]}
+            text = file.read()
+        # Only this list is parsed: the vocabulary behind it would take up much of a worker's memory.
+        start = re.search(r'"added_tokens"\s*:\s*', text).end()
+        tokens, _ = json.JSONDecoder().raw_decode(text, start)
+        _added[path] = {t["content"].encode(): t["id"] for t in tokens}
     return _added[path]
 
 
