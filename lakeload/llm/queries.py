@@ -15,6 +15,7 @@ from lakeload.llm import (
     piece_codec,
     pseudonyms,
     quality_rules,
+    shard_tree,
     simhash_dedup,
     suffix_dedup,
     toxicity,
@@ -104,3 +105,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     whole = F.transform(x, lambda v: F.floor(v * 64).cast("long"))
     return knn_join.top_k(rows.where(finite).select("vec_id", whole.alias("vector")), every=20, k=20)
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
+    """The shard and the slot in it of every document, by its id, and where it goes with one more shard."""
+    tree = shard_tree.even_tree(shards)
+    text = F.coalesce("text", F.lit(""))
+    rows = shard_tree.deal(read_parquet_table(spark, data_dir, "documents"), tree).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard",
+        shard_tree.shard_of(F.col("doc_id"), shard_tree.with_new_shard(tree)).alias("grown_shard"))
+    return shard_tree.with_slots(rows).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
