@@ -15,6 +15,7 @@ from lakeload.llm import (
     piece_codec,
     pseudonyms,
     quality_rules,
+    ranked_search,
     shard_tree,
     simhash_dedup,
     suffix_dedup,
@@ -117,3 +118,38 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
         shard_tree.shard_of(F.col("doc_id"), shard_tree.with_new_shard(tree)).alias("grown_shard"))
     return shard_tree.with_slots(rows).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    return ranked_search.search(read_parquet_table(spark, data_dir, "documents"),
+                                read_parquet_table(spark, data_dir, "benchmark"))
+
+
+# Reference SQL (DuckDB) over the tables ``documents`` and ``benchmark``: every document is scored for
+# every item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH doc_terms AS (
+  SELECT doc_id, term, count(*) AS tf FROM (
+    SELECT doc_id, unnest(regexp_extract_all(
+      translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+      '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM documents)
+  GROUP BY ALL
+), item_terms AS (
+  SELECT item_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM benchmark
+), lengths AS (SELECT doc_id, CAST(sum(tf) AS BIGINT) AS n FROM doc_terms GROUP BY doc_id),
+corpus AS (SELECT count(*) AS docs, CAST(sum(n) AS BIGINT) AS terms FROM lengths),
+weights AS (
+  SELECT term, CAST(floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+  FROM doc_terms, corpus GROUP BY term, docs
+), scores AS (
+  SELECT item_id, doc_id, CAST(sum(w * (1000000000 * tf
+    // (1000 * tf + 8 * (25 + 75 * n * docs // corpus.terms)))) AS BIGINT) AS score
+  FROM item_terms JOIN doc_terms USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), corpus
+  GROUP BY item_id, doc_id
+)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
