@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["movie_links", "movie_meta", "viewers", "txn_docs", "txn_bronze", "txn_changes",
-          "load_specs"]
+          "load_specs", "documents", "benchmark"]
 
 
 def norm(v):
