@@ -7,8 +7,9 @@ so all tasks name alike without exchanging a dictionary. Whether a symbol ends a
 on the few words around it only: inside two equal passages the symbols are the same.
 
 Spark then exchanges names. Symbol borders that no other passage shares rule out the windows filed
-under them (see :mod:`lakeload.llm.shared_runs`). The windows that remain get a 96-bit name for their
-whole word sequence; per name the first place in the corpus stays and all others are removed.
+under them (see :mod:`lakeload.llm.shared_runs`). The runs of windows that remain get a 96-bit name for
+their whole word sequence, and only the first run of each name is looked into: its windows are named in
+the same way. Per name the first place in the corpus stays and all others are removed.
 """
 
 from __future__ import annotations
@@ -104,20 +105,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     texts = sr.texts_of(docs, ("n_words", "n_removed"))
     lone = sr.lone_runs(texts, lambda data, offsets: passage_runs(data, offsets, window))
 
-    def windows(data: np.ndarray, offsets: np.ndarray, lists: pa.Array, a: int, b: int
-                ) -> tuple[np.ndarray, np.ndarray]:
+    def shared(data: np.ndarray, offsets: np.ndarray, lists: pa.Array, a: int, b: int
+               ) -> tuple[sr.Runs, np.ndarray]:
         runs, first = passage_runs(data, offsets, window)
-        runs = sr.without(runs, first, *sr.listed(lists, a, b))
-        return ts.gather(runs.start, runs.size), np.repeat(runs.text, runs.size)
+        return sr.without(runs, first, *sr.listed(lists, a, b)), first
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def name(batches: Iterator[pa.RecordBatch], inside: bool) -> Iterator[pa.RecordBatch]:
+        """First places within each slice of all runs or, ``inside`` the listed runs, of all windows."""
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
-                at, text = windows(data, offsets, batch.column(2), a, b)
-                start, end, first = ts.words(data, offsets)
-                one, two = (ts.rolling(_word_names(data, start, end, base), window, base)[at]
-                            for base in (ts.BASE_A, ts.BASE_B))
+                runs, first = shared(data, offsets, batch.column(2), a, b)
+                at, text, size = runs.start, runs.text, runs.size
+                if inside:
+                    row, place = sr.listed(batch.column(4), a, b)
+                    chosen = np.isin(at, first[row] + place)
+                    at, text = ts.gather(at[chosen], size[chosen]), np.repeat(text[chosen], size[chosen])
+                    size = 1
+                start, end, _ = ts.words(data, offsets)
+                one, two = (ts.span_hash(ts.prefix_hash(_word_names(data, start, end, base), base),
+                                         at, at + size + window - 1, base) for base in (ts.BASE_A, ts.BASE_B))
                 start = (at - first[text]).astype(np.int32)
                 new = sr.first_of_each(one, sr.ranks(ids[a:b], rows[a:b])[text], start)
                 yield pa.RecordBatch.from_arrays(
@@ -125,18 +132,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
                      pa.array(ids[a + text[new]]), pa.array(rows[a + text[new]]), pa.array(start[new])],
                     names=["one", "two", "doc", "row", "start"])
 
-    # Both passes read the same columns, so Spark shuffles the texts once.
-    marked = texts.join(lone.hint("merge"), "row", "left").select("doc", "text", "lone", "row", "rest")
-    named = marked.mapInArrow(name, "one long, two int, doc long, row long, start int")
-    first_places = named.groupBy("one", "two").agg(F.min(F.struct("doc", "row", "start")).alias("place"))
-    stay = first_places.groupBy("place.row").agg(F.collect_list("place.start").alias("stay"))
-    joined = texts.join(lone.hint("merge"), "row", "left").join(stay.hint("merge"), "row", "left").select(
-        "text", "lone", "stay", "rest", "doc")
+    def first_places(named: DataFrame, column: str) -> DataFrame:
+        """``(row, column)``: per row the starts that are the first place of their name."""
+        places = named.groupBy("one", "two").agg(F.min(F.struct("doc", "row", "start")).alias("place"))
+        return places.groupBy("place.row").agg(F.collect_list("place.start").alias(column)).hint("merge")
+
+    # All passes read the same columns, so Spark shuffles the texts once.
+    schema = "one long, two int, doc long, row long, start int"
+    marked = texts.join(lone.hint("merge"), "row", "left")
+    heads = first_places(marked.select("doc", "text", "lone", "row", "rest").mapInArrow(
+        lambda batches: name(batches, False), schema), "heads")
+    stay = first_places(marked.join(heads, "row", "left").select("doc", "text", "lone", "row", "heads", "rest").mapInArrow(
+        lambda batches: name(batches, True), schema), "stay")
+    joined = marked.join(stay, "row", "left").select("text", "lone", "stay", "rest", "doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in ts.slices(batch.column(0), ts.SLICE_BYTES // 2):
-                at, _ = windows(data, offsets, batch.column(1), a, b)
+                runs, _ = shared(data, offsets, batch.column(1), a, b)
+                at = ts.gather(runs.start, runs.size)
                 start, end, first = ts.words(data, offsets)
                 row, place = sr.listed(batch.column(2), a, b)
                 again = at[~np.isin(at, first[row] + place)]
