@@ -67,9 +67,16 @@ def parse_document(text: Column | str) -> Column:
 
 
 def is_object(text: Column) -> Column:
-    """The text is one JSON object: white space around it is allowed, other text is not."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & alone, F.lit(False))
+    """The text is one JSON object: white space around it is allowed, other text is not.
+
+    As the only item of an array the text must give one item, and two with another one behind it. A text
+    that closes the array itself hides what follows and gives the same number both times.
+    """
+    def items(behind: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(behind)))
+
+    alone = text.rlike(r"^[ \t\r\n]*\{") & (items("]") == 1) & (items(",0]") == 2)
+    return F.coalesce(alone, F.lit(False))
 
 
 def _path(parts: list[str]) -> str:
@@ -175,15 +182,15 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def parse_raw(text: Column | str) -> Column:
-    """Struct of a document's top-level fields as text (``RAW_DOC_SCHEMA``); ``_corrupt`` is
-    set when the text is not valid JSON."""
+    """Struct of a document's top-level fields as text (``RAW_DOC_SCHEMA``), or null when the text is
+    not a JSON object; see :func:`raw_is_object` for those found out while parsing."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.from_json(text, RAW_DOC_SCHEMA, _JSON_OPTIONS)
+    return F.when(is_object(text), F.from_json(text, RAW_DOC_SCHEMA, _JSON_OPTIONS))
 
 
-def raw_is_object(text: Column, raw: Column) -> Column:
-    """The document text is a JSON object that parsed."""
-    return is_object(text) & raw.isNotNull() & raw["_corrupt"].isNull()
+def raw_is_object(raw: Column) -> Column:
+    """The document text was a JSON object that parsed."""
+    return raw.isNotNull() & raw["_corrupt"].isNull()
 
 
 def _is_wrapped(t: Column) -> Column:
@@ -285,5 +292,3 @@ def unwrap_raw_columns(raw: Column) -> list[Column]:
         raw["note"].alias("note"),
         raw_instant(raw["updated_at"]).alias("updated_at"),
     ]
-
-

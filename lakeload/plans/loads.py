@@ -230,11 +230,12 @@ def upsert_partitions(spark: SparkSession, name: str, source_rows: DataFrame, ke
     Affected partitions are those of the incoming rows and those holding a matched target row.
     One scan of the target's keys finds the latter; the rows themselves are read from the affected
     partitions alone. Their new contents (unmatched target rows plus the incoming rows that land
-    there) are staged first, then swapped in with a dynamic partition overwrite; untouched
-    partitions keep their files. An affected partition left without rows is removed, so a row that
+    there) are staged first, then swapped in with a dynamic partition overwrite, which the next run
+    finishes if this one stops; untouched partitions keep their files. An affected partition left without rows is removed, so a row that
     moved to another month appears only in its new partition. Each rewritten partition gets at most
     ``max_files_per_partition`` files if given, else as many as its size asks for.
     """
+    tables.finish_switch(spark, name)
     target = spark.table(name)
     parts_cols = tables.partition_columns(spark, name)
     source_rows = merge.conform(source_rows, target.columns, target.schema)
@@ -252,9 +253,7 @@ def upsert_partitions(spark: SparkSession, name: str, source_rows: DataFrame, ke
         return _ordered(target, target.columns), UpsertReport(mark, n_changes)
     kept = target.where(tables.in_partitions(parts_cols, affected_rows)).join(keys, key, "left_anti")
     new_rows = kept.select(*target.columns).unionByName(merge.replacements(changes, matched, key))
-    staged = _stage(new_rows.select(*target.columns), "staging/partitions")
-    tables.replace_partitions(spark, name, staged, affected_rows, parts_cols,
-                              max_files_per_partition)
+    tables.replace_partitions(spark, name, new_rows, affected_rows, parts_cols, max_files_per_partition)
     return _ordered(spark.table(name), target.columns), UpsertReport(mark, n_changes)
 
 

@@ -33,9 +33,29 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders that this process named and therefore may remove; nothing else ever is.
+_own_folders: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """Note a folder with a new, unique name as made by this run."""
+    _own_folders.add(path)
+    return path
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the shared root for one run of one job."""
-    return f"{shared_root(spark)}/{label}/{uuid.uuid4().hex}"
+    return own_folder(f"{shared_root(spark)}/{label}/{uuid.uuid4().hex}")
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this run made. One that an earlier run made stays, and the answer is false."""
+    if path not in _own_folders:
+        return False
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    _own_folders.discard(path)
+    return True
 
 
 def table_path(data_dir: str, name: str) -> str:

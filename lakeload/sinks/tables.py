@@ -4,8 +4,12 @@ A table is either a path (``bronze/movie_links``) or a catalog name (``bronze.tr
 Catalog tables are external Parquet tables whose contents live in a *version folder*: a reload
 writes the new rows into a fresh folder and only then points the catalog entry at it. Readers
 therefore see the earlier contents or the new ones, never a half-written mix, and a run that
-stops before the switch leaves the table as it was. Earlier version folders are kept; they are
-never deleted by this library.
+stops before the switch leaves the table as it was. Earlier version folders are kept until
+:func:`clean_versions` removes those that this run made.
+
+A change of some partitions happens inside the current version folder. Its rows are complete in a
+staging folder before the first partition is touched, and a note beside the versions tells which
+partitions they replace, so the next load finishes a change that was stopped.
 
 Partitions are found by listing the version folder, not kept one by one in the catalog. So changing
 the location of a partitioned table switches all its partitions in one step.
@@ -18,15 +22,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeload.session import shared_root
+from lakeload.session import own_folder, remove_own, run_dir, shared_root
 
 LAKE_ROOT_KEY = "lakeload.lake.root"
 # Whether a new table keeps a catalog entry, with a location of its own, for each partition.
@@ -82,9 +87,7 @@ def _files_layout(df: DataFrame, partition_by: tuple[str, ...], files: int | Non
                   max_files_per_partition: int | None) -> DataFrame:
     """Shape the rows so the write produces the intended number of files.
 
-    * ``files``: exactly that many tasks (and files, for an unpartitioned table), rows spread
-      evenly by a round-robin shuffle; every task writes a file even when it holds no rows only
-      if Spark needs it, so ``files`` is honoured for non-empty inputs.
+    * ``files``: that many tasks, rows spread evenly by a round-robin shuffle.
     * partitioned writes: rows are clustered by the partition columns, and adaptive execution
       splits partitions that are large and joins small ones, by their measured size. With
       ``max_files_per_partition``, at most that many tasks write a partition, by row hash.
@@ -110,15 +113,75 @@ def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if files and not partition_by and fmt == "parquet":
+        _fill_files(df.sparkSession, path, files, df.schema)
+
+
+def _fill_files(spark: SparkSession, path: str, files: int, schema: StructType) -> None:
+    """Spread the rows of a folder again if fewer than ``files`` of its files hold any.
+
+    A round-robin shuffle only leaves a task without rows if no task before it had ``files`` rows. So
+    there are few rows then, and numbering them in one task is cheap.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    filled = rows.select(F.col("_metadata.file_path")).distinct().count()
+    if filled == files:
+        return
+    staged = run_dir(spark, "staging/files")
+    place = F.row_number().over(Window.orderBy(F.monotonically_increasing_id())) - 1
+    rows.withColumn("_place", place).write.parquet(staged)
+    spread = spark.read.parquet(staged).repartitionById(files, (F.col("_place") % files).cast("int"))
+    spread.drop("_place").write.mode("overwrite").parquet(path)
+    remove_own(spark, staged)
 
 
 def overwrite_path(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                    files: int | None = None, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; every earlier partition goes, written or not.
 
-    ``df`` must not read from ``path`` itself: Spark clears the folder before it writes.
+    The new rows are complete in a folder beside the table before it takes the table's place, so a run
+    that stops while writing leaves the earlier rows readable. The earlier folder is moved aside; it is
+    removed if this run wrote it, and else kept under ``_earlier``. ``df`` may read from ``path``.
     """
-    write_folder(df, path, tuple(partition_by), files, fmt=fmt)
+    if fmt != "parquet":
+        # Table formats replace their contents in one step themselves.
+        write_folder(df, path, tuple(partition_by), files, fmt=fmt)
+        return
+    spark = df.sparkSession
+    finish_path_switch(spark, path)
+    root, _, name = path.rstrip("/").rpartition("/")
+    run = uuid.uuid4().hex
+    new, old = own_folder(f"{root}/_new/{name}-{run}"), f"{root}/_earlier/{name}-{run}"
+    write_folder(df, new, tuple(partition_by), files)
+    write_marker(spark, _path_note(path), {"new": new, "old": old})
+    finish_path_switch(spark, path)
+    if path in _written_paths:
+        remove_own(spark, own_folder(old))
+    _written_paths.add(path)
+
+
+# Path tables whose present contents this run wrote.
+_written_paths: set[str] = set()
+
+
+def _path_note(path: str) -> str:
+    root, _, name = path.rstrip("/").rpartition("/")
+    return f"{root}/_LAKELOAD_SWITCH_{name}"
+
+
+def finish_path_switch(spark: SparkSession, path: str) -> None:
+    """Put the complete new contents of a path table in place, also those an earlier run left."""
+    left = read_marker(spark, _path_note(path))
+    if not left:
+        return
+    fs, target = _hadoop_fs(spark, path)
+    new, old = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(left[k]) for k in ("new", "old"))
+    if fs.exists(new):
+        if fs.exists(target):
+            fs.mkdirs(old.getParent())
+            fs.rename(target, old)
+        fs.rename(new, target)
+    write_marker(spark, _path_note(path), {})
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -136,8 +199,42 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{lake_root(spark)}/{db or 'default'}.db/{table}"
 
 
+def versions(spark: SparkSession, name: str) -> dict[int, str]:
+    """Folders of a table's complete versions by number, oldest first, the current one included."""
+    found = {_version_number(d): d for d in list_dirs(spark, table_folder(spark, name))
+             if _version_number(d) and path_exists(spark, f"{d}/_LAKELOAD_COMMITTED")}
+    return dict(sorted(found.items()))
+
+
+def _version_number(folder: str) -> int:
+    """The number in a version folder's name, 0 for any other folder."""
+    found = re.fullmatch(r"v-([0-9]+)-[0-9a-f]{32}", folder.rstrip("/").rpartition("/")[2])
+    return int(found[1]) if found else 0
+
+
 def new_version_path(spark: SparkSession, name: str) -> str:
-    return f"{table_folder(spark, name)}/v-{uuid.uuid4().hex}"
+    """A folder for the next version; numbers of stopped runs are not used again."""
+    folder = table_folder(spark, name)
+    last = max(map(_version_number, list_dirs(spark, folder)), default=0)
+    return own_folder(f"{folder}/v-{last + 1:06d}-{uuid.uuid4().hex}")
+
+
+def clean_versions(spark: SparkSession, name: str, keep: int = 2) -> list[str]:
+    """Remove what this run wrote for a table and its ``keep`` newest versions do not use.
+
+    That covers older versions and the folders of loads that were stopped. The version that readers see
+    always stays. Returns the folders that could go too but were written by earlier runs: this
+    library removes nothing that it did not make in the same run.
+    """
+    if keep < 1:
+        raise ValueError("the newest version has to be kept")
+    finish_switch(spark, name)
+    current = table_location(spark, name).rstrip("/")
+    used = {os.path.basename(p) for p in [*list(versions(spark, name).values())[-keep:], current]}
+    root = table_folder(spark, name)
+    unused = [f"{root}/{os.path.basename(d)}" for d in list_dirs(spark, root)
+              if os.path.basename(d).startswith("v-") and os.path.basename(d) not in used]
+    return [d for d in unused if not remove_own(spark, d)]
 
 
 def register_version(spark: SparkSession, name: str, path: str, schema: StructType,
@@ -181,15 +278,25 @@ def _switch_note(spark: SparkSession, name: str) -> str:
     return f"{table_folder(spark, name)}/_LAKELOAD_SWITCH"
 
 
+def _partition_note(spark: SparkSession, name: str) -> str:
+    return f"{table_folder(spark, name)}/_LAKELOAD_PARTITIONS"
+
+
 def finish_switch(spark: SparkSession, name: str) -> bool:
     """Complete a switch of table ``name`` that an earlier run began and did not end.
 
     Loads call this first: a table that is missing gets the complete version that was being
-    registered.
+    registered, and partitions that were being replaced get their new rows.
     """
+    parts = read_marker(spark, _partition_note(spark, name))
+    if parts:
+        # A table that has been replaced since needs no old partitions.
+        if table_exists(spark, name) and table_location(spark, name) == parts["location"]:
+            _swap_partitions(spark, name, parts)
+        write_marker(spark, _partition_note(spark, name), {})
     left = read_marker(spark, _switch_note(spark, name))
     if not left:
-        return False
+        return bool(parts)
     register_version(spark, name, left["path"], StructType.fromJson(json.loads(left["schema"])),
                      tuple(left["partition_by"]), left["fmt"])
     return True
@@ -350,43 +457,61 @@ def _partition_literal(value, dtype: str) -> str:
     return str(value)
 
 
-def replace_partitions(spark: SparkSession, name: str, staged: DataFrame, affected: list,
+def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, affected: list,
                        partition_cols: list[str], max_files_per_partition: int | None = None) -> None:
-    """Swap staged rows into a partitioned catalog table, partition by partition.
+    """Give some partitions of a catalog table new rows; all others keep their files.
 
-    Partitions present in ``staged`` replace their current contents (dynamic overwrite); the
-    other ``affected`` partitions end up empty, which removes them from the table. Partitions not
-    named anywhere keep their files. ``staged`` must not read from the table itself.
+    Partitions that occur in ``rows`` get those rows, and the other ``affected`` ones disappear.
+    ``rows`` may read from the table: they are complete in a staging folder before it is touched.
+    From then on the change is noted, and :func:`finish_switch` can end it after a stop.
     """
     table_cols = [c.name for c in spark.catalog.listColumns(name)]
-    types = {c.name: c.dataType for c in spark.catalog.listColumns(name)}
-    shaped = _files_layout(staged.select(*table_cols), tuple(partition_cols), None,
-                           max_files_per_partition)
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        shaped.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set(key, before)
-    present = {tuple(r[c] for c in partition_cols)
-               for r in staged.select(*partition_cols).distinct().collect()}
-    data_cols = [c for c in table_cols if c not in partition_cols]
+    staged = run_dir(spark, "staging/partitions")
+    rows.select(*table_cols).write.parquet(staged)
+    change = {"location": table_location(spark, name), "staged": staged, "columns": partition_cols,
+              "affected": [[_plain(r[c]) for c in partition_cols] for r in affected],
+              "files": max_files_per_partition}
+    write_marker(spark, _partition_note(spark, name), change)
+    _swap_partitions(spark, name, change)
+    write_marker(spark, _partition_note(spark, name), {})
+    refresh(spark, name, rows)
+    remove_own(spark, staged)
+
+
+def _plain(value) -> str | None:
+    return None if value is None else str(value)
+
+
+def _swap_partitions(spark: SparkSession, name: str, change: dict) -> None:
+    """Carry out a noted change of partitions; doing it again changes nothing more."""
+    partition_cols = change["columns"]
+    columns = {c.name: c.dataType for c in spark.catalog.listColumns(name)}
+    staged = spark.read.schema(spark.table(name).schema).parquet(change["staged"]).select(*columns)
+    present = {tuple(_plain(v) for v in r) for r in staged.select(*partition_cols).distinct().collect()}
+    if present:
+        shaped = _files_layout(staged, tuple(partition_cols), None, change["files"])
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            shaped.write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
+    data_cols = [c for c in columns if c not in partition_cols]
     listed = lists_partitions(spark, name)
     empty_view = f"_empty_{uuid.uuid4().hex}"
     staged.select(*data_cols).limit(0).createOrReplaceTempView(empty_view)
-    for row in affected:
-        values = tuple(row[c] for c in partition_cols)
+    for values in map(tuple, change["affected"]):
         if values in present:
             continue
-        spec = ", ".join(f"`{c}` = {_partition_literal(v, types[c])}"
+        spec = ", ".join(f"`{c}` = {_partition_literal(v, columns[c])}"
                          for c, v in zip(partition_cols, values))
         spark.sql(f"INSERT OVERWRITE TABLE {quote(name)} PARTITION ({spec}) "
                   f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {empty_view}")
         if listed:
             spark.sql(f"ALTER TABLE {quote(name)} DROP IF EXISTS PARTITION ({spec})")
     spark.catalog.dropTempView(empty_view)
-    refresh(spark, name, staged)
+    spark.catalog.refreshTable(name)
 
 
 def append_partitions(spark: SparkSession, name: str, rows: DataFrame) -> None:
@@ -446,7 +571,8 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 *
             if "=" in piece:
                 k, v = piece.split("=", 1)
                 values[k] = None if v == "__HIVE_DEFAULT_PARTITION__" else v
-        files = max(1, size // target_file_bytes)
+        # Rows are split by hash; a tenth to spare keeps the smaller files above the target.
+        files = max(1, int(size // (1.1 * target_file_bytes)))
         counts.append(tuple(values.get(c) for c in parts) + (int(files),))
     schema = ", ".join(f"`{c}` string" for c in parts) + ", _files int"
     plan = spark.createDataFrame(counts, schema)

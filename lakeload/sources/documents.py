@@ -49,8 +49,15 @@ def read_json_lines(spark: SparkSession, path: str, doc_column: str = "doc") ->
     return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", doc_column)
 
 
+def accept_repeated_fields(spark: SparkSession) -> None:
+    """Let VARIANT values keep the last of several fields of one name, as the text reader does; by
+    default Spark refuses the whole document. The setting counts when a query runs, so it stays."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_parsed(docs: DataFrame, doc_column: str = "doc", parsed: str = "_v") -> DataFrame:
     """Add the VARIANT of each document (null where the text is not a JSON object)."""
+    accept_repeated_fields(docs.sparkSession)
     return docs.withColumn(parsed, extjson.parse_document(F.col(doc_column)))
 
 
@@ -70,11 +77,12 @@ def unwrap(docs: DataFrame, doc_column: str = "doc", keep_doc: bool = False) ->
     cols = extjson.unwrap_raw_columns(F.col("_r"))
     if keep_doc:
         cols = cols + [F.col("_doc").alias("doc")]
-    return parsed.where(extjson.raw_is_object(F.col("_doc"), F.col("_r"))).select(*cols)
+    return parsed.where(extjson.raw_is_object(F.col("_r"))).select(*cols)
 
 
 def count_unparsed(docs: DataFrame, doc_column: str = "doc") -> Column:
     """Aggregate expression: rows whose text is not a JSON object."""
+    accept_repeated_fields(docs.sparkSession)
     return F.count_if(extjson.parse_document(F.col(doc_column)).isNull())
 
 

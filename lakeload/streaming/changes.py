@@ -35,6 +35,7 @@ from pyspark.sql.types import (
 from lakeload.functions import extjson
 from lakeload.session import run_dir
 from lakeload.sinks import tables
+from lakeload.sources import documents
 
 CHANGE_SCHEMA = StructType([
     StructField("event_id", StringType()),
@@ -90,6 +91,7 @@ def event_facts(events: DataFrame) -> DataFrame:
     full document that is a JSON object); ``deletes``: it removes the document; otherwise it is
     a partial update carrying ``status`` / ``updated_at`` in ``updated_fields``.
     """
+    documents.accept_repeated_fields(events.sparkSession)
     parsed = events.select(
         *EVENT_COLUMNS,
         F.inline(F.array(F.struct(
@@ -97,7 +99,7 @@ def event_facts(events: DataFrame) -> DataFrame:
             extjson.parse_document(F.col("updated_fields")).alias("_u"),
         ))),
     )
-    has_full = extjson.raw_is_object(F.col("full_doc"), F.col("_r"))
+    has_full = extjson.raw_is_object(F.col("_r"))
     doc = F.struct(*extjson.unwrap_raw_columns(F.col("_r")))
     is_delete = F.col("operation") == "delete"
     anchor = is_delete | (F.col("operation").isin(*ANCHOR_OPS) & has_full) | (
@@ -306,15 +308,13 @@ def apply_batch(batch: DataFrame, batch_id: int, t: ApplyTables,
     recomputed = fold_state(touched_start, touched_history)
     untouched = state.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
     new_state = untouched.drop("bucket").unionByName(recomputed.select(*DOC_COLUMNS))
-    staged = _stage_rows(_bucketed(new_state, "_id", t.buckets), "staging/state")
-    tables.replace_partitions(spark, t.state, staged, [{"bucket": b} for b in touched], ["bucket"])
+    tables.replace_partitions(spark, t.state, _bucketed(new_state, "_id", t.buckets), [{"bucket": b} for b in touched], ["bucket"])
     if t.intervals:
         old = spark.table(t.intervals).where(in_buckets)
         kept = old.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_anti").drop("bucket")
         redone = status_history(touched_start, touched_history)
         rows = _bucketed(kept.unionByName(redone), "_id", t.buckets)
-        staged = _stage_rows(rows, "staging/intervals")
-        tables.replace_partitions(spark, t.intervals, staged, [{"bucket": b} for b in touched],
+        tables.replace_partitions(spark, t.intervals, rows, [{"bucket": b} for b in touched],
                                   ["bucket"])
     if hook:
         hook(batch_id, "applied")
