@@ -93,10 +93,7 @@ def document_full_load(spark: SparkSession, docs: DataFrame, name: str = BRONZE_
     deduplicated. Returns the table read back.
     """
     if tables.table_exists(spark, name):
-        leftovers = tables.unfinished_versions(spark, name)
-        if leftovers:
-            # A stopped run's folder was never switched in; readers never saw it.
-            print(f"{name}: {len(leftovers)} unfinished earlier load(s) found; they are ignored")
+        tables.clear_leftovers(spark, name)
     rows = unwrapped_batch(docs, calendar, drop, show)
     parts = ("year", "month") if calendar else ()
     if calendar and not drop:
@@ -187,11 +184,9 @@ def upsert_table(spark: SparkSession, name: str, source_rows: DataFrame, key: st
     tables.finish_switch(spark, name)
     exists = tables.table_exists(spark, name)
     target = spark.table(name) if exists else None
-    leftovers = tables.unfinished_versions(spark, name) if exists else []
-    if leftovers:
-        # A run stopped after staging and before the switch: its folder was never read, the
-        # table still holds its earlier rows, and this run starts again from them.
-        print(f"{name}: {len(leftovers)} unfinished earlier run(s) found; they are ignored")
+    if exists:
+        # A run that stopped before the switch left the table as it was; this one starts from there.
+        tables.clear_leftovers(spark, name)
     if target is not None:
         source_rows = merge.conform(source_rows, target.columns, target.schema)
     changes, mark = prepare_changes(target, source_rows, key, cursor_column, inclusive, order)
@@ -273,3 +268,36 @@ def register_bronze_target(spark: SparkSession, data_dir: str, name: str = BRONZ
     and later loads write new versions elsewhere instead of touching those files.
     """
     tables.register_external(spark, name, f"{data_dir}/txn_bronze.parquet")
+
+
+def backfill_month(spark: SparkSession, name: str, source_rows: DataFrame, year: int, month: int) -> DataFrame:
+    """Give one month of a table partitioned by ``year`` and ``month`` the source's rows of that month.
+
+    All table rows of that partition go, whatever their keys; rows of other months stay as they are, in
+    the same files, even under the same keys. The old month is there until the new one is complete. A
+    source without rows for the month leaves it empty. Returns the table read back.
+    """
+    tables.finish_switch(spark, name)
+    target = spark.table(name)
+    if tables.partition_columns(spark, name) != ["year", "month"]:
+        raise ValueError(f"{name} is not partitioned by year and month")
+    rows = merge.conform(source_rows, target.columns, target.schema).where(
+        (F.col("year") == year) & (F.col("month") == month))
+    tables.replace_partitions(spark, name, rows, [{"year": year, "month": month}], ["year", "month"])
+    return _ordered(spark.table(name), target.columns)
+
+
+def remove_rows(spark: SparkSession, name: str, gone: DataFrame, key: str) -> tuple[int, int]:
+    """Remove the rows of a catalog table whose ``key`` is in ``gone``; returns the row counts before
+    and after. In a partitioned table only partitions that lose rows are written again."""
+    table = spark.table(name)
+    before = table.count()
+    parts = tables.partition_columns(spark, name)
+    if parts:
+        hit = table.select(key, *parts).join(gone, key, "left_semi").select(*parts).distinct().collect()
+        if hit:
+            kept = table.where(tables.in_partitions(parts, hit)).join(gone, key, "left_anti")
+            tables.replace_partitions(spark, name, kept, hit, parts)
+    elif table.join(gone, key, "left_semi").limit(1).count():
+        tables.overwrite_table(table.join(gone, key, "left_anti").select(*table.columns), name)
+    return before, spark.table(name).count()

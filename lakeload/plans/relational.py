@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.operators import columns, cursor, merge
+from lakeload.operators.common import attach_totals
 from lakeload.plans import loads
 from lakeload.sinks import tables
-from lakeload.sources.relational import KeyRanges, RelationalSource
+from lakeload.sources.relational import KeyRanges, RelationalSource, even_ranges
 
 
 def source(table: str, data_dir: str | None = None, url: str | None = None,
@@ -65,6 +66,29 @@ def relational_range_read(spark: SparkSession, data_dir: str, n: int = 4,
     return src.read(spark, KeyRanges("id", int(lower), int(upper), n))
 
 
+def relational_full_load_ranges(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Copy all of ``movie_links`` to ``bronze/movie_links``, read in ``n`` ranges of ``movie_id`` with about
+    equally many rows each, and report them."""
+    return load_in_ranges(spark, source("movie_links", data_dir), raw_path(spark, "movie_links"), "movie_id", n)
+
+
+def load_in_ranges(spark: SparkSession, src: RelationalSource, path: str, key: str, n: int) -> DataFrame:
+    """Replace the path table at ``path`` with the whole source, read side by side in ``n`` even ranges of
+    its integer ``key``.
+
+    One row per range: ``range_no`` from 1 in key order, ``first_id``, ``last_id``, ``range_rows``, and
+    ``table_rows``, the row count of the table read back. A range without rows has no ids.
+    """
+    ranges = even_ranges(spark, src, key, n)
+    loaded = loads.relational_full_load(spark, src, path, ranges=ranges)
+    held = src.read(spark).groupBy(ranges.number(F.col(key)).alias("range_no")).agg(
+        F.min(key).alias("first_id"), F.max(key).alias("last_id"), F.count(F.lit(1)).alias("range_rows"))
+    numbers = spark.range(1, n + 1).select(F.col("id").cast("int").alias("range_no"))
+    report = numbers.join(held, "range_no", "left").select(
+        "range_no", "first_id", "last_id", F.coalesce("range_rows", F.lit(0)).alias("range_rows"))
+    return attach_totals(report, loaded.agg(F.count(F.lit(1)).alias("table_rows")))
+
+
 DROP_LIST = ("GENRES", "Budget", "no_such_column", "status.x")
 
 
@@ -142,6 +166,9 @@ def relational_upsert(spark: SparkSession, src: RelationalSource, name: str, key
 
 
 # Reference SQL (DuckDB) for the loads above, over the source tables registered as views.
+MOVIE_LINKS_RANGES_SQL = """SELECT CAST(tile AS INTEGER) AS range_no, min(movie_id) AS first_id,
+  max(movie_id) AS last_id, count(*) AS range_rows, (SELECT count(*) FROM movie_links) AS table_rows
+FROM (SELECT movie_id, ntile(4) OVER (ORDER BY movie_id) AS tile FROM movie_links) GROUP BY tile"""
 MOVIE_LINKS_SQL = "SELECT * FROM movie_links"
 MOVIE_META_SQL = "SELECT * FROM movie_meta"
 MOVIE_META_WITHOUT_BUDGET_SQL = "SELECT * EXCLUDE (budget) FROM movie_meta"

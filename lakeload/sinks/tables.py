@@ -24,6 +24,8 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -135,6 +137,19 @@ def _fill_files(spark: SparkSession, path: str, files: int, schema: StructType)
     remove_own(spark, staged)
 
 
+@contextmanager
+def staged(rows: DataFrame, label: str = "rows") -> Iterator[DataFrame]:
+    """The rows written once to the shared folder and read back, until the block ends. It cuts their lineage
+    and makes all steps in the block see the same rows."""
+    spark = rows.sparkSession
+    path = run_dir(spark, f"staging/{label}")
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        remove_own(spark, path)
+
+
 def overwrite_path(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
                    files: int | None = None, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``; every earlier partition goes, written or not.
@@ -590,6 +605,15 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 *
     return path
 
 
+def clear_leftovers(spark: SparkSession, name: str) -> None:
+    """Remove version folders of loads that stopped before readers saw them, if this run made them; the
+    others are named, so that they can be removed by hand."""
+    left = [d for d in unfinished_versions(spark, name)
+            if not remove_own(spark, f"{table_folder(spark, name)}/{os.path.basename(d)}")]
+    if left:
+        print(f"{name}: unfinished earlier loads, which no reader uses: {', '.join(left)}")
+
+
 def unfinished_versions(spark: SparkSession, name: str) -> list[str]:
     """Version folders of a table left by a run that stopped before switching the table to
     them: uncommitted ones, and committed ones newer than the table's current folder."""

@@ -61,20 +61,22 @@ def with_parsed(docs: DataFrame, doc_column: str = "doc", parsed: str = "_v") ->
     return docs.withColumn(parsed, extjson.parse_document(F.col(doc_column)))
 
 
-def unwrap(docs: DataFrame, doc_column: str = "doc", keep_doc: bool = False) -> DataFrame:
+def unwrap(docs: DataFrame, doc_column: str = "doc", keep_doc: bool = False,
+           keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed transaction rows from document text: one row per text that is a JSON object.
 
-    Repeats are kept. ``keep_doc`` also keeps the raw text (for tie-breaks and reports).
+    Repeats are kept. ``keep_doc`` also keeps the raw text (for tie-breaks and reports), and ``keep``
+    other columns of ``docs``.
 
     Each document is parsed once, by a single streaming JSON pass into text fields; the parse
     sits in a generator so the object filter and the column expressions share it instead of
     parsing again (see :func:`lakeload.functions.extjson.parse_raw`).
     """
     parsed = docs.select(
-        F.col(doc_column).alias("_doc"),
+        *keep, F.col(doc_column).alias("_doc"),
         F.inline(F.array(F.struct(extjson.parse_raw(F.col(doc_column)).alias("_r")))),
     )
-    cols = extjson.unwrap_raw_columns(F.col("_r"))
+    cols = [*keep, *extjson.unwrap_raw_columns(F.col("_r"))]
     if keep_doc:
         cols = cols + [F.col("_doc").alias("doc")]
     return parsed.where(extjson.raw_is_object(F.col("_r"))).select(*cols)
