@@ -166,9 +166,6 @@ def relational_upsert(spark: SparkSession, src: RelationalSource, name: str, key
 
 
 # Reference SQL (DuckDB) for the loads above, over the source tables registered as views.
-MOVIE_LINKS_RANGES_SQL = """SELECT CAST(tile AS INTEGER) AS range_no, min(movie_id) AS first_id,
-  max(movie_id) AS last_id, count(*) AS range_rows, (SELECT count(*) FROM movie_links) AS table_rows
-FROM (SELECT movie_id, ntile(4) OVER (ORDER BY movie_id) AS tile FROM movie_links) GROUP BY tile"""
 MOVIE_LINKS_SQL = "SELECT * FROM movie_links"
 MOVIE_META_SQL = "SELECT * FROM movie_meta"
 MOVIE_META_WITHOUT_BUDGET_SQL = "SELECT * EXCLUDE (budget) FROM movie_meta"

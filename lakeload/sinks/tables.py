@@ -565,20 +565,21 @@ def partition_sizes(spark: SparkSession, path: str) -> dict[str, int]:
     return sizes
 
 
-def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 * 1024 * 1024
-                  ) -> str:
+def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 * 1024 * 1024,
+                  rows: DataFrame | None = None) -> str:
     """Rewrite a partitioned catalog table so each partition is one file, or files of at least
     ``target_file_bytes`` where it is larger; rows and types are unchanged.
 
     File counts per partition come from the file listing (one number per partition, so the map
     is bounded by the partition count); rows are clustered by partition and a hash bucket below
     that count. The new layout goes to a fresh version folder and the table switches to it when
-    it is complete, so readers keep the old files until then.
+    it is complete, so readers keep the old files until then. ``rows`` are written instead of the
+    table's own if given, such as these without repeats.
     """
     parts = partition_columns(spark, name)
     location = table_location(spark, name)
     sizes = partition_sizes(spark, location)
-    df = spark.table(name)
+    df = spark.table(name) if rows is None else rows.select(*spark.table(name).columns)
     counts = []
     for rel, size in sizes.items():
         values = {}

@@ -1,27 +1,16 @@
-"""Change-stream processing for the transaction collection.
-
-Change events (insert, update, replace, delete) land as files; Structured Streaming reads them
-and a ``foreachBatch`` sink keeps the raw copy current. The design makes every micro-batch
-idempotent and the result independent of how the stream is split into batches:
-
-* each event is stored once in an event history keyed by ``event_id`` (repeated deliveries,
-  and a batch re-run after a restart, add nothing);
-* for the documents a batch touches, the state is *recomputed* from the start snapshot and the
-  document's whole stored history, ordered by ``(cluster_time, tick, event_id)``, so an event
-  that arrives late is applied in commit order, not arrival order;
-* the history, the snapshot and the state are partitioned by a hash bucket of the document key,
-  so a batch reads and rewrites only the buckets it touches.
-
-The fold of a document's events is expressed with aggregations (``max_by`` over the commit
-order), which Spark pre-reduces inside every task; no document's history is ever gathered in a
-Python loop.
+"""What change events do to the documents of a collection.
+
+An event fixes a whole document, removes it, or sets some of its fields. Per document, the result only
+depends on the last event of each sort in commit order. So events become *records* that keep just these,
+and records merge in any order and any number of times: a late event, a repeated delivery or a batch that
+runs again gives the same state. Merging is an aggregation that Spark starts inside every task.
+
+The jobs that keep tables current with a stream are in :mod:`lakeload.streaming.current` and
+:mod:`lakeload.streaming.history`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,8 +22,6 @@ from pyspark.sql.types import (
 )
 
 from lakeload.functions import extjson
-from lakeload.session import run_dir
-from lakeload.sinks import tables
 from lakeload.sources import documents
 
 CHANGE_SCHEMA = StructType([
@@ -116,49 +103,59 @@ def event_facts(events: DataFrame) -> DataFrame:
     )
 
 
+_SEQ = "struct<t:timestamp,k:int,e:string>"
+_STATUS, _UPDATED = f"struct<seq:{_SEQ},value:string>", f"struct<seq:{_SEQ},value:timestamp>"
+
+
+def start_records(start: DataFrame, key: str = "_id") -> DataFrame:
+    """Records of unwrapped documents, one per ``key``, that were there before any event."""
+    whole = F.struct(F.lit(None).cast(_SEQ).alias("seq"), F.lit(False).alias("deletes"),
+                     F.struct(*DOC_COLUMNS).alias("doc"))
+    # A place in commit order before all others: its parts are null, but it is not.
+    first = F.struct(F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("int").alias("k"),
+                     F.lit(None).cast("string").alias("e"))
+    return start.select(F.col(key).alias("doc_id"), whole.withField("seq", first).alias("anchor"),
+                        F.lit(None).cast(_STATUS).alias("status"), F.lit(None).cast(_UPDATED).alias("updated"))
+
+
+def event_records(events: DataFrame) -> DataFrame:
+    """One record per document of ``events``: the last event that fixes or removes it whole (``anchor``),
+    and the last partial updates of its ``status`` and change time (``updated``)."""
+    ev = event_facts(events)
+    return merge_records(ev.select(
+        "doc_id", F.when(F.col("anchor"), F.struct("seq", "deletes", "doc")).alias("anchor"),
+        F.when(F.col("partial") & F.col("has_status"), F.struct(
+            "seq", F.col("upd_status").alias("value"))).alias("status"),
+        F.when(F.col("partial") & F.col("has_updated_at"), F.struct(
+            "seq", F.col("upd_updated_at").alias("value"))).alias("updated")))
+
+
+def merge_records(records: DataFrame) -> DataFrame:
+    """One record per document: the latest of each part."""
+    return records.groupBy("doc_id").agg(
+        *[F.max_by(part, F.col(part)["seq"]).alias(part) for part in ("anchor", "status", "updated")])
+
+
+def state_sql(records: str) -> str:
+    """SQL for the documents present according to a table of records, in the unwrapped columns.
+
+    A partial update counts if it is later than the event that fixed the document.
+    """
+    later = {"status": "status", "updated_at": "updated"}
+    columns = [f"IF({later[c]}.seq > anchor.seq, {later[c]}.value, anchor.doc.{c}) AS {c}" if c in later
+               else f"anchor.doc.`{c}` AS `{c}`" for c in DOC_COLUMNS if c != "_id"]
+    parts = [f"max_by({part}, {part}.seq) AS {part}" for part in ("anchor", "status", "updated")]
+    return (f"SELECT doc_id AS _id, {', '.join(columns)} FROM (SELECT doc_id, {', '.join(parts)} "
+            f"FROM {records} GROUP BY doc_id) WHERE NOT anchor.deletes")
+
+
 def fold_state(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame:
-    """The documents present after applying ``events`` (each once) to ``start``, in commit order.
+    """The documents present after applying ``events`` to ``start``, in commit order.
 
-    ``start`` holds unwrapped documents, one per ``key``. Per document: the last anchor event
-    decides whether it exists and what it holds (a delete removes it); without one the start
-    row stands. Partial updates after that anchor then set ``status`` and ``updated_at`` from
-    their fields, the last one carrying each field winning, but only if the document exists.
+    ``start`` holds unwrapped documents, one per ``key``. Repeated deliveries change nothing.
     """
-    ev = event_facts(events)
-    anchors = ev.where("anchor").groupBy("doc_id").agg(
-        F.max_by(F.struct("deletes", "doc"), F.col("seq")).alias("a"),
-        F.max("seq").alias("aseq"),
-    )
-    partials = ev.where("partial").join(anchors.select("doc_id", "aseq"), "doc_id", "left").where(
-        F.col("aseq").isNull() | (F.col("seq") > F.col("aseq")))
-    status_seq = F.when(F.col("has_status"), F.col("seq"))
-    upd_seq = F.when(F.col("has_updated_at"), F.col("seq"))
-    sets = partials.groupBy("doc_id").agg(
-        F.max_by(F.col("upd_status"), status_seq).alias("p_status"),
-        F.max(status_seq).alias("p_status_seq"),
-        F.max_by(F.col("upd_updated_at"), upd_seq).alias("p_updated_at"),
-        F.max(upd_seq).alias("p_updated_seq"),
-    )
-    s = start.select(F.col(key).alias("doc_id"), F.struct(*DOC_COLUMNS).alias("s"))
-    joined = s.join(anchors, "doc_id", "full").join(sets, "doc_id", "left")
-    has_anchor = F.col("aseq").isNotNull()
-    exists = F.when(has_anchor, ~F.col("a.deletes")).otherwise(F.col("s").isNotNull())
-    base = F.when(has_anchor, F.col("a.doc")).otherwise(F.col("s"))
-    out = joined.where(exists).select("doc_id", base.alias("b"), "p_status", "p_status_seq",
-                                      "p_updated_at", "p_updated_seq")
-    cols = []
-    for c in DOC_COLUMNS:
-        if c == "_id":
-            cols.append(F.col("doc_id").alias("_id"))
-        elif c == "status":
-            cols.append(F.when(F.col("p_status_seq").isNotNull(), F.col("p_status"))
-                        .otherwise(F.col("b.status")).alias("status"))
-        elif c == "updated_at":
-            cols.append(F.when(F.col("p_updated_seq").isNotNull(), F.col("p_updated_at"))
-                        .otherwise(F.col("b.updated_at")).alias("updated_at"))
-        else:
-            cols.append(F.col(f"b.{c}").alias(c))
-    return out.select(*cols)
+    records = start_records(start, key).unionByName(event_records(events))
+    return start.sparkSession.sql(state_sql("{records}"), records=records)
 
 
 def timeline(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame:
@@ -226,127 +223,3 @@ def orphan_events(start: DataFrame, events: DataFrame, key: str = "_id") -> Data
     return tl.where(F.col("operation").isin("update", "replace", "delete") & ~F.col("exists_before")
                     ).select("event_id", "doc_id", "operation", "cluster_time",
                              F.col("full_doc").isNotNull().alias("has_full_doc"))
-
-
-# --------------------------------------------------------------------------------------------
-# The streaming apply job
-
-
-@dataclass
-class ApplyTables:
-    """Catalog tables of the apply job, all partitioned by ``bucket``."""
-
-    state: str = "bronze.transaction_current"
-    snapshot: str = "bronze.transaction_snapshot"
-    history: str = "bronze.transaction_change_history"
-    intervals: str | None = None
-    buckets: int | None = None
-
-    def bucket_count(self, start_rows: int) -> int:
-        """Buckets of about a million documents each (at most 4096), unless set."""
-        if self.buckets:
-            return self.buckets
-        return max(1, min(4096, -(-start_rows // 1_000_000)))
-
-
-def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", bucket_of(key, buckets))
-
-
-def init_apply_tables(spark: SparkSession, start: DataFrame, t: ApplyTables) -> None:
-    """Write the start snapshot, the initial state and an empty history, if not there yet.
-
-    The start rows are computed once and staged; the bucket count (when not given) comes from
-    the staged copy's row count, which Parquet answers from its footers. It is noted beside the
-    snapshot's versions, so that later runs hash documents into the same buckets.
-    """
-    note = f"{tables.table_folder(spark, t.snapshot)}/_LAKELOAD_BUCKETS"
-    if tables.table_exists(spark, t.snapshot):
-        t.buckets = tables.read_marker(spark, note)["buckets"]
-    else:
-        staged = _stage_rows(start.select(*DOC_COLUMNS), "staging/start")
-        if not t.buckets:
-            t.buckets = t.bucket_count(staged.count())
-        tables.write_marker(spark, note, {"buckets": t.buckets})
-        snap = _bucketed(staged, "_id", t.buckets)
-        tables.overwrite_table(snap, t.snapshot, ("bucket",), replace_schema=True)
-    if not tables.table_exists(spark, t.state):
-        tables.overwrite_table(spark.table(t.snapshot), t.state, ("bucket",), replace_schema=True)
-    if not tables.table_exists(spark, t.history):
-        empty = spark.createDataFrame([], CHANGE_SCHEMA).withColumn("bucket", F.lit(0).cast("int"))
-        tables.overwrite_table(empty, t.history, ("bucket",), replace_schema=True)
-    if t.intervals and not tables.table_exists(spark, t.intervals):
-        empty_events = spark.createDataFrame([], CHANGE_SCHEMA)
-        first = _bucketed(status_history(spark.table(t.snapshot).drop("bucket"), empty_events),
-                          "_id", t.buckets)
-        tables.overwrite_table(first, t.intervals, ("bucket",), replace_schema=True)
-
-
-def apply_batch(batch: DataFrame, batch_id: int, t: ApplyTables,
-                hook: Callable[[int, str], None] | None = None) -> None:
-    """Apply one micro-batch of change events; safe to run again for the same batch."""
-    spark = batch.sparkSession
-    fresh = _bucketed(first_deliveries(batch.select(*EVENT_COLUMNS)), "doc_id", t.buckets)
-    fresh = fresh.checkpoint(eager=True)
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    in_buckets = F.col("bucket").isin(touched)
-    stored = spark.table(t.history).where(in_buckets)
-    new_events = fresh.join(stored.select("event_id"), "event_id", "left_anti")
-    if hook:
-        hook(batch_id, "deduplicated")
-    tables.append_partitions(spark, t.history, new_events)
-    if hook:
-        hook(batch_id, "logged")
-    history = spark.table(t.history).where(in_buckets).drop("bucket")
-    docs = fresh.select("doc_id", "bucket").distinct()
-    start = spark.table(t.snapshot).where(in_buckets).drop("bucket")
-    state = spark.table(t.state).where(in_buckets)
-    touched_history = history.join(docs.select("doc_id"), "doc_id", "left_semi")
-    touched_start = start.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_semi")
-    recomputed = fold_state(touched_start, touched_history)
-    untouched = state.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_anti")
-    new_state = untouched.drop("bucket").unionByName(recomputed.select(*DOC_COLUMNS))
-    tables.replace_partitions(spark, t.state, _bucketed(new_state, "_id", t.buckets), [{"bucket": b} for b in touched], ["bucket"])
-    if t.intervals:
-        old = spark.table(t.intervals).where(in_buckets)
-        kept = old.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_anti").drop("bucket")
-        redone = status_history(touched_start, touched_history)
-        rows = _bucketed(kept.unionByName(redone), "_id", t.buckets)
-        tables.replace_partitions(spark, t.intervals, rows, [{"bucket": b} for b in touched],
-                                  ["bucket"])
-    if hook:
-        hook(batch_id, "applied")
-
-
-def _stage_rows(df: DataFrame, label: str) -> DataFrame:
-    path = run_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def run_apply(spark: SparkSession, start: DataFrame, landing: str, checkpoint: str,
-              t: ApplyTables | None = None, max_files_per_trigger: int | None = None,
-              hook: Callable[[int, str], None] | None = None) -> DataFrame:
-    """Run the apply job over everything that has landed, then stop; returns the state.
-
-    The query's checkpoint records each committed batch, so a stopped job resumes after the
-    last one; a batch cut short is re-run whole, which the idempotent batch logic absorbs.
-    """
-    t = t or ApplyTables()
-    init_apply_tables(spark, start, t)
-    stream = read_change_stream(spark, landing, max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda b, i: apply_batch(b, i, t, hook))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    # The batches wrote through their own sessions; list the tables' files afresh here.
-    for name in (t.state, t.history, t.intervals):
-        if name:
-            spark.catalog.refreshTable(name)
-    return spark.table(t.state).select(*DOC_COLUMNS)
-
-
