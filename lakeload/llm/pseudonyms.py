@@ -41,9 +41,9 @@ PATTERN = re.compile(r"""
   (?P<email>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
 | (?:(?i:token|secret|password|passwd|pwd|api[ _-]?key|access[ _-]?key)\s*[:=]\s*["']?)
   (?P<token>[A-Za-z0-9+/_-]{8,})
-| (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+| (?P<iban>\b(?i:[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)\b)
 | (?<![0-9.])(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]|\.[0-9])
-| (?<![0-9-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![0-9-])
+| (?<![0-9-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![0-9-])
 | (?<![0-9-])(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9-])
 | (?P<phone>\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])
    |(?<![0-9])(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9]))
@@ -76,20 +76,28 @@ def permute(value: int, size: int, key: bytes, tweak: str, back: bool = False) -
             return value
 
 
-def permute_characters(text: str, alphabets: list[str], key: bytes, tweak: str, back: bool) -> str:
-    """Replace the characters that have an alphabet, as one number of mixed radix."""
-    value, size = 0, 1
-    for c, letters in zip(text, alphabets):
-        if letters:
-            value, size = value * len(letters) + letters.index(c), size * len(letters)
-    value = permute(value, size, key, tweak, back)
-    out = []
-    for c, letters in zip(reversed(text), reversed(alphabets)):
-        if letters:
-            value, at = divmod(value, len(letters))
-            c = letters[at]
-        out.append(c)
-    return "".join(reversed(out))
+def permute_characters(text: str, key: bytes, tweak: str, back: bool) -> str:
+    """Replace letters and digits by others of their alphabets, as one number of mixed radix.
+
+    The alphabets follow from the text. So the permutation is repeated until they follow from the result as
+    well: texts of one class are permuted among themselves, and the way back reads the same alphabets.
+    """
+    alphabets = by_class(text)
+    while True:
+        value, size = 0, 1
+        for c, letters in zip(text, alphabets):
+            if letters:
+                value, size = value * len(letters) + letters.index(c), size * len(letters)
+        value = permute(value, size, key, tweak, back)
+        out = []
+        for c, letters in zip(reversed(text), reversed(alphabets)):
+            if letters:
+                value, at = divmod(value, len(letters))
+                c = letters[at]
+            out.append(c)
+        text = "".join(reversed(out))
+        if by_class(text) == alphabets:
+            return text
 
 
 def by_class(text: str) -> list[str]:
@@ -122,11 +130,9 @@ def replacement(kind: str, text: str, key: bytes, back: bool = False) -> str | N
     if kind == "email":
         # The last label stays, so the result is an address under an existing top-level name.
         head, dot, top = text.rpartition(".")
-        return permute_characters(head, by_class(head), key, kind, back) + dot + top
+        return permute_characters(head, key, kind, back) + dot + top
     if kind == "token":
-        if not any(c.isdigit() for c in text):
-            return None
-        return permute_characters(text, by_class(text), key, kind, back)
+        return permute_characters(text, key, kind, back)
     if kind == "ip":
         parts = [int(p) for p in text.split(".")]
         if max(parts) > 255 or any(len(p) > 1 and p[0] == "0" for p in text.split(".")):
@@ -134,39 +140,55 @@ def replacement(kind: str, text: str, key: bytes, back: bool = False) -> str | N
         number = permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind, back)
         return ".".join(map(str, number.to_bytes(4, "big")))
     if kind == "date":
-        iso = text[4] == "-"
-        # The month leads where the second number can only be a day.
-        month_first = not iso and int(text[3:5]) > 12
-        form = "%Y-%m-%d" if iso else "{2}{0}{3}{1}%Y".format(text[2], text[5], *(
-            ("%m", "%d") if month_first else ("%d", "%m")))
-        try:
-            day = dt.datetime.strptime(text, form).toordinal()
-        except ValueError:
-            return None
-        if not _FIRST_DAY <= day <= _LAST_DAY:
-            return None
-        while True:
-            day = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, kind, back) + _FIRST_DAY
-            # So that the pseudonym is read in the same order again.
-            if not month_first or dt.date.fromordinal(day).day > 12:
-                return dt.date.fromordinal(day).strftime(form)
+        return _other_date(text, key, back)
     if kind == "iban":
-        if _iban_rest(plain) != 1:
+        body = plain[4:].upper()
+        # One number can be written in either case; its pseudonym is the same but for the case.
+        lower = plain[4:] != body
+        if (lower and plain[4:] != body.lower()) or _iban_rest(plain) != 1 or not 2 <= int(plain[2:4]) <= 98:
             return None
-        body = permute_characters(plain[4:], by_class(plain[4:]), key, kind + plain[:2], back)
-        check = 98 - _iban_rest(plain[:2] + "00" + body)
-        return _refill(text, f"{plain[:2]}{check:02d}{body}")
+        country = plain[:2].upper()
+        body = permute_characters(body, key, kind + country, back)
+        check = 98 - _iban_rest(country + "00" + body)
+        return _refill(text, f"{plain[:2]}{check:02d}{body.lower() if lower else body}")
     if kind == "card":
         if luhn(plain) or len(set(plain)) == 1:
             return None
-        body = permute_characters(plain[:-1], [_DIGITS] * (len(plain) - 1), key, kind, back)
-        return _refill(text, body + str(-luhn(body + "0") % 10))
-    # Phone numbers keep their country code.
-    keep = len(re.match(r"\+[0-9]*", text)[0]) - 1 if text[0] == "+" else 0
+        while True:
+            body = permute_characters(plain[:-1], key, kind, back)
+            plain = body + str(-luhn(body + "0") % 10)
+            if len(set(plain)) > 1:
+                return _refill(text, plain)
+    # Phone numbers keep their country code, which no sign may part from the rest.
+    run = len(re.match(r"\+?[0-9]*", text)[0]) - 1 if text[0] == "+" else 0
+    keep = run if run <= 3 else 2
     if kind == "phone" and len(plain) - keep < 6:
         return None
-    return _refill(text, plain[:keep] + permute_characters(
-        plain[keep:], [_DIGITS] * (len(plain) - keep), key, kind, back))
+    return _refill(text, plain[:keep] + permute_characters(plain[keep:], key, kind, back))
+
+
+def _other_date(text: str, key: bytes, back: bool) -> str | None:
+    """Another day in the same form: order, signs and number of digits."""
+    signs = re.findall("[^0-9]", text)
+    numbers = text.split(signs[0]) if signs[0] == signs[1] else re.split("[^0-9]", text)
+    widths = [len(n) for n in numbers]
+    # The month leads where the second number can only be a day.
+    month_first = signs[0] != "-" and int(numbers[1]) > 12
+    order = (0, 1, 2) if signs[0] == "-" else (2, 0, 1) if month_first else (2, 1, 0)
+    try:
+        day = dt.date(*[int(numbers[i]) for i in order]).toordinal()
+    except ValueError:
+        return None
+    if not _FIRST_DAY <= day <= _LAST_DAY:
+        return None
+    while True:
+        day = permute(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, key, "date", back) + _FIRST_DAY
+        new = dt.date.fromordinal(day)
+        parts = dict(zip(order, (new.year, new.month, new.day)))
+        out = [f"{parts[i]:0{widths[i]}d}" for i in range(3)]
+        # So that the pseudonym is read in the same order again, and is as long.
+        if [len(n) for n in out] == widths and (not month_first or new.day > 12):
+            return out[0] + signs[0] + out[1] + signs[1] + out[2]
 
 
 def parts_to_try(kind: str, text: str) -> list[tuple[int, int]]:
@@ -175,7 +197,7 @@ def parts_to_try(kind: str, text: str) -> list[tuple[int, int]]:
     spans = [(0, len(text))]
     if kind == "iban":
         ends = [i + 1 for i, c in enumerate(text) if c.isalnum()]
-        length = IBAN_LENGTHS.get(text[:2], len(ends))
+        length = IBAN_LENGTHS.get(text[:2].upper(), len(ends))
         spans += [(0, ends[length - 1])] if length < len(ends) else []
     if kind == "card":
         groups = [m.span() for m in re.finditer("[0-9]+", text)]
@@ -194,7 +216,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
     differently then.
     """
     found: dict[str, int] = {}
-    # Every kind has a digit or an at sign; most texts have neither.
+    # Every kind has a digit, an at sign or the sign before a secret.
     match = PATTERN.search(text) if _ANY.search(text) else None
     out, done = [], 0
     while match:
@@ -210,7 +232,7 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, dict[s
     return "".join([*out, text[done:]]), found
 
 
-_ANY = re.compile(r"[0-9@]")
+_ANY = re.compile(r"[0-9@:=]")
 
 
 def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:

@@ -3,8 +3,10 @@
 All personal data and access tokens in this file are made up for the tests.
 """
 
+import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -39,6 +41,49 @@ def test_every_kind_keeps_its_format():
     assert ps.luhn("".join(filter(str.isdigit, ps.replacement("card", VALUES["card"], KEY)))) == 0
 
 
+def made_up(rng, kind):
+    """A random valid value of a kind."""
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    if kind == "token":
+        letters = rng.choice(["0123456789abcdef", "0123456789ABCDEF", "abcdef", "abcxyz", "aB3-_x/9"])
+        return "".join(rng.choice(letters) for _ in range(rng.randrange(8, 14)))
+    if kind == "email":
+        return f"{rng.choice(['a', 'fee', 'J.Doe', 'x_9'])}{digits(2)}@{rng.choice(['cafe', 'b-1', 'Mail'])}.example.org"
+    if kind == "date":
+        y, m, d = rng.randrange(1900, 2100), rng.randrange(1, 13), rng.randrange(1, 29)
+        return rng.choice([f"{y}-{m:02d}-{d:02d}", f"{d}/{m}/{y}", f"{d:02d}.{m:02d}.{y}", f"{m}/{d}/{y}", f"{m:02d}/{d}/{y}"])
+    if kind == "ip":
+        return ".".join(str(rng.randrange(256)) for _ in range(4))
+    if kind == "card":
+        body = digits(rng.choice([12, 15]))
+        return body + str(-ps.luhn(body + "0") % 10)
+    if kind == "iban":
+        body = digits(rng.randrange(11, 18)) if rng.random() < 0.5 else "WEST" + digits(14)
+        text = f"GB{98 - ps._iban_rest('GB00' + body):02d}{body}"
+        return text.lower() if rng.random() < 0.3 else text
+    return digits(3) + "-" + digits(2) + "-" + digits(4) if kind == "ssn" else rng.choice(
+        [f"+49 30 {digits(4)} {digits(3)}", f"+4930{digits(6)}", f"({digits(3)}) {digits(3)}-{digits(4)}"])
+
+
+@pytest.mark.parametrize("kind", ps.KINDS)
+def test_values_of_a_kind_never_share_a_pseudonym(kind):
+    rng = random.Random(kind)
+    values = {made_up(rng, kind) for _ in range(2000)}
+    new = {v: ps.replacement(kind, v, KEY) for v in values}
+    assert None not in new.values() and all(len(v) == len(n) or kind == "ip" for v, n in new.items())
+    assert len(set(new.values())) == len(values)
+    assert all(ps.replacement(kind, n, KEY, back=True) == v for v, n in new.items())
+
+
+def test_values_that_are_easy_to_miss():
+    for text, value in (("password: correcthorsebattery", "correcthorsebattery"), ("born 5/7/1984", "5/7/1984"),
+                        ("to de89370400440532013000 now", "de89370400440532013000"), ("call +493012345678", "3012345678")):
+        new, found = ps.pseudonymise(text, KEY)
+        assert value not in new and sum(found.values()) == 1 and len(new) == len(text), text
+    upper, lower = (ps.replacement("iban", v, KEY) for v in ("DE89370400440532013000", "de89370400440532013000"))
+    assert upper.lower() == lower
+
+
 def test_invalid_values_stay():
     text = "order 4539148803436468, day 1984-02-30, host 999.1.1.1, version 1.2.3, year 2024"
     assert ps.pseudonymise(text, KEY) == (text, {})
