@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType
 from lakeload.functions import text
 from lakeload.operators import graph
 from lakeload.plans import inputs
+from lakeload.sinks import tables
 
 
 def movie_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,35 @@ def movie_link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.with_sizes(comps, "movie_id", "component_id", "component_size")
 
 
+MERGED_MOVIES, MERGED_TRANSACTIONS = "bronze.movie_catalogue", "bronze.transaction_by_movie"
+_MERGED_FIELDS = ("title", "original_language", "genres", "release_date", "runtime_min")
+
+
+def movie_catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies entered twice as one record each, written with their transactions.
+
+    Each field comes from the group's most recently updated row that has it. Transactions of merged movies
+    name the surviving one, the smallest id. Returns the merged movies with their number of transactions.
+    """
+    groups = movie_link_components(spark, data_dir).select(F.col("movie_id").alias("id"), "component_id")
+    meta = inputs.table(spark, data_dir, "movie_meta").join(groups, "id", "left").withColumn(
+        "group", F.struct(F.col("component_id").isNull(), F.coalesce("component_id", "id")))
+    # Newest first, a missing change time last, then the smaller id.
+    rank = F.struct(F.col("updated_at"), -F.col("id"))
+    merged = meta.groupBy("group").agg(
+        F.min("id").alias("movie_id"), F.sort_array(F.collect_list("id")).alias("merged_ids"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in _MERGED_FIELDS]).drop("group")
+    tables.overwrite_table(merged, MERGED_MOVIES, replace_schema=True)
+    movies = spark.table(MERGED_MOVIES)
+    ids = movies.select(F.explode("merged_ids").alias("movie_id"), F.col("movie_id").alias("survivor"))
+    txns = inputs.txn_bronze(spark, data_dir)
+    renamed = txns.join(ids, "movie_id", "left").withColumn("movie_id", F.coalesce("survivor", "movie_id"))
+    tables.overwrite_table(renamed.select(*txns.columns), MERGED_TRANSACTIONS, replace_schema=True)
+    counts = spark.table(MERGED_TRANSACTIONS).groupBy("movie_id").agg(F.count(F.lit(1)).alias("txns"))
+    return movies.join(counts, "movie_id", "left").select(
+        "movie_id", "merged_ids", *_MERGED_FIELDS, F.coalesce("txns", F.lit(0)).alias("txns"))
+
+
 @F.pandas_udf(StringType())
 def nfc_casefold(s: pd.Series) -> pd.Series:
     """Unicode NFC normalisation then lower case, Arrow-batched; null stays null."""
@@ -88,3 +118,17 @@ VIEWER_IDENTITY_CLUSTERS_SQL = _components_sql(
 ).replace("SELECT node, component, count(*)",
           "SELECT node AS viewer_id, component AS cluster_id, count(*)").replace(
     "AS size FROM comp", "AS cluster_size FROM comp")
+
+_MERGED_FIELDS_SQL = ", ".join(
+    f"first({c} ORDER BY updated_at DESC NULLS LAST, id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _MERGED_FIELDS)
+MOVIE_CATALOGUE_MERGE_SQL = f"""WITH comps AS (SELECT * FROM ({MOVIE_LINK_COMPONENTS_SQL}) AS c(movie_id, component_id, n)),
+merged AS (
+  SELECT min(id) AS movie_id, list(id ORDER BY id) AS merged_ids, {_MERGED_FIELDS_SQL}
+  FROM movie_meta LEFT JOIN comps ON id = comps.movie_id
+  GROUP BY component_id, CASE WHEN component_id IS NULL THEN id END
+), counts AS (
+  SELECT ids.movie_id, count(*) AS txns
+  FROM (SELECT movie_id, unnest(merged_ids) AS old_id FROM merged) ids JOIN txn_bronze t ON t.movie_id = ids.old_id
+  GROUP BY ids.movie_id
+)
+SELECT merged.*, coalesce(txns, 0) AS txns FROM merged LEFT JOIN counts USING (movie_id)"""

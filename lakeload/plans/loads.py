@@ -126,6 +126,46 @@ def collection_full_load(spark: SparkSession, docs: DataFrame, collection: str,
     return _ordered(spark.table(name), rows.columns)
 
 
+def collection_upsert(spark: SparkSession, docs: DataFrame, collection: str, key: str, cursor_column: str,
+                      show: bool = True) -> DataFrame:
+    """Merge the changed documents of a collection of any shape into ``bronze.<collection>``.
+
+    Changed are documents whose ``cursor_column``, an instant, is at or after the table's greatest. Their
+    fields are inferred; new ones, nested too, are added to the table. A row with the same ``key`` takes all
+    values of its document. A value that does not fit the column it belongs to raises
+    :class:`~lakeload.sinks.tables.SchemaMismatchError`, and nothing is written. Returns the table.
+    """
+    name = f"bronze.{collection}"
+    tables.finish_switch(spark, name)
+    target = spark.table(name)
+    mark = cursor.high_water_mark(target, cursor_column)
+    changed_at = extjson.raw_instant(extjson.raw_member(F.col("doc"), cursor_column))
+    changed = docs.where(extjson.is_object(F.col("doc")) & (F.lit(mark.is_null) | (changed_at >= mark.literal())))
+    with tables.staged(changed.select("doc"), "documents") as batch:
+        n = batch.count()
+        if show:
+            print(f"upsert into {name}: mark={mark.value} changed documents={n}")
+        if not n:
+            return target
+        found = inference.read_inferred(batch)
+        schema = inference.widened(target.schema, found.schema)
+
+        def conformed(rows: DataFrame) -> list:
+            return [(inference.as_type(F.col(f"`{f.name}`"), rows.schema[f.name].dataType, f.dataType)
+                     if f.name in rows.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema]
+
+        lost = [F.count_if(F.col(f"`{f.name}`").isNotNull() & c.isNull()).alias(f.name)
+                for f, c in zip(schema, conformed(found)) if f.name in found.columns]
+        misfits = [c for c, count in found.agg(*lost).first().asDict().items() if count]
+        if misfits:
+            raise tables.SchemaMismatchError(f"values of other types in {name}: {', '.join(misfits)}")
+        changes, _ = prepare_changes(None, found.select(*conformed(found)), key, None, order=cursor_column)
+        merged = merge.upsert(target.select(*conformed(target)), changes, key, n)
+        parts = tuple(tables.partition_columns(spark, name))
+        tables.overwrite_table(merged, name, parts, replace_schema=True)
+    return _ordered(spark.table(name), schema.fieldNames())
+
+
 # --------------------------------------------------------------------------------------------
 # Incremental upserts
 

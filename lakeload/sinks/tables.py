@@ -347,12 +347,57 @@ def overwrite_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()
             raise SchemaMismatchError(f"reload of {name} refused: " + "; ".join(problems))
     path = new_version_path(spark, name)
     write_folder(df, path, tuple(partition_by), files, max_files_per_partition, fmt=fmt)
-    _mark_committed(spark, path)
-    ordered = _partition_columns_last(df.schema, tuple(partition_by))
-    register_version(spark, name, path, ordered, tuple(partition_by), fmt=fmt)
+    publish_version(spark, name, path, df.schema, tuple(partition_by), fmt)
     return path
 
 
+def publish_version(spark: SparkSession, name: str, path: str, schema: StructType,
+                    partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Show readers of a catalog table the rows that were written to one of its version folders."""
+    _mark_committed(spark, path, schema, partition_by)
+    register_version(spark, name, path, schema, partition_by, fmt=fmt)
+
+
+def restore_version(spark: SparkSession, name: str, number: int) -> DataFrame:
+    """Make the rows of an earlier version the table's rows again, as a new version.
+
+    All versions stay as they are, so this can be undone in the same way. A version that is not there, or
+    not any more, raises ``ValueError``, and the table stays as it is. Returns the table.
+    """
+    finish_switch(spark, name)
+    path = versions(spark, name).get(number)
+    if path is None:
+        raise ValueError(f"{name} has no version {number}")
+    note = read_marker(spark, f"{path}/_LAKELOAD_COMMITTED")
+    rows = read_path(spark, path, StructType.fromJson(json.loads(note["schema"])))
+    overwrite_table(rows, name, tuple(note["partition_by"]), replace_schema=True)
+    return spark.table(name)
+
+
+def register_folder(spark: SparkSession, folder: str, database: str = "bronze") -> list[str]:
+    """Make every Parquet table in a folder a catalog table of its subfolder's name, where it lies.
+
+    Partitions are found by listing, so a later run, or a refresh, picks up added and removed ones.
+    Folders without data files are skipped, as are hidden ones. A table of that name elsewhere loses its
+    catalog entry and keeps its files. Returns the names.
+    """
+    ensure_database(spark, database)
+    names = []
+    for path in sorted(list_dirs(spark, folder)):
+        table = path.rstrip("/").rpartition("/")[2]
+        if table[0] in "_." or not data_files(spark, path):
+            continue
+        names.append(f"{database}.{table}")
+        before = spark.conf.get(CATALOG_PARTITIONS_KEY)
+        spark.conf.set(CATALOG_PARTITIONS_KEY, "false")
+        try:
+            register_external(spark, names[-1], path)
+        finally:
+            spark.conf.set(CATALOG_PARTITIONS_KEY, before)
+        spark.catalog.refreshTable(names[-1])
+    return names
+
+
 def _partition_columns_last(schema: StructType, partition_by: tuple[str, ...]) -> StructType:
     data = [f for f in schema.fields if f.name not in partition_by]
     parts = [schema[c] for c in partition_by]
@@ -401,8 +446,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def _mark_committed(spark: SparkSession, path: str) -> None:
-    write_marker(spark, f"{path}/_LAKELOAD_COMMITTED", {"version": os.path.basename(path)})
+def _mark_committed(spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...]) -> None:
+    write_marker(spark, f"{path}/_LAKELOAD_COMMITTED",
+                 {"version": os.path.basename(path), "schema": schema.json(), "partition_by": list(partition_by)})
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
@@ -600,9 +646,7 @@ def compact_table(spark: SparkSession, name: str, target_file_bytes: int = 128 *
     shaped = joined.repartition(*[F.col(c) for c in parts], salt).drop("_files")
     path = new_version_path(spark, name)
     shaped.write.mode("overwrite").partitionBy(*parts).parquet(path)
-    _mark_committed(spark, path)
-    register_version(spark, name, path, _partition_columns_last(df.schema, tuple(parts)),
-                     tuple(parts))
+    publish_version(spark, name, path, df.schema, tuple(parts))
     return path
 
 

@@ -86,3 +86,22 @@ def read_inferred(docs: DataFrame, doc_column: str = "doc") -> DataFrame:
     rows = docs.where(extjson.is_object(F.col(doc_column))).select(
         F.inline(F.array(F.struct(parse.alias("_row")))))
     return rows.select(*[_plain(F.col("_row").getField(f.name), f.dataType).alias(f.name) for f in schema])
+
+
+def widened(old: StructType, new: StructType) -> StructType:
+    """The fields of both types, nested ones too; where they disagree on a type, the old one stays."""
+    fields = []
+    for f in old:
+        other = new[f.name].dataType if f.name in new.fieldNames() else None
+        both = isinstance(f.dataType, StructType) and isinstance(other, StructType)
+        fields.append(StructField(f.name, widened(f.dataType, other) if both else f.dataType))
+    return StructType(fields + [f for f in new if f.name not in old.fieldNames()])
+
+
+def as_type(value: Column, have: DataType, want: DataType) -> Column:
+    """A value in a wider type: fields that it lacks are null. What does not fit the type is null too."""
+    if isinstance(have, StructType) and isinstance(want, StructType):
+        fields = [(as_type(value.getField(f.name), have[f.name].dataType, f.dataType)
+                   if f.name in have.fieldNames() else F.lit(None).cast(f.dataType)).alias(f.name) for f in want]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value if have == want else value.try_cast(want)
