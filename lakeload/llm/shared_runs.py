@@ -23,6 +23,8 @@ from lakeload.llm import textscan as ts
 
 TOP = ts.U64(2**64 - 1)
 LAST_ID = 2**63 - 1
+# Windows of a run; longer ones are cut.
+MOST_WINDOWS = 1 << 15
 
 
 @dataclass
@@ -58,6 +60,12 @@ def runs_of(pieces: np.ndarray, width: int, window: int, first: np.ndarray) -> R
     head[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1])
     begin = np.flatnonzero(head)
     size = np.diff(np.append(begin, len(at)))
+    if len(size) and size.max() > MOST_WINDOWS:
+        # A text that repeats itself can be one run; its pieces can be dealt to several tasks.
+        pieces_of = -(-size // MOST_WINDOWS)
+        step = ts.gather(np.zeros(len(size), np.int64), pieces_of) * MOST_WINDOWS
+        begin, end = np.repeat(begin, pieces_of) + step, np.repeat(begin + size, pieces_of)
+        size = np.minimum(end - begin, MOST_WINDOWS)
     key, start = least[begin], at[begin]
     doubled = np.zeros(len(begin), dtype=bool)
     for a in range(0, len(begin), 1 << 15):

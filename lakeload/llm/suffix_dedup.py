@@ -27,7 +27,9 @@ from lakeload.llm import textscan as ts
 
 LENGTH = 100
 PIECE = 16
-SHARD_RUNS = 6000  # of about 150 bytes each
+SHARD_RUNS, RUN_BYTES = 6000, 150  # in a shard; longer runs count as several
+# Symbols compared together, and most of one pair.
+_COMPARED, _WIDEST = 1 << 20, 1 << 16
 SHARD_BYTES = 4 << 20  # of the corpus, a part of which reaches the shard
 
 
@@ -76,13 +78,16 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     start = np.flatnonzero(counted)
     length = np.zeros(len(start), dtype=np.int64)
     live = np.flatnonzero(before[start] >= 0)
+    padded = np.append(symbols, np.zeros(_WIDEST, symbols.dtype))
     while len(live):
-        a, b = start[live] + length[live], before[start[live]] + length[live]
-        fit = (a < n) & (b < n)
-        same = np.zeros(len(live), dtype=bool)
-        same[fit] = (symbols[a[fit]] == symbols[b[fit]]) & (symbols[a[fit]] != 0)
-        live = live[same]
-        length[live] += 1
+        # The fewer pairs are left, the more symbols of each are compared at once.
+        width = min(max(_COMPARED // len(live), 1), _WIDEST)
+        ahead = np.lib.stride_tricks.sliding_window_view(padded, width)
+        a, b = (ahead[np.minimum(at + length[live], n)] for at in (start[live], before[start[live]]))
+        same = (a == b) & (a != 0)
+        whole = same.all(axis=1)
+        length[live] += np.where(whole, width, same.argmin(axis=1))
+        live = live[whole]
     last = np.cumsum(counted) - 1
     return np.maximum(length[last] - (at - start[last]), 0)[order]
 
@@ -205,9 +210,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
         F.min(F.struct("doc", "row", "start", "size", "doubled")).alias("run"))
 
     # Runs filed together with others of a different text, or repeating themselves, are compared.
-    kinds = first_runs.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("run.doubled").alias("any"))
+    kinds = first_runs.groupBy("key").agg(
+        F.count(F.lit(1)).alias("kinds"), F.max("run.doubled").alias("any"),
+        F.sum(F.col("run.size") + length).alias("bytes"))
     unsure = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key").select(
-        "run.row", "run.start", "run.size", "key", F.ceil(F.col("kinds") / shard_runs).cast("int").alias("parts"), "one")
+        "run.row", "run.start", "run.size", "key", F.ceil(
+            F.greatest("kinds", F.col("bytes") / RUN_BYTES) / shard_runs).cast("int").alias("parts"), "one")
     part = F.when(F.col("parts") > 1, F.pmod("one", "parts")).otherwise(0)
     parts = unsure.select("row", F.struct("start", "size", "parts", F.pmod(
         F.xxhash64("key", part), F.lit(shards)).cast("int").alias("shard")).alias("run"))

@@ -62,6 +62,23 @@ def test_matches_plain_search(spark):
         assert got == want
 
 
+def test_long_texts_that_repeat_themselves(spark):
+    """Their runs are longer than one piece and than a shard."""
+    unit = "".join(random.Random(3).choice("abcdef") for _ in range(700))
+    rows = [(1, "a" * 80_000), (2, unit * 120), (3, "b" + unit[5:] * 60 + "a" * 300), (4, unit[:99])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = brute(rows, 100)
+    got = sd.remove_repeated_strings(docs, shard_runs=50).collect()
+    assert {r["doc_id"]: (bytes(r["text"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got} == want
+
+
+def test_common_prefix_of_a_million_symbols():
+    symbols = np.append(np.ones(1_000_000, np.int16), [2, 0]).astype(np.int16)
+    order = np.append([1_000_001], np.append(np.arange(1_000_000), 1_000_000))
+    common = sd.common_prefixes(symbols, order)
+    assert common[2:1_000_001].tolist() == list(range(999_999, 0, -1))
+
+
 def test_odd_rows(spark):
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(60))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text + "!"), (2, None)], "doc_id long, text string")
