@@ -2,6 +2,8 @@
 
 Each stage takes the documents its predecessor kept and returns a DataFrame that is written before
 the next one reads it, so a lost executor or a stopped run costs one stage at most.
+
+Rows may lack an id or share one. An empty table passes through all stages and gives no sequences.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ def _as_documents(docs: DataFrame, like: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or full of symbols."""
+    """Drop documents that are too short, repetitive or full of symbols; null and empty texts are too short."""
     return quality_rules.keep_good(docs)
 
 
@@ -30,31 +32,32 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep exactly one row of each group of near-duplicates, one with the smallest id.
 
     Ids can be missing or shared, so rows are told apart by a number of their own. It is written with
-    them, since it could differ each time it is computed.
+    them, since it could differ each time it is computed. Documents without words form one group.
     """
     path = f"{run_dir(spark, 'corpus')}/numbered"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = simhash_dedup.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "component_id")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id").hint("merge"), "_row").groupBy("component_id").agg(
-        F.min(place).alias("first")).select("first._row")
-    return rows.join(first.hint("merge"), "_row", "left_semi").select(*docs.columns)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(
+        F.col("doc_id").alias("row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc.doc_id").hint("merge"), "row").groupBy("component_id").agg(
+        F.min(place).alias("first")).select("first.row")
+    return rows.join(first.hint("merge"), "row", "left_semi").select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of twenty or more words that stand earlier in the corpus."""
+    """Cut passages of twenty or more words that stand earlier in the corpus; all rows stay."""
     return _as_documents(passage_dedup.remove_repeated_passages(docs), docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format."""
+    """Replace personal data by pseudonyms of the same format; all rows stay."""
     return _as_documents(pseudonyms.with_pseudonyms(docs, spark.conf.get(PSEUDONYM_KEY, "trial")), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into windows of 1,024 tokens with an even mixture of sources."""
+    """Pack what is left into windows of 1,024 tokens with an even mixture of sources. A null text counts
+    as empty and leaves its closing token."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 

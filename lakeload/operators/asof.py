@@ -30,25 +30,27 @@ def last_reference_before(rows: DataFrame, group: list[str], order: list[Column]
     ordered = ordered.checkpoint(eager=True)
     cols = ordered.columns
 
+    def keys(pdf):
+        return pdf[group].astype(str).agg("\x1f".join, axis=1)
+
+    # Both scans take one batch at a time and remember the last group with its last reference row.
     def summarize(batches):
         from pyspark import TaskContext
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pid = TaskContext.get().partitionId()
-        key = pdf[group].astype(str).agg("\x1f".join, axis=1)
-        last_key = key.iloc[-1]
-        tail = pdf[key == last_key]
-        refs = tail[~tail[is_probe]]
-        yield pd.DataFrame({
-            "pid": [pid],
-            "first_key": [key.iloc[0]],
-            "last_key": [last_key],
-            "whole": [bool((key == last_key).all())],
-            "ref_id": [refs[ref_id].iloc[-1] if len(refs) else None],
-            "ref_time": [refs[ref_time].iloc[-1] if len(refs) else None],
-        })
+        first = last = None
+        ref = (None, None)
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            key = keys(pdf)
+            first = key.iloc[0] if first is None else first
+            if key.iloc[-1] != last:
+                last, ref = key.iloc[-1], (None, None)
+            refs = pdf[(key == last) & ~pdf[is_probe].astype(bool)]
+            if len(refs):
+                ref = refs[ref_id].iloc[-1], refs[ref_time].iloc[-1]
+        if first is not None:
+            yield pd.DataFrame({"pid": [TaskContext.get().partitionId()], "first_key": [first], "last_key": [last],
+                                "whole": [first == last], "ref_id": [ref[0]], "ref_time": [ref[1]]})
 
     summary_schema = ("pid int, first_key string, last_key string, whole boolean, "
                       "ref_id string, ref_time long")
@@ -78,29 +80,26 @@ def last_reference_before(rows: DataFrame, group: list[str], order: list[Column]
 
     def scan(batches):
         from pyspark import TaskContext
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        key = pdf[group].astype(str).agg("\x1f".join, axis=1)
-        is_ref = ~pdf[is_probe].astype(bool)
-        cand_id = pdf[ref_id].where(is_ref)
-        cand_time = pdf[ref_time].where(is_ref).astype("float64")
-        match_id = cand_id.groupby(key).ffill()
-        match_time = cand_time.groupby(key).ffill()
         carry = carry_b.value.get(TaskContext.get().partitionId())
-        if carry is not None:
-            # The first group continues from earlier tasks: until its own first reference
-            # row, it sees the reference carried over.
-            seeded = (key == carry[0]) & match_id.isna()
-            match_id = match_id.where(~seeded, carry[1])
-            match_time = match_time.where(~seeded, float(carry[2]))
-        probes = pdf[is_probe].astype(bool)
-        out = pdf[probes].copy()
-        out["match_id"] = match_id[probes].values
-        out["match_time"] = match_time[probes].values
-        out["match_time"] = out["match_time"].astype("Int64")
-        yield out
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            key, probes = keys(pdf), pdf[is_probe].astype(bool)
+            match_id = pdf[ref_id].where(~probes).groupby(key).ffill()
+            match_time = pdf[ref_time].where(~probes).astype("float64").groupby(key).ffill()
+            if carry is not None:
+                # The first group goes on from earlier rows: until its own first reference row, it
+                # sees the one carried over.
+                seeded = (key == carry[0]) & match_id.isna()
+                match_id = match_id.where(~seeded, carry[1])
+                match_time = match_time.where(~seeded, float(carry[2]))
+            known = match_id.notna().iloc[-1]
+            carry = (key.iloc[-1], match_id.iloc[-1], match_time.iloc[-1]) if known else None
+            out = pdf[probes].copy()
+            out["match_id"] = match_id[probes].values
+            out["match_time"] = match_time[probes].values
+            out["match_time"] = out["match_time"].astype("Int64")
+            yield out
 
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
     out_schema += ", match_id string, match_time long"
