@@ -94,7 +94,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document because the same 100 bytes stand earlier in the corpus, and a
     digest of the bytes that stay."""
-    kept = suffix_dedup.remove_repeated_strings(read_parquet_table(spark, data_dir, "documents"))
+    docs = read_parquet_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = suffix_dedup.remove_repeated_strings(docs)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
 
 

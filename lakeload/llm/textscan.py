@@ -2,7 +2,7 @@
 
 A task receives Arrow batches. Each batch's text column is one UTF-8 buffer with offsets, so all
 its documents can be scanned at once instead of row by row. ``slices`` cuts a batch into runs of
-whole documents of about a megabyte, which bounds the memory of the numpy temporaries however long
+whole documents of about two megabytes, which bounds the memory of the numpy temporaries however long
 a batch is; a single longer text forms a slice of its own.
 
 Hashes are polynomials over the ring of 64-bit integers. With an odd base every power has an
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 U64 = np.uint64
 # Two odd bases: spans that must be told apart beyond doubt take both hashes.
 BASE_A = 0x9E3779B97F4A7C15
