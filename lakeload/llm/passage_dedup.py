@@ -6,10 +6,13 @@ in the other. A symbol's name is a hash of the words it stands for and its half
 so all tasks name alike without exchanging a dictionary. Whether a symbol ends at some place depends
 on the few words around it only: inside two equal passages the symbols are the same.
 
-Spark then exchanges names. Symbol borders that no other passage shares rule out the windows filed
-under them (see :mod:`lakeload.llm.shared_runs`). The runs of windows that remain get a 96-bit name for
-their whole word sequence, and only the first run of each name is looked into: its windows are named in
-the same way. Per name the first place in the corpus stays and all others are removed.
+Spark exchanges names in rounds. Symbol borders that no other passage shares rule out the windows
+filed under them (see :mod:`lakeload.llm.shared_runs`). The runs of windows that remain are the letters of
+a shorter text, whose neighbouring pairs are joined in the same way to long symbols. A round names all
+long symbols of the corpus, by 96 bits of their whole word sequence, and finds the first place of each
+name. Only there the next round looks at the runs inside, and the last one at the windows inside the
+first run of each name: what lies in a symbol that stands earlier stands earlier too. Per window the
+first place in the corpus stays and all others are removed.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ from lakeload.llm import textscan as ts
 WINDOW_WORDS = 20
 # Words on either side that decide whether a symbol ends at a place, and the longest symbol.
 CONTEXT, LONGEST = 5, 4
+# Rounds that join pairs of runs. Each joins about a quarter of the pairs: five or six runs make a symbol.
+PAIR_ROUNDS = 6
 
 
 def symbol_borders(names: np.ndarray, prefix: np.ndarray) -> np.ndarray:
@@ -51,6 +56,24 @@ def symbol_borders(names: np.ndarray, prefix: np.ndarray) -> np.ndarray:
     return border
 
 
+def joined_runs(names: np.ndarray, apart: np.ndarray, rounds: int) -> np.ndarray:
+    """Index of the first run of every symbol after ``rounds`` of joining pairs.
+
+    No symbol reaches over a run that stands ``apart`` from the one before it. Fewer rounds divide the
+    symbols of more rounds.
+    """
+    start = np.arange(len(names))
+    if not rounds or not len(names):
+        return start
+    prefix = ts.prefix_hash(names)
+    for turn in range(rounds):
+        end = np.append(start[1:], len(names))
+        half = ts.mix(ts.span_hash(prefix, start, end) + ts.U64(turn)) >> ts.U64(63)
+        pair = (half[:-1] == 0) & (half[1:] == 1) & ~apart[start[1:]]
+        start = start[np.append(True, ~pair)]
+    return start
+
+
 def _word_names(data: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     return ts.span_hash(ts.prefix_hash(data, base), start, end, base)
 
@@ -110,21 +133,34 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         runs, first = passage_runs(data, offsets, window)
         return sr.without(runs, first, *sr.listed(lists, a, b)), first
 
-    def name(batches: Iterator[pa.RecordBatch], inside: bool) -> Iterator[pa.RecordBatch]:
-        """First places within each slice of all runs or, ``inside`` the listed runs, of all windows."""
+    def name(batches: Iterator[pa.RecordBatch], rounds: int, above: int | None = None, windows: bool = False
+             ) -> Iterator[pa.RecordBatch]:
+        """First places within each slice of all symbols of ``rounds``, or of all ``windows`` in them. With
+        ``above``, only inside the listed symbols of that many rounds."""
         for batch in batches:
             ids, rows = batch.column(0).to_numpy(), batch.column(3).to_numpy()
             for a, b, data, offsets in ts.slices(batch.column(1), ts.SLICE_BYTES // 2):
                 runs, first = shared(data, offsets, batch.column(2), a, b)
-                at, text, size = runs.start, runs.text, runs.size
-                if inside:
-                    row, place = sr.listed(batch.column(4), a, b)
-                    chosen = np.isin(at, first[row] + place)
-                    at, text = ts.gather(at[chosen], size[chosen]), np.repeat(text[chosen], size[chosen])
-                    size = 1
+                if not len(runs.start):
+                    continue
                 start, end, _ = ts.words(data, offsets)
-                one, two = (ts.span_hash(ts.prefix_hash(_word_names(data, start, end, base), base),
-                                         at, at + size + window - 1, base) for base in (ts.BASE_A, ts.BASE_B))
+                prefix = {base: ts.prefix_hash(_word_names(data, start, end, base), base)
+                          for base in (ts.BASE_A, ts.BASE_B)}
+                stop = runs.start + runs.size
+                apart = np.append(True, (runs.start[1:] != stop[:-1]) | (runs.text[1:] != runs.text[:-1]))
+                names = ts.span_hash(prefix[ts.BASE_A], runs.start, stop + window - 1)
+                head = joined_runs(names, apart, rounds)
+                at, text = runs.start[head], runs.text[head]
+                size = stop[np.append(head[1:], len(names)) - 1] - at
+                if above is not None:
+                    upper = joined_runs(names, apart, above)
+                    row, place = sr.listed(batch.column(4), a, b)
+                    chosen = np.isin(runs.start[upper], first[row] + place)
+                    chosen = np.repeat(chosen, np.diff(np.append(upper, len(names))))[head]
+                    at, text, size = at[chosen], text[chosen], size[chosen]
+                if windows:
+                    at, text, size = ts.gather(at, size), np.repeat(text, size), 1
+                one, two = (ts.span_hash(prefix[base], at, at + size + window - 1, base) for base in prefix)
                 start = (at - first[text]).astype(np.int32)
                 new = sr.first_of_each(one, sr.ranks(ids[a:b], rows[a:b])[text], start)
                 yield pa.RecordBatch.from_arrays(
@@ -140,10 +176,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     # All passes read the same columns, so Spark shuffles the texts once.
     schema = "one long, two int, doc long, row long, start int"
     marked = texts.join(lone.hint("merge"), "row", "left")
-    heads = first_places(marked.select("doc", "text", "lone", "row", "rest").mapInArrow(
-        lambda batches: name(batches, False), schema), "heads")
+    symbols = first_places(marked.select("doc", "text", "lone", "row", "rest").mapInArrow(
+        lambda batches: name(batches, PAIR_ROUNDS), schema), "symbols")
+    heads = first_places(marked.join(symbols, "row", "left").select(
+        "doc", "text", "lone", "row", "symbols", "rest").mapInArrow(
+        lambda batches: name(batches, 0, PAIR_ROUNDS), schema), "heads")
     stay = first_places(marked.join(heads, "row", "left").select("doc", "text", "lone", "row", "heads", "rest").mapInArrow(
-        lambda batches: name(batches, True), schema), "stay")
+        lambda batches: name(batches, 0, 0, windows=True), schema), "stay")
     joined = marked.join(stay, "row", "left").select("text", "lone", "stay", "rest", "doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

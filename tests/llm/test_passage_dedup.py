@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from lakeload.llm import passage_dedup as pd
 
 
@@ -70,3 +72,31 @@ def test_missing_and_shared_ids(spark):
         rows = [(doc, f"{name} {shared} {name}") for name in ("a", "b", "c")] + [(doc, f"{shared} d")]
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
         assert sorted(r["n_removed"] for r in pd.remove_repeated_passages(docs).collect()) == [0, 40, 40, 40]
+
+
+def test_equal_stretches_share_long_symbols():
+    """Far enough from their ends, two equal stretches of runs are cut into the same symbols."""
+    rng = np.random.default_rng(4)
+    common = rng.integers(0, 2**63, 400).astype(np.uint64)
+    cuts = []
+    for before in (37, 90):
+        names = np.concatenate([rng.integers(0, 2**63, before).astype(np.uint64), common])
+        start = pd.joined_runs(names, np.arange(len(names)) == 0, pd.PAIR_ROUNDS)
+        assert len(start) < len(names) / 4
+        assert np.isin(start, pd.joined_runs(names, np.arange(len(names)) == 0, 2)).all()
+        cuts.append(start[start > before + 100] - before)
+    assert cuts[0].tolist() == cuts[1].tolist()
+    apart = np.ones(400, dtype=bool)
+    assert len(pd.joined_runs(common, apart, pd.PAIR_ROUNDS)) == 400
+
+
+def test_long_copies_over_several_slices(spark):
+    """Texts of over a megabyte, whole copies and copies inside other text."""
+    rng = random.Random(7)
+    long = " ".join(f"w{rng.randrange(10**6)}" for _ in range(180_000))
+    words = long.split(" ")
+    part = " ".join(words[50_000:90_000])
+    docs = spark.createDataFrame([(1, "new start " + part), (2, long), (3, long), (4, part + " new end")],
+                                 "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: r["n_removed"] for r in pd.remove_repeated_passages(docs).collect()}
+    assert got == {1: 0, 2: 40_000, 3: 180_000, 4: 40_000}
