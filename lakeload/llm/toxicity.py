@@ -10,6 +10,7 @@ The model is fitted on a bounded sample of the labelled rows; scoring is one pas
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,23 +63,19 @@ def features(data: np.ndarray, offsets: np.ndarray, bits: int = FEATURE_BITS
             np.searchsorted(owner, np.arange(len(offsets))))
 
 
+_SWAPS = {term: terms for terms in IDENTITY_TERMS for term in terms}
+
+
 def counterfactual(text: str, turn: int) -> str | None:
     """The text with each identity term replaced by a later one of its list; null without any."""
-    words, changed = text.split(" "), False
-    for i, word in enumerate(words):
-        for terms in _SWAPS.get(word.strip(".,;:!?\"'()").lower(), ()):
-            core = word.strip(".,;:!?\"'()")
-            at = terms.index(core.lower())
-            words[i] = word.replace(core, terms[(at + 1 + turn % (len(terms) - 1)) % len(terms)])
-            changed = True
-            break
-    return " ".join(words) if changed else None
-
-
-_SWAPS: dict[str, list[tuple[str, ...]]] = {}
-for _terms in IDENTITY_TERMS:
-    for _term in _terms:
-        _SWAPS.setdefault(_term, []).append(_terms)
+    def other(word: re.Match[str]) -> str:
+        terms = _SWAPS.get(word[0].lower())
+        if terms is None:
+            return word[0]
+        return terms[(terms.index(word[0].lower()) + 1 + turn % (len(terms) - 1)) % len(terms)]
+
+    changed = re.sub(r"\w+", other, text)
+    return changed if changed != text else None
 
 
 def _buffer(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

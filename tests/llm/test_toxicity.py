@@ -42,3 +42,11 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "x")], "doc_id long, text string")
     assert [r["score"] for r in tx.score(docs, tx.train(none)).collect()] == [0.5]
     assert tx.score(none, tx.train(none)).count() == 0
+
+
+def test_swaps_terms_beside_any_mark():
+    assert tx.counterfactual("The woman\nand (Muslims)", 0) == "The man\nand (christians)"
+    assert tx.counterfactual("l'homme-orchestre\tgirl", 1) == "l'femme-orchestre\twoman"
+    assert tx.counterfactual("mankind, whitewash", 0) is None and tx.counterfactual("", 3) is None
+    for terms in tx.IDENTITY_TERMS:
+        assert all(tx.counterfactual(t, turn) in set(terms) - {t} for t in terms for turn in range(7))
