@@ -1,7 +1,7 @@
 """Exact top-k search by a Voronoi join: whole cells are ruled out by bounds.
 
-A few vectors serve as pivots; every vector belongs to the cell of its nearest pivot. Per cell a
-summary is kept: its size and its radius. For a query the summaries bound its scores with all vectors
+Some vectors serve as pivots, more in a larger table; every vector belongs to the cell of its nearest
+pivot. Per cell a summary is kept: its size and its radius. For a query the summaries bound its scores with all vectors
 of a cell from both sides. Cells that surely hold enough good vectors give a least score, and only
 cells that can reach it get a copy of the query. A large cell, say one around a vector that a third of
 all rows share, is split into blocks, and so are the queries that need a cell. A task compares one
@@ -12,14 +12,17 @@ best of its own vectors, and the best of those are the result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PIVOTS = 32
+# Pivots grow with the square root of the table, within these bounds; the driver and all tasks hold them.
+FEWEST_PIVOTS, MOST_PIVOTS = 32, 1024
+# Distances that a task holds at once.
+DISTANCES = 1 << 20
 BLOCK_ROWS = 20000
 EXACT = 2.0**53  # up to here sums of whole numbers are exact in floating point
 
@@ -38,6 +41,22 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T
 
 
+def pivots_for(rows: int) -> int:
+    """Number of pivots for a table: smaller cells have tighter bounds, so fewer copies are needed."""
+    return min(max(isqrt(rows) // 8, FEWEST_PIVOTS), MOST_PIVOTS)
+
+
+def _equal_lengths(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
+    """``(length, rows, vectors)`` per length of vector, in parts small enough for ``width`` distances a row."""
+    sizes = batch.column(1).value_lengths().to_numpy()
+    step = max(DISTANCES // width, 1)
+    for d in np.unique(sizes):
+        alike = batch.filter(pa.array(sizes == d))
+        for a in range(0, len(alike), step):
+            part = alike.slice(a, step)
+            yield d, part, _matrix(part.column(1)).astype(float)
+
+
 def best_in_block(key, data: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """The ``k`` best vectors of a block for each query, ties to the smaller id."""
     out: list[list[np.ndarray]] = [[], [], []]
@@ -58,7 +77,7 @@ def best_in_block(key, data: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), flat)))
 
 
-def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
+def top_k(vectors: DataFrame, every: int, k: int, pivots: int | None = None,
           block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` rows of ``vectors`` with the highest inner
     product with each query, all if there are fewer; ties go to the smaller id.
@@ -66,12 +85,14 @@ def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
     ``vectors`` has ``vec_id`` and ``vector``, an array of whole numbers; rows whose
     ``vec_id`` is divisible by ``every`` are the queries. A query does not find itself. Rows without an id or vector, or with a null
     in it, take no part; rows that share an id count once, with the smallest vector; vectors of
-    different lengths do not meet. An empty table gives no rows.
+    different lengths do not meet. An empty table gives no rows. ``pivots`` is the number of pivots for each
+    length of vector; by default it follows from the number of rows.
     """
     usable = vectors.where("vec_id is not null and vector is not null and size(vector) > 0 "
                            "and not exists(vector, x -> x is null)")
     rows = usable.groupBy(F.col("vec_id").cast("long").alias("id")).agg(
         F.min(F.col("vector").cast("array<long>")).alias("vector")).checkpoint()
+    pivots = pivots or pivots_for(rows.count())
     # Per length a bounded number of pivots, the same in every run.
     order = Window.partitionBy(F.size("vector")).orderBy(F.xxhash64("id"), "id")
     chosen = rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= pivots)
@@ -82,10 +103,7 @@ def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
-            for d in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == d))
-                x = _matrix(part.column(1)).astype(float)
+            for d, part, x in _equal_lengths(batch, pivots):
                 far = np.sqrt(np.maximum((x**2).sum(1)[:, None] - 2 * x @ centre[d].T + (centre[d]**2).sum(1), 0))
                 cell = far.argmin(axis=1)
                 yield pa.RecordBatch.from_arrays(
@@ -100,10 +118,7 @@ def top_k(vectors: DataFrame, every: int, k: int, pivots: int = PIVOTS,
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = batch.column(1).value_lengths().to_numpy()
-            for d in np.unique(sizes):
-                part = batch.filter(pa.array(sizes == d))
-                x = _matrix(part.column(1)).astype(float)
+            for d, part, x in _equal_lengths(batch, pivots):
                 cells = np.array([c for size, c in summary if size == d])
                 count, radius = np.array([summary[d, c] for c in cells]).T
                 # A hair wider than computed, against rounding.

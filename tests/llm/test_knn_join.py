@@ -40,3 +40,12 @@ def test_tasks_get_bounded_blocks(spark, monkeypatch):
     got = kj.top_k(docs, every=2, k=3, block_rows=100).collect()
     assert len(got) == 1500
     assert sorted(r["vec_id"] for r in got if r["query_id"] == 998) == [0, 1, 2]
+
+
+def test_pivots_follow_the_table(spark, monkeypatch):
+    """The number of pivots grows with the table within bounds, and small parts give the same result."""
+    assert [kj.pivots_for(n) for n in (0, 10**4, 10**6, 10**12)] == [32, 32, 125, 1024]
+    docs = spark.range(600).selectExpr("id AS vec_id", "array(id * 7 % 31, id % 13 - 6, 5L) AS vector")
+    want = sorted(map(tuple, kj.top_k(docs, every=50, k=4).collect()))
+    monkeypatch.setattr(kj, "DISTANCES", 100)
+    assert sorted(map(tuple, kj.top_k(docs, every=50, k=4, pivots=60).collect())) == want and len(want) == 48
