@@ -36,6 +36,7 @@ class Runs:
     start: np.ndarray
     size: np.ndarray
     doubled: np.ndarray  # the hash stands more than once inside the run
+    spot: np.ndarray  # where it stands first
 
 
 def sliding_least(values: np.ndarray, n: int) -> np.ndarray:
@@ -53,7 +54,7 @@ def runs_of(pieces: np.ndarray, width: int, window: int, first: np.ndarray) -> R
     at = np.flatnonzero(ts.inside_text(first, window))
     if not len(at):
         none = np.zeros(0, np.int64)
-        return Runs(none.astype(ts.U64), none, none, none, none.astype(bool))
+        return Runs(none.astype(ts.U64), none, none, none, none.astype(bool), none)
     least = sliding_least(pieces, width)[at]
     text = np.searchsorted(first, at, side="right") - 1
     head = np.ones(len(at), dtype=bool)
@@ -67,15 +68,15 @@ def runs_of(pieces: np.ndarray, width: int, window: int, first: np.ndarray) -> R
         begin, end = np.repeat(begin, pieces_of) + step, np.repeat(begin + size, pieces_of)
         size = np.minimum(end - begin, MOST_WINDOWS)
     key, start = least[begin], at[begin]
-    doubled = np.zeros(len(begin), dtype=bool)
+    doubled, spot = np.zeros(len(begin), dtype=bool), start.copy()
     for a in range(0, len(begin), 1 << 15):
         part = slice(a, a + (1 << 15))
         spots = np.arange(width)
-        left = (pieces[start[part, None] + spots] == key[part, None]).argmax(axis=1)
+        spot[part] += (pieces[start[part, None] + spots] == key[part, None]).argmax(axis=1)
         tail = start[part] + size[part] - 1
         right = width - 1 - (pieces[tail[:, None] + spots[::-1]] == key[part, None]).argmax(axis=1)
-        doubled[part] = start[part] + left != tail + right
-    return Runs(key, text[begin], start, size, doubled)
+        doubled[part] = spot[part] != tail + right
+    return Runs(key, text[begin], start, size, doubled, spot)
 
 
 def texts_of(docs: DataFrame, leave: tuple[str, ...] = ()) -> DataFrame:
@@ -120,7 +121,7 @@ def listed(column: pa.Array, a: int, b: int) -> tuple[np.ndarray, np.ndarray]:
 def without(runs: Runs, first: np.ndarray, row: np.ndarray, start: np.ndarray) -> Runs:
     """The runs that are not among the listed lone ones."""
     keep = ~np.isin(runs.start, first[row] + start)
-    return Runs(runs.key[keep], runs.text[keep], runs.start[keep], runs.size[keep], runs.doubled[keep])
+    return Runs(runs.key[keep], runs.text[keep], runs.start[keep], runs.size[keep], runs.doubled[keep], runs.spot[keep])
 
 
 def ranks(docs: np.ndarray, rows: np.ndarray) -> np.ndarray:

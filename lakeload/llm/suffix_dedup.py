@@ -4,7 +4,9 @@ Strings of ``length`` bytes that stand earlier in the corpus are found in three
 
 1. Runs of positions that share nothing with the rest of the corpus are ruled out, and runs whose
    text is equal as a whole are compared by name (see :mod:`lakeload.llm.shared_runs`). A run that
-   also stands earlier is repeated throughout; one of each kind goes on.
+   also stands earlier is repeated throughout; one of each kind goes on. In a large corpus most runs
+   only share a short phrase with others. A string around it reaches far enough to one of its sides,
+   so runs that have neither side in common with another one are ruled out too.
 2. Texts that may overlap in part are gathered in shards of a few megabytes. Each shard gets a suffix
    array, by Larsson and Sadakane's refinement of unsorted groups with doubled lengths, and the common
    prefixes of neighbours by Kasai's rule. Suffixes with ``length`` bytes in common are equal strings.
@@ -19,7 +21,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm import shared_runs as sr
@@ -97,6 +99,20 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[sr.Ru
     return sr.runs_of(ts.rolling(data, PIECE), length - PIECE + 1, length, offsets), offsets
 
 
+def sides(data: np.ndarray, runs: sr.Runs, length: int) -> Iterator[pa.Array]:
+    """Per run a hash of its piece with the bytes before it, and of its piece with those after it.
+
+    A string holds half of its other bytes, at least, on one side of the piece. A side that reaches
+    beyond the run is null: no string of the run holds that much of it.
+    """
+    half, prefix = (length - PIECE + 1) // 2, ts.prefix_hash(data)
+    last = runs.start + runs.size + length - 1
+    for a, b in ((runs.spot - half, runs.spot + PIECE), (runs.spot, runs.spot + PIECE + half)):
+        beyond = (a < runs.start) | (b > last)
+        name = ts.span_hash(prefix, np.where(beyond, 0, a), np.where(beyond, 0, b))
+        yield pa.array(name.astype(np.uint32).view(np.int32), mask=beyond)
+
+
 def repeated_in_shard(table: pa.Table, length: int) -> pa.Table:
     """Stretches of a shard's strings that stand earlier in it (``one`` is null), and for runs spread
     over several shards the first place of each string with its name."""
@@ -200,20 +216,25 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH, shard_runs: i
                 yield pa.RecordBatch.from_arrays(
                     [*(pa.array(c[new].view(np.int64)) for c in (runs.key, one, two)), pa.array(ids[text]), pa.array(rows[text]),
                      pa.array(start[new].astype(np.int32)), pa.array(runs.size[new].astype(np.int32)),
-                     pa.array(runs.doubled[new])], names=["key", "one", "two", "doc", "row", "start", "size", "doubled"])
+                     pa.array(runs.doubled[new]), *(side.take(pa.array(new)) for side in sides(data, runs, length))],
+                    names=["key", "one", "two", "doc", "row", "start", "size", "doubled", "before", "after"])
 
     named = marked.mapInArrow(
-        name, "key long, one long, two long, doc long, row long, start int, size int, doubled boolean")
+        name, "key long, one long, two long, doc long, row long, start int, size int, doubled boolean, "
+        "before int, after int")
     # One value per run, whole in each of its uses, so Spark computes and shuffles the runs once. A join
     # on the key would filter nulls in some uses alone; filtering here keeps them equal.
     first_runs = named.where("key IS NOT NULL").groupBy("key", "one", "two").agg(
-        F.min(F.struct("doc", "row", "start", "size", "doubled")).alias("run"))
+        F.min(F.struct("doc", "row", "start", "size", "doubled", "before", "after")).alias("run"))
 
-    # Runs filed together with others of a different text, or repeating themselves, are compared.
+    # Runs filed together with others of a different text are compared if they share a side with one of
+    # them, or if the piece repeats itself in a run, which then has more sides than two.
     kinds = first_runs.groupBy("key").agg(
         F.count(F.lit(1)).alias("kinds"), F.max("run.doubled").alias("any"),
         F.sum(F.col("run.size") + length).alias("bytes"))
-    unsure = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key").select(
+    filed = first_runs.join(kinds.where("kinds > 1 or any").hint("merge"), "key")
+    before, after = (F.count(side).over(Window.partitionBy("key", side)) for side in ("run.before", "run.after"))
+    unsure = filed.withColumns({"before": before, "after": after}).where("any or before > 1 or after > 1").select(
         "run.row", "run.start", "run.size", "key", F.ceil(
             F.greatest("kinds", F.col("bytes") / RUN_BYTES) / shard_runs).cast("int").alias("parts"), "one")
     part = F.when(F.col("parts") > 1, F.pmod("one", "parts")).otherwise(0)

@@ -95,3 +95,21 @@ def test_missing_and_shared_ids(spark):
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
         got = sorted(r["n_removed"] for r in sd.remove_repeated_strings(docs).collect())
         assert got == [0] + [len(shared)] * 3
+
+
+def test_runs_that_share_a_short_phrase_have_different_sides():
+    """Only a common string gives two runs an equal side, so a phrase alone brings nothing to compare."""
+    rng = random.Random(5)
+    phrase = "".join(rng.choice("abcdef") for _ in range(40))
+
+    def equal_sides(shared):
+        texts = ["".join(rng.choice("ghijkl") for _ in range(150)) + shared
+                 + "".join(rng.choice("ghijkl") for _ in range(150)) for _ in range(2)]
+        data = np.frombuffer("".join(texts).encode(), np.uint8)
+        runs, _ = sd.byte_runs(data, np.array([0, len(texts[0]), len(data)]), 100)
+        return [set(zip(runs.key[runs.text == 0], s[runs.text == 0])) & set(zip(runs.key[runs.text == 1], s[runs.text == 1]))
+                for s in (np.array([v if v is not None else -i for i, v in enumerate(side.to_pylist())])
+                          for side in sd.sides(data, runs, 100))]
+
+    assert equal_sides(phrase) == [set(), set()]
+    assert any(equal_sides(phrase * 3))
