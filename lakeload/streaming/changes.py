@@ -167,7 +167,8 @@ def timeline(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame
     setter up to it: anchors that leave the document present, and partial updates carrying a
     status applied while it exists.
     """
-    ev = event_facts(events)
+    # Of the document only its status is carried along.
+    ev = event_facts(events).withColumn("doc_status", F.col("doc.status")).drop("doc")
     s = start.select(F.col(key).alias("doc_id"), F.lit(True).alias("in_start"),
                      F.col("status").alias("start_status"))
     ev = ev.join(s, "doc_id", "left")
@@ -178,7 +179,7 @@ def timeline(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame
     ev = ev.withColumn("exists_after", F.coalesce(last_anchor_keeps, in_start))
     ev = ev.withColumn("exists_before", F.coalesce(
         F.lag("exists_after").over(w), in_start))
-    setter = (F.when(F.col("anchor") & ~F.col("deletes"), F.struct(F.col("doc.status").alias("v")))
+    setter = (F.when(F.col("anchor") & ~F.col("deletes"), F.struct(F.col("doc_status").alias("v")))
               .when(F.col("partial") & F.col("has_status") & F.col("exists_before"),
                     F.struct(F.col("upd_status").alias("v"))))
     last_set = F.last(setter, ignorenulls=True).over(upto)
@@ -190,6 +191,12 @@ def timeline(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame
     return ev.drop("_set")
 
 
+def start_intervals(start: DataFrame, key: str = "_id") -> DataFrame:
+    """The intervals of :func:`status_history` before any event."""
+    return start.select(F.col(key).alias("_id"), "status", F.col("updated_at").alias("valid_from"),
+                        F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+
+
 def status_history(start: DataFrame, events: DataFrame, key: str = "_id") -> DataFrame:
     """Validity intervals of each document's status.
 
@@ -198,19 +205,19 @@ def status_history(start: DataFrame, events: DataFrame, key: str = "_id") -> Dat
     where the next one opens or where the document is deleted.
     """
     tl = timeline(start, events, key)
-    opens = tl.where(F.col("exists_after") & (
-        ~F.col("exists_before") | ~F.col("status_after").eqNullSafe(F.col("status_before")))).select(
+    opens = F.col("exists_after") & (
+        ~F.col("exists_before") | ~F.col("status_after").eqNullSafe(F.col("status_before")))
+    closes = F.col("deletes") & F.col("exists_before")
+    # A document does not exist after the event that removes it, so no event does both.
+    changed = tl.where(opens | closes).select(
         F.col("doc_id").alias("_id"), F.col("status_after").alias("status"),
-        F.col("cluster_time").alias("at"), F.col("seq"), F.lit(True).alias("opens"))
-    closes = tl.where(F.col("deletes") & F.col("exists_before")).select(
-        F.col("doc_id").alias("_id"), F.lit(None).cast("string").alias("status"),
-        F.col("cluster_time").alias("at"), F.col("seq"), F.lit(False).alias("opens"))
+        F.col("cluster_time").alias("at"), F.col("seq"), F.col("exists_after").alias("opens"))
     first = start.select(
         F.col(key).alias("_id"), "status", F.col("updated_at").alias("at"),
         F.struct(F.col("updated_at").alias("t"), F.lit(None).cast("int").alias("k"),
                  F.lit(None).cast("string").alias("e")).alias("seq"),
         F.lit(True).alias("opens"))
-    marks = first.unionByName(opens).unionByName(closes)
+    marks = first.unionByName(changed)
     w = Window.partitionBy("_id").orderBy("seq")
     out = marks.withColumn("valid_to", F.lead("at").over(w)).where("opens")
     return out.select("_id", "status", F.col("at").alias("valid_from"), "valid_to",
