@@ -66,7 +66,7 @@ def revenue_changes(before: DataFrame, new: DataFrame) -> DataFrame:
 def _init(spark: SparkSession, start: DataFrame, t: CurrentTables) -> None:
     if not tables.table_exists(spark, t.records):
         rows = changes.start_records(start).withColumn("batch", F.lit(START).cast("long"))
-        tables.overwrite_table(rows, t.records, ("batch",))
+        tables.overwrite_table(rows, t.records, ("batch",), clustered=False)
     if not tables.table_exists(spark, t.state):
         spark.sql(f"CREATE VIEW {tables.quote(t.state)} AS {changes.state_sql(tables.quote(t.records))}")
     if t.revenue and not tables.table_exists(spark, t.revenue_changes):

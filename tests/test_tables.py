@@ -28,6 +28,13 @@ def test_exact_file_count(spark):
     assert len(tables.data_files(spark, path)) == 4
 
 
+def test_rows_that_are_not_clustered_keep_their_tasks(spark):
+    df = spark.range(0, 60, 1, 6).selectExpr("id", "-1L AS batch")
+    path = tables.overwrite_table(df, "test_db.one_layer", ("batch",), clustered=False)
+    assert len(tables.data_files(spark, path)) == 6
+    assert spark.table("test_db.one_layer").count() == 60
+
+
 def test_static_overwrite_removes_unwritten_partitions(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, "en"), (2, "EN"), (3, None)], "id int, lang string")
