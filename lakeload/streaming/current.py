@@ -40,12 +40,16 @@ class CurrentTables:
         return f"{self.revenue}_changes"
 
 
-def counted(records: DataFrame) -> DataFrame:
-    """``(day, currency, amount)`` of every present document that is completed and has all three."""
-    # Only these fields are read from the stored documents.
+def revenue_parts(records: DataFrame) -> DataFrame:
+    """Records with only those fields of the documents that totals depend on."""
     doc = F.struct(*[F.col(f"anchor.doc.{c}").alias(c) for c in ("Date", "amount", "currency", "status")])
     anchor = F.when(F.col("anchor").isNotNull(), F.struct("anchor.seq", "anchor.deletes", doc.alias("doc")))
-    now = changes.merge_records(records.select("doc_id", anchor.alias("anchor"), "status", "updated"))
+    return records.select("doc_id", anchor.alias("anchor"), "status", "updated")
+
+
+def counted(records: DataFrame) -> DataFrame:
+    """``(day, currency, amount)`` of every present document that is completed and has all three."""
+    now = changes.merge_records(records)
     status = F.when(F.col("status.seq") > F.col("anchor.seq"), F.col("status.value")).otherwise(
         F.col("anchor.doc.status"))
     return now.where(~F.col("anchor.deletes") & (status == "completed")).select(
@@ -55,7 +59,8 @@ def counted(records: DataFrame) -> DataFrame:
 
 
 def revenue_changes(before: DataFrame, new: DataFrame) -> DataFrame:
-    """How totals per day and currency change when records are added to those of the same documents."""
+    """How totals per day and currency change when records are added to those of the same documents. Both
+    come from :func:`revenue_parts`."""
     gone = counted(before).select("day", "currency", F.lit(-1).alias("txns"), (-F.col("amount")).alias("amount"))
     come = counted(before.unionByName(new)).select("day", "currency", F.lit(1).alias("txns"), "amount")
     return gone.union(come).groupBy("day", "currency").agg(
@@ -70,7 +75,7 @@ def _init(spark: SparkSession, start: DataFrame, t: CurrentTables) -> None:
     if not tables.table_exists(spark, t.state):
         spark.sql(f"CREATE VIEW {tables.quote(t.state)} AS {changes.state_sql(tables.quote(t.records))}")
     if t.revenue and not tables.table_exists(spark, t.revenue_changes):
-        records = spark.table(t.records).where(F.col("batch") == START).drop("batch")
+        records = revenue_parts(spark.table(t.records).where(F.col("batch") == START))
         first = revenue_changes(records.limit(0), records).withColumn("batch", F.lit(START).cast("long"))
         tables.overwrite_table(first, t.revenue_changes, ("batch",))
     if t.revenue and not tables.table_exists(spark, t.revenue):
@@ -89,9 +94,9 @@ def apply_batch(batch: DataFrame, batch_id: int, t: CurrentTables,
             tables.finish_switch(spark, t.revenue_changes)
             # Records of this batch may be there already, if an attempt stopped after adding them.
             spark.catalog.refreshTable(t.records)
-            stored = spark.table(t.records).where(F.col("batch") < batch_id).drop("batch")
+            stored = revenue_parts(spark.table(t.records).where(F.col("batch") < batch_id))
             before = stored.join(new.select("doc_id"), "doc_id", "left_semi")
-            change = revenue_changes(before, new).withColumn("batch", F.lit(batch_id).cast("long"))
+            change = revenue_changes(before, revenue_parts(new)).withColumn("batch", F.lit(batch_id).cast("long"))
             tables.replace_partitions(spark, t.revenue_changes, change, [{"batch": batch_id}], ["batch"])
         hook(batch_id, "counted")
         tables.append_partitions(spark, t.records, new.withColumn("batch", F.lit(batch_id).cast("long")))
